@@ -142,7 +142,7 @@ def build_day(artists: DataFrame, day: dt.date, genre: str = GENRE) -> DataFrame
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored snapshot table; a store that was never written reads as an empty table."""
     try:
-        return spark.read.schema(SNAPSHOTS).parquet(store)
+        return spark.read.schema(SNAPSHOTS).parquet(store).select(*SNAPSHOTS.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
