@@ -18,7 +18,7 @@ def is_full_date_text(c: Column | str) -> Column:
 def parse_full_date(c: Column | str) -> Column:
     """The date of a ten-character 'yyyy-MM-dd' text; NULL for partial or invalid dates, never an error."""
     column = _col(c)
-    return F.when(F.length(column) == 10, F.try_to_date(column, F.lit("yyyy-MM-dd")))
+    return F.when(F.length(column) == 10, F.try_to_date(column, "yyyy-MM-dd"))
 
 
 def year_from_text(c: Column | str) -> Column:

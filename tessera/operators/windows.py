@@ -47,7 +47,7 @@ def sliding_window_counts(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     spread = panes.select(
-        (F.col("_pane") - F.explode(F.sequence(F.lit(0), F.lit(per_window - 1)))).alias("_start_pane"),
+        F.explode(F.sequence(F.col("_pane") - F.lit(per_window - 1), F.col("_pane"))).alias("_start_pane"),
         F.col(key),
         F.col("_n"),
     )

@@ -58,13 +58,21 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _rounded(x, digits: int):
+    if isinstance(x, float):
+        return round(x, digits - 2) + 0.0
+    if isinstance(x, tuple):
+        return tuple(_rounded(v, digits) for v in x)
+    return x
+
+
+def _key(row, digits: int = 6):
+    return tuple((x is None, str(type(x)), _rounded(x, digits) if x is not None else 0) for x in row)
 
 
 def normalize(rows, digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
+    out = [tuple(_norm(v, 12) for v in r) for r in rows]
+    return sorted(out, key=lambda r: _key(r, digits))
 
 
 def spark_rows(df, digits: int = 6) -> list[tuple]:
@@ -75,9 +83,17 @@ def sql_rows(con, sql: str, digits: int = 6) -> list[tuple]:
     return normalize(con.execute(sql).fetchall(), digits)
 
 
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10 ** -(digits + 3), abs_tol=10 ** -(digits + 3))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql: str, digits: int = 6) -> None:
     got = spark_rows(df, digits)
     want = sql_rows(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _close(g, w, digits), f"row {i}: {g} != {w}"
