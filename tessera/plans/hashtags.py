@@ -94,6 +94,10 @@ SELECT ts, tok AS hashtag FROM (
 ) t WHERE tok <> '' AND starts_with(tok, '#') AND tok <> '#spark'
 """
 
+KEYWORD_POSTS_SQL = """
+SELECT post_id, ts, text FROM posts WHERE lang = 'en' AND contains(lower(text), 'spark')
+"""
+
 HASHTAG_COUNTS_SQL = f"""
 SELECT hashtag, CAST(count(*) AS BIGINT) AS total FROM ({HASHTAGS_SQL}) h GROUP BY hashtag
 """
