@@ -40,6 +40,19 @@ def employee_steps(employees: DataFrame, steps_per_floor: int) -> DataFrame:
     )
 
 
+STEPS_SQL = """
+SELECT CAST(id AS BIGINT) AS id,
+       concat(first_name, ' ', second_name) AS name,
+       CAST(floor * :steps_per_floor AS BIGINT) AS steps_to_desk
+FROM {employees}
+"""
+
+
+def employee_steps_sql(spark: SparkSession, employees: DataFrame, steps_per_floor: int) -> DataFrame:
+    """The same transform as Spark SQL over the table, with the factor bound as a parameter, not pasted in."""
+    return spark.sql(STEPS_SQL, args={"steps_per_floor": int(steps_per_floor)}, employees=employees)
+
+
 def report_summary(report: DataFrame) -> DataFrame:
     """Shape and mean of a report: column count, row count, mean of non-null steps (NULL if none)."""
     return report.agg(
@@ -54,7 +67,7 @@ def run_employee_etl(
 ) -> DataFrame:
     """Extract, transform with the configured factor, and load: one headed CSV file plus a Parquet table."""
     config = load_config(config_path)
-    report = employee_steps(employees, config["steps_per_floor"])
+    report = employee_steps_sql(spark, employees, config["steps_per_floor"])
     write_parquet(report, parquet_path)
     written = spark.read.schema(REPORT_SCHEMA).parquet(parquet_path)
     write_csv_report(written, csv_path, order=["id"])

@@ -35,8 +35,6 @@ FIRST_YEAR = 1990
 PROFILE_YEAR = 2017
 TREND_YEAR = 2006
 STRONG_CORRELATION = 0.65
-# Writer tasks per artist partition when storing, so one very large artist is written in parallel.
-STORE_SPREAD = 4
 # Groups at least this large use approximate quantile bounds in the approximate profile.
 APPROX_MIN_ROWS = 500
 APPROX_ACCURACY = 10_000
@@ -59,7 +57,7 @@ def clean_track_features(features: DataFrame) -> DataFrame:
 
 def store_track_features(clean: DataFrame, store: str) -> None:
     """Write the clean rows partitioned by artist, replacing only the artists present in ``clean``."""
-    overwrite_partitions(clean, store, ["artist"], spread=STORE_SPREAD)
+    overwrite_partitions(clean, store, ["artist"])
 
 
 def read_feature_store(spark: SparkSession, store: str) -> DataFrame:

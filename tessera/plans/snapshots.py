@@ -119,6 +119,16 @@ def pivot_metric(rows: DataFrame, metric: str, days: list[dt.date]) -> DataFrame
     return checked.groupBy("artist").pivot("snapshot_date", days).agg(F.first(metric))
 
 
+def top_artist_daily_pivot(snapshots: DataFrame, as_of: dt.date, metric: str = "followers", n: int = 10, days: int = 10) -> DataFrame:
+    """artist x day table of one metric for today's ``n`` most followed artists over the look-back range.
+
+    One column per day that has rows (ISO date names, in calendar order); a missing cell is NULL.
+    """
+    rows = top_artist_trend(snapshots, as_of, n, days)
+    present = [r["snapshot_date"] for r in rows.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    return pivot_metric(rows, metric, present)
+
+
 # --- the daily store ----------------------------------------------------------------------------------------
 
 
@@ -202,6 +212,10 @@ def popularity_leaderboard_query(spark: SparkSession, root: str) -> DataFrame:
     return popularity_leaderboard(_snapshots(spark, root), AS_OF, 40)
 
 
+def top_artist_daily_pivot_query(spark: SparkSession, root: str) -> DataFrame:
+    return top_artist_daily_pivot(_snapshots(spark, root), AS_OF, "followers", 10, 10)
+
+
 def popularity_minmax_by_day_query(spark: SparkSession, root: str) -> DataFrame:
     return popularity_minmax_by_day(_snapshots(spark, root), AS_OF, 10, 10)
 

@@ -44,19 +44,15 @@ def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.json(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], spread: int = 1) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` and leave every other partition of ``path`` alone.
 
-    Rows are clustered by the partition columns before writing so each partition gets few files. ``spread``
-    splits every partition over that many writer tasks, so one hot partition (one artist holding a third of the
-    rows) does not land in a single task.
+    Rows are range-partitioned on the partition columns plus a hash of the whole row before writing. The range
+    boundaries come from a sample, so a small partition lands whole in one task (one file), while a partition
+    holding a large share of the rows is cut into several tasks instead of one oversized writer.
     """
-    keys = [F.col(c) for c in partition_by]
-    if spread > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        clustered = df.repartition(*keys, salt)
-    else:
-        clustered = df.repartition(*keys)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    clustered = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

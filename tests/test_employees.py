@@ -33,3 +33,10 @@ def test_config_file_is_read(tmp_path):
     cfg.write_text('{"steps_per_floor": 7}', encoding="utf-8")
     assert emp.load_config(str(cfg)) == {"steps_per_floor": 7}
     assert emp.load_config()["steps_per_floor"] == 21
+
+
+def test_sql_and_dataframe_forms_agree(spark):
+    df = spark.read.parquet(f"{scale_dir('odd')}/employees.parquet")
+    a = sorted(tuple(r) for r in emp.employee_steps(df, 21).collect())
+    b = sorted(tuple(r) for r in emp.employee_steps_sql(spark, df, 21).collect())
+    assert a == b and len(a) == df.count()
