@@ -2,7 +2,9 @@
 
 A 300 s window sliding by 5 s puts every event in 60 windows. Exploding each raw event into its 60 windows
 multiplies the shuffle by 60. Counting per 5 s pane first collapses all events of a pane and key into one row,
-combined on the map side, and only those pane counts are spread into the windows that contain the pane.
+combined on the map side, and only those pane counts are spread into the windows that contain the pane. The
+pane counts are range-partitioned by (key, pane) before spreading, so neighbouring panes of a key meet in one
+task and their shared windows are summed there; what crosses the final shuffle is then close to the output.
 """
 
 from __future__ import annotations
@@ -46,6 +48,9 @@ def sliding_window_counts(
         .groupBy(pane.alias("_pane"), F.col(key))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    # Consecutive panes of one key in one task, so the partial aggregation below folds most of the 60-fold
+    # spread before the shuffle; sampled range bounds also cut a very frequent key across several tasks.
+    panes = panes.repartitionByRange(F.col(key), F.col("_pane"))
     spread = panes.select(
         F.explode(F.sequence(F.col("_pane") - F.lit(per_window - 1), F.col("_pane"))).alias("_start_pane"),
         F.col(key),

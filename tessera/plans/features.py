@@ -136,8 +136,11 @@ def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFr
     The rank is the dense rank of followers (descending) over all base rows, taken before the year filter, so
     ranks can have gaps. With ``approximate``, artists with many rows use approximate quantile bounds.
     """
-    ranks = dense_rank_desc(base, "followers")
-    artist_rank = base.select("artist", "followers").distinct().join(ranks, "followers").select("artist", "rank")
+    # One row per artist (its followers on the snapshot day), materialized once: the rank and the artist ->
+    # rank lookup both come from it, so the base rows are computed once here and once for the means.
+    per_artist = base.groupBy("artist").agg(F.max("followers").alias("followers")).checkpoint(eager=True)
+    ranks = dense_rank_desc(per_artist, "followers")
+    artist_rank = per_artist.join(ranks, "followers").select("artist", "rank")
     recent = base.where(F.col("year") >= PROFILE_YEAR)
     if approximate:
         means = approximate_winsorized_means(recent, ["artist"], FEATURES)

@@ -44,12 +44,15 @@ def clean_case_names(cases: DataFrame) -> DataFrame:
 
 
 def data_job_cases(cases: DataFrame, keywords: Sequence[str] = DATA_JOB_KEYWORDS, visa_class: str = H1B) -> DataFrame:
-    """Cleaned cases of one visa class whose title holds a data-job keyword (case-sensitive substring)."""
-    return (
-        cases.where(F.col("visa_class") == visa_class)
-        .transform(clean_case_names)
-        .where(is_data_job("job_title", keywords))
-    )
+    """Cleaned cases of one visa class whose cleaned title holds a data-job keyword (case-sensitive substring).
+
+    Cleaning only drops a final '.', so for keywords without a '.' the raw title matches exactly when the
+    cleaned one does; the keyword test then runs on the raw title, before the regular expressions.
+    """
+    of_class = cases.where(F.col("visa_class") == visa_class)
+    if not any("." in k for k in keywords):
+        return of_class.where(is_data_job("job_title", keywords)).transform(clean_case_names)
+    return of_class.transform(clean_case_names).where(is_data_job("job_title", keywords))
 
 
 def count_cases(cases: DataFrame, key: str) -> DataFrame:
@@ -127,12 +130,7 @@ def state_employer_locations(cases: DataFrame, state: str = REPORT_STATE, keywor
 
 def data_job_titles(cases: DataFrame, keywords: Sequence[str] = DATA_JOB_KEYWORDS) -> DataFrame:
     """Distinct cleaned titles of the class that hold a data-job keyword; one row however many keywords match."""
-    return (
-        cases.where(F.col("visa_class") == H1B)
-        .select(clean_title("job_title").alias("job_title"))
-        .where(is_data_job("job_title", keywords))
-        .distinct()
-    )
+    return data_job_cases(cases, keywords).select("job_title").where(F.col("job_title").isNotNull()).distinct()
 
 
 def case_states(cases: DataFrame) -> DataFrame:
