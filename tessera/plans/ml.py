@@ -16,7 +16,7 @@ import datetime as dt
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,13 +130,16 @@ def cohort_split(cohort: DataFrame, test_share: float = TEST_SHARE, seed: int =
 
 
 def forest_pipeline(trees: int = TREES, k: int = COMPONENTS, seed: int = SEED) -> Pipeline:
-    """Assemble -> standardize -> project on ``k`` components -> entropy random forest.
+    """Impute -> assemble -> standardize -> project on ``k`` components -> entropy random forest.
 
-    MLlib's scaler divides by the sample deviation; that is a common factor on every feature, which changes
-    neither the principal directions nor the forest's splits.
+    A missing feature takes the training mean, so every test row gets a prediction. MLlib's scaler divides by
+    the sample deviation; that is a common factor on every feature, which changes neither the principal
+    directions nor the forest's splits.
     """
+    filled = [f"_filled_{f}" for f in FEATURES]
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
+        Imputer(inputCols=FEATURES, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),
         PCA(k=k, inputCol="_z", outputCol="_pc"),
         RandomForestClassifier(
