@@ -25,7 +25,7 @@ from tessera.functions.dates import month_from_text, parse_full_date, year_from_
 from tessera.operators.dedupe import keep_first
 from tessera.operators.ranking import dense_rank_desc
 from tessera.operators.stats import correlation_matrix, histograms, quantiles_long, winsorized_means
-from tessera.sources.readers import read_table
+from tessera.sources.readers import read_partition, read_table
 from tessera.sources.schemas import FEATURES, FINGERPRINT, TRACK_FEATURES
 from tessera.sources.sinks import append_parquet, overwrite_partitions
 
@@ -65,8 +65,8 @@ def read_feature_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_artist_features(spark: SparkSession, store: str, artist: str) -> DataFrame:
-    """One artist's clean rows; the equality on the partition column prunes every other artist's files."""
-    return read_feature_store(spark, store).where(F.col("artist") == F.lit(artist))
+    """One artist's clean rows, read from that artist's folder alone (no listing of the other artists)."""
+    return read_partition(spark, store, TRACK_FEATURES, "artist", artist)
 
 
 def build_track_features(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:

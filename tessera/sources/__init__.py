@@ -1,7 +1,10 @@
 """Declared schemas, readers and writers."""
 
 from tessera.sources.readers import (
+    NULL_PARTITION,
     PANDAS_NULL_TOKENS,
+    partition_folder,
+    read_partition,
     read_table,
     scan_csv,
     scan_json_lines,
@@ -22,7 +25,10 @@ from tessera.sources.sinks import (
 __all__ = [
     "FEATURES",
     "FINGERPRINT",
+    "NULL_PARTITION",
     "PANDAS_NULL_TOKENS",
+    "partition_folder",
+    "read_partition",
     "TABLES",
     "append_parquet",
     "overwrite_partitions",

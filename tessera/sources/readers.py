@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tessera.sources.schemas import TABLES
 
@@ -18,6 +19,44 @@ PANDAS_NULL_TOKENS = [
 ]
 
 
+# Characters Spark writes as %XX (two upper-case hex digits) when it puts a partition value into a folder name:
+# the control characters U+0001 to U+001F and U+007F, and " # % ' * / : = ? \ { [ ] ^
+_ESCAPED_IN_FOLDER_NAMES = {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)} | set("\"#%'*/:=?\\{[]^")
+# Folder name Spark uses for a NULL or empty partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _escape_folder_name(text: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED_IN_FOLDER_NAMES else c for c in text)
+
+
+def partition_folder(column: str, value: object) -> str:
+    """The ``column=value`` folder name under which ``partitionBy(column)`` stores rows holding ``value``."""
+    text = "" if value is None else str(value)
+    return f"{_escape_folder_name(column)}={_escape_folder_name(text) if text else NULL_PARTITION}"
+
+
+def read_partition(spark: SparkSession, root: str, schema: T.StructType, column: str, value: object) -> DataFrame:
+    """Rows of a ``partitionBy(column)`` Parquet store whose ``column`` equals ``value``, listing one folder.
+
+    Filtering a read of the whole store prunes files only after every partition folder has been listed, which
+    grows with the number of distinct values. This opens the value's own folder (with the store as base path,
+    so the partition column keeps its value), and nothing else. A value with no folder has no rows; NULL equals
+    nothing.
+    """
+    empty = spark.createDataFrame([], schema)
+    if value is None:
+        return empty
+    path = f"{root.rstrip('/')}/{partition_folder(column, value)}"
+    try:
+        rows = spark.read.schema(schema).option("basePath", root).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return empty
+    return rows.where(F.col(column) == F.lit(value)).select(*schema.fieldNames())
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

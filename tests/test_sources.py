@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import json
+import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from support import scale_dir
 
 from tessera.plans import snapshots as snap
-from tessera.sources.readers import read_table, scan_keyed_json
+from tessera.sources.readers import partition_folder, read_partition, read_table, scan_keyed_json
+from tessera.sources.sinks import overwrite_partitions
 
 
 def test_keyed_json_flattens_with_keys_intact(spark, tmp_path):
@@ -31,3 +34,23 @@ def test_daily_pivot_matches_long_rows(spark):
         for d in days:
             assert row[d] == cells.get((row.artist, d))
     assert wide.count() == len({a for a, _ in cells})
+
+
+def test_partition_folder_round_trip_with_awkward_values(spark, tmp_path):
+    # Made-up display names for the test: every printable and control ASCII character, letters outside ASCII,
+    # a stray closing brace and names that differ only in case.
+    names = [f"a{chr(c)}b" for c in range(1, 128)] + ["방탄소년단", "Beyoncé", "x}y", "AC/DC", "ac/dc", " lead space"]
+    schema = T.StructType([T.StructField("artist", T.StringType()), T.StructField("n", T.LongType())])
+    rows = [(name, i) for i, name in enumerate(names)] + [(names[0], -1)]
+    store = str(tmp_path / "store")
+    overwrite_partitions(spark.createDataFrame(rows, schema), store, ["artist"])
+    folders = {f for f in os.listdir(store) if f.startswith("artist=")}
+    assert folders == {partition_folder("artist", name) for name in names}
+    for name in names:
+        one = read_partition(spark, store, schema, "artist", name)
+        assert one.columns == ["artist", "n"]
+        assert sorted(tuple(r) for r in one.collect()) == sorted(r for r in rows if r[0] == name)
+        folder = os.path.join(store, partition_folder("artist", name))
+        assert all(os.path.dirname(unquote(urlparse(f).path)) == folder for f in one.inputFiles())
+    assert read_partition(spark, store, schema, "artist", "absent").count() == 0
+    assert read_partition(spark, store, schema, "artist", None).count() == 0
