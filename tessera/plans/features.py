@@ -43,6 +43,28 @@ APPROX_ACCURACY = 10_000
 # --- the clean feature table ------------------------------------------------------------------------------
 
 
+# Columns of the per-track audio analysis, as the analysis service returns them.
+AUDIO_COLUMNS = ["id", "analysis_url", *FEATURES, "loudness", "key", "mode", "duration_ms"]
+
+
+def enrich_track_features(tracks: DataFrame, audio: DataFrame, listings: DataFrame) -> DataFrame:
+    """Landed feature rows built from their parts: one row per track of each album listed under an artist.
+
+    ``tracks`` (track listings, copies allowed) meet the artist's album ``listings`` (``album_listings``) on
+    (artist display name, album id), which adds the album name, release date and listing position; an album
+    listed twice under one name gives its tracks twice, and a track whose album is not listed has no row.
+    ``audio`` (one analysis row per track id) is left-joined by track id, so a track without analysis keeps
+    NULL features; the cleaning drops it later. All three joins are equi-joins that Spark shuffles on their
+    keys or broadcasts when a side turns out small.
+    """
+    track_rows = tracks.select(
+        "artist", "album_id", "id", F.col("name").alias("track_name"), "track_pos"
+    ).distinct()
+    albums = listings.select("artist", "album_id", "album_pos", F.col("name").alias("album"), "release_date")
+    listed = track_rows.join(albums, ["artist", "album_id"], "inner")
+    return listed.join(audio.select(*AUDIO_COLUMNS), "id", "left").select(*TRACK_FEATURES.fieldNames())
+
+
 def clean_track_features(features: DataFrame) -> DataFrame:
     """The clean feature rows, all columns unchanged (see the module docstring for the rules).
 

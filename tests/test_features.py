@@ -8,6 +8,7 @@ from support import assert_same, duck, scale_dir
 from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, winsorized_means
 from tessera.plans import features as feat
 from tessera.sources.readers import read_table
+from tessera.sources.schemas import TRACKS
 
 QUERIES = [
     (feat.build_track_features_query, feat.BUILD_TRACK_FEATURES_SQL),
@@ -105,3 +106,36 @@ def test_publish_missing_is_idempotent(spark, tmp_path):
     assert feat.publish_missing(src, target_path, spark.read.parquet(target_path)) == 0
     got = sorted(tuple(r) for r in spark.read.parquet(target_path).collect())
     assert got == [("a", 9), ("b", 3)]
+
+
+def test_enrichment_from_parts_then_cleaning(spark):
+    # Made-up catalog rows for the test. Album x is listed twice under "A" and once under "a" (another display
+    # name); album y has tracks but no listing; track t2 has no analysis; the t1 listing row comes in two copies.
+    tracks = spark.createDataFrame([
+        ("t1", "one", "x", "A", 0, 1, 1000, False, 5),
+        ("t1", "one", "x", "A", 0, 1, 1000, False, 5),
+        ("t2", "two", "x", "A", 1, 1, 2000, False, 5),
+        ("t3", "three", "y", "A", 0, 1, 3000, False, 5),
+        ("t1", "one", "x", "a", 0, 1, 1000, False, 5),
+    ], TRACKS)
+    listings = spark.createDataFrame(
+        [("A", "x", 0, "Album X", "2020-05-01"), ("A", "x", 3, "Album X", "2020-05-01"), ("a", "x", 1, "Album X", "2020-05-01")],
+        "artist string, album_id string, album_pos bigint, name string, release_date string",
+    )
+    features = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 120.0]
+    audio = spark.createDataFrame(
+        [("t1", "url1", *features, -5.0, 1, 1, 1000), ("t3", "url3", *features, -6.0, 2, 0, 3000)],
+        ", ".join(f"{c} {t}" for c, t in zip(feat.AUDIO_COLUMNS, ["string"] * 2 + ["double"] * 9 + ["bigint"] * 3)),
+    )
+    enriched = feat.enrich_track_features(tracks, audio, listings)
+    assert enriched.columns == feat.TRACK_FEATURES.fieldNames()
+    got = sorted((r.artist, r.id, r.album_pos, r.track_pos, r.analysis_url, r.album, r.track_name) for r in enriched.collect())
+    assert got == [
+        ("A", "t1", 0, 0, "url1", "Album X", "one"),
+        ("A", "t1", 3, 0, "url1", "Album X", "one"),
+        ("A", "t2", 0, 1, None, "Album X", "two"),
+        ("A", "t2", 3, 1, None, "Album X", "two"),
+        ("a", "t1", 1, 0, "url1", "Album X", "one"),
+    ]
+    clean = feat.clean_track_features(enriched)
+    assert sorted((r.artist, r.id, r.album_pos) for r in clean.collect()) == [("A", "t1", 0), ("a", "t1", 1)]
