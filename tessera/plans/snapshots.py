@@ -216,6 +216,10 @@ def top_artist_daily_pivot_query(spark: SparkSession, root: str) -> DataFrame:
     return top_artist_daily_pivot(_snapshots(spark, root), AS_OF, "followers", 10, 10)
 
 
+def artist_popularity_pivot_query(spark: SparkSession, root: str) -> DataFrame:
+    return top_artist_daily_pivot(_snapshots(spark, root), AS_OF, "popularity", 10, 10)
+
+
 def popularity_minmax_by_day_query(spark: SparkSession, root: str) -> DataFrame:
     return popularity_minmax_by_day(_snapshots(spark, root), AS_OF, 10, 10)
 

@@ -4,6 +4,7 @@ import json
 import os
 from urllib.parse import unquote, urlparse
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from support import scale_dir
@@ -22,12 +23,13 @@ def test_keyed_json_flattens_with_keys_intact(spark, tmp_path):
     assert sorted(tuple(r) for r in rows.collect()) == [("A.b/c", "1", "x"), ("a.B/c", "2", "y")]
 
 
-def test_daily_pivot_matches_long_rows(spark):
+@pytest.mark.parametrize("metric", ["followers", "popularity"])
+def test_daily_pivot_matches_long_rows(spark, metric):
     root = scale_dir("sf0.01")
     snapshots = read_table(spark, root, "snapshots")
-    wide = snap.top_artist_daily_pivot(snapshots, snap.AS_OF, "followers", 10, 10)
+    wide = snap.top_artist_daily_pivot(snapshots, snap.AS_OF, metric, 10, 10)
     long = snap.top_artist_trend(snapshots, snap.AS_OF, 10, 10).collect()
-    cells = {(r.artist, str(r.snapshot_date)): r.followers for r in long}
+    cells = {(r.artist, str(r.snapshot_date)): r[metric] for r in long}
     days = sorted({d for _, d in cells})
     assert wide.columns == ["artist", *days]
     for row in wide.collect():
