@@ -40,3 +40,24 @@ def test_sql_and_dataframe_forms_agree(spark):
     a = sorted(tuple(r) for r in emp.employee_steps(df, 21).collect())
     b = sorted(tuple(r) for r in emp.employee_steps_sql(spark, df, 21).collect())
     assert a == b and len(a) == df.count()
+
+
+def test_inputs_from_rows_pandas_and_rdd_agree(spark):
+    # Made-up staff rows, given as tuples, Row objects, a pandas frame and an RDD; one has no second name.
+    import pandas as pd
+    from pyspark.sql import Row
+
+    schema = "id long, first_name string, second_name string, floor long"
+    rows = [(1, "Ann", "Lee", 2), (2, "Bo", None, 5), (3, "Cy", "Ng", 0)]
+    frames = [
+        spark.createDataFrame(rows, schema),
+        spark.createDataFrame([Row(id=i, first_name=a, second_name=b, floor=f) for i, a, b, f in rows], schema),
+        spark.createDataFrame(pd.DataFrame(rows, columns=["id", "first_name", "second_name", "floor"]), schema),
+        spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema),
+    ]
+    expected = [(1, "Ann Lee", 42), (2, None, 105), (3, "Cy Ng", 0)]
+    for df in frames:
+        assert sorted(tuple(r) for r in emp.employee_steps(df, 21).collect()) == expected
+    frames[0].createOrReplaceTempView("staff")
+    by_name = emp.employee_steps_sql(spark, spark.table("staff"), 21)
+    assert sorted(tuple(r) for r in by_name.collect()) == expected
