@@ -160,14 +160,17 @@ def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFr
     """
     # One row per artist (its followers on the snapshot day), materialized once: the rank and the artist ->
     # rank lookup both come from it, so the base rows are computed once here and once for the means.
-    per_artist = base.groupBy("artist").agg(F.max("followers").alias("followers")).checkpoint(eager=True)
+    # The same pass counts each artist's recent rows, which tells the quantile step which artists are large.
+    per_artist = base.groupBy("artist").agg(
+        F.max("followers").alias("followers"), F.count_if(F.col("year") >= PROFILE_YEAR).alias("_rows")
+    ).checkpoint(eager=True)
     ranks = dense_rank_desc(per_artist, "followers")
     artist_rank = per_artist.join(ranks, "followers").select("artist", "rank")
     recent = base.where(F.col("year") >= PROFILE_YEAR)
     if approximate:
         means = approximate_winsorized_means(recent, ["artist"], FEATURES)
     else:
-        means = winsorized_means(recent, ["artist"], FEATURES)
+        means = winsorized_means(recent, ["artist"], FEATURES, group_rows=per_artist.select("artist", "_rows"))
     return means.join(artist_rank, "artist", "inner").select("artist", *FEATURES, "rank")
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same, duck, scale_dir
 
-from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, winsorized_means
+from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, ranked_bounds, winsorized_means
 from tessera.plans import features as feat
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import TRACKS
@@ -52,6 +52,41 @@ def test_quantiles_and_winsorized_mean_known_values(spark):
     assert round(winsorized_means(df, ["k"], ["x"]).first().x, 9) == 14.4
 
 
+def _bounds(df, keys):
+    return {tuple(r[k] for k in keys): tuple(r[c] for c in df.columns if c not in keys) for r in df.collect()}
+
+
+def _same_bounds(a, b):
+    assert set(a) == set(b)
+    for key, row in a.items():
+        for x, y in zip(row, b[key]):
+            assert (x is None and y is None) or abs(x - y) <= 1e-12 * max(1.0, abs(x))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sorted_quantiles_equal_the_aggregate(spark, folder):
+    clean = feat.clean_track_features(read_table(spark, scale_dir(folder), "track_features"))
+    exact = quantile_bounds(clean, ["artist"], feat.FEATURES, large_group_rows=None)
+    _same_bounds(_bounds(ranked_bounds(clean, ["artist"], feat.FEATURES), ["artist"]), _bounds(exact, ["artist"]))
+    # Artists of at least 60 rows take the sorted path, the rest the aggregate; together they equal the aggregate.
+    mixed = quantile_bounds(clean, ["artist"], feat.FEATURES, large_group_rows=60)
+    assert mixed.count() == exact.count()
+    _same_bounds(_bounds(mixed, ["artist"]), _bounds(exact, ["artist"]))
+
+
+def test_large_group_path_keeps_null_keys_ties_and_empty_groups(spark):
+    # Made-up groups for the test: a NULL key, ties, an all-NULL group and a one-value group.
+    rows = [(None, float(v), 1.0) for v in (5, 1, 1, 3, 9, 9, 9)] + [("e", None, None), ("e", None, None)]
+    rows += [("one", 2.5, None), ("t", 7.0, 7.0), ("t", 7.0, 8.0)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    expected = _bounds(quantile_bounds(df, ["k"], ["x", "y"], large_group_rows=None), ["k"])
+    assert expected[("e",)] == (None, None, None, None)
+    for threshold in (1, 2, 3):
+        _same_bounds(_bounds(quantile_bounds(df, ["k"], ["x", "y"], large_group_rows=threshold), ["k"]), expected)
+    means = {r.k: r.x for r in winsorized_means(df, ["k"], ["x", "y"]).collect()}
+    assert set(means) == {None, "e", "one", "t"} and means["e"] is None
+
+
 def test_correlation_known_pairs_and_constant_column(spark):
     rows = [(1.0, 1.0, 2.0, 5.0), (2.0, 3.0, 4.0, 5.0), (3.0, 2.0, 6.0, 5.0), (4.0, 4.0, 8.0, 5.0)]
     df = spark.createDataFrame(rows, "x double, y double, z double, k double")
