@@ -39,9 +39,15 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, t
 RANKED_SCHEMA = WINDOW_SCHEMA + ", rank bigint"
 
 
-def read_post_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
-    """Posts arriving as Parquet files under ``source``, oldest file first, with the declared schema."""
-    reader = spark.readStream.schema(POSTS).option("maxFilesPerTrigger", max_files)
+def read_post_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Posts arriving as Parquet files under ``source``, oldest file first, with the declared schema.
+
+    Each micro-batch takes every file that arrived since the last one, unless ``max_files`` caps it (a cap
+    smaller than the arrival rate makes the stream fall behind).
+    """
+    reader = spark.readStream.schema(POSTS)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
@@ -72,9 +78,11 @@ def start_keyword_posts(
     glob: str | None = None,
     available_now: bool = False,
     interval: str = MICRO_BATCH,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append the posts that mention ``keyword`` in one of ``langs`` to the Parquet table ``table``."""
-    kept = keyword_posts(read_post_stream(spark, source, glob), keyword, langs).select("post_id", "ts", "text")
+    posts = read_post_stream(spark, source, glob, max_files)
+    kept = keyword_posts(posts, keyword, langs).select("post_id", "ts", "text")
     writer = kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start(table)
 
@@ -149,9 +157,10 @@ def start_window_counts(
     glob: str | None = None,
     available_now: bool = False,
     interval: str = MICRO_BATCH,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Write every finished window's hashtag counts (or its ``top`` hashtags, ranked) to ``table``."""
-    tags = hashtags(read_post_stream(spark, source, glob), keyword, langs)
+    tags = hashtags(read_post_stream(spark, source, glob, max_files), keyword, langs)
     counts = stream_window_counts(tags, watermark)
     writer = (
         counts.writeStream.outputMode("append")

@@ -40,13 +40,13 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, top):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     for p in staged[:3]:
         shutil.copy(p, source)
-    first = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True)
+    first = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1)
     first.awaitTermination()
     assert len(first.recentProgress) >= 3
     time.sleep(1)
     for p in staged[3:]:
         shutil.copy(p, source)
-    second = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True)
+    second = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1)
     sh.finish_window_counts(spark, second, str(source), table, top=top)
     sh.finish_window_counts(spark, second, str(source), table, top=top)
     got = spark_rows(sh.read_window_table(spark, table, ranked=top is not None))
