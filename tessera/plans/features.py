@@ -27,6 +27,7 @@ from tessera.operators.ranking import dense_rank_desc
 from tessera.operators.stats import correlation_matrix, histograms, quantiles_long, winsorized_means
 from tessera.sources.readers import read_partition, read_table
 from tessera.sources.schemas import FEATURES, FINGERPRINT, TRACK_FEATURES
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.sinks import append_parquet, overwrite_partitions
 
 AS_OF = dt.date(2026, 11, 29)
@@ -160,13 +161,17 @@ def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFr
     """
     # One row per artist (its followers on the snapshot day), materialized once: the rank and the artist ->
     # rank lookup both come from it, so the base rows are computed once here and once for the means.
+    # The base rows (two de-duplicating aggregations and a join) are needed three times: for the per-artist
+    # pass, the quantile bounds and the clamped means. Only the columns used here are materialized, once.
+    ensure_checkpoint_dir(base.sparkSession)
+    rows = base.select("artist", "followers", "year", *FEATURES).checkpoint(eager=True)
     # The same pass counts each artist's recent rows, which tells the quantile step which artists are large.
-    per_artist = base.groupBy("artist").agg(
+    per_artist = rows.groupBy("artist").agg(
         F.max("followers").alias("followers"), F.count_if(F.col("year") >= PROFILE_YEAR).alias("_rows")
     ).checkpoint(eager=True)
     ranks = dense_rank_desc(per_artist, "followers")
     artist_rank = per_artist.join(ranks, "followers").select("artist", "rank")
-    recent = base.where(F.col("year") >= PROFILE_YEAR)
+    recent = rows.where(F.col("year") >= PROFILE_YEAR)
     if approximate:
         means = approximate_winsorized_means(recent, ["artist"], FEATURES)
     else:
@@ -248,6 +253,7 @@ def tracks_per_artist(base: DataFrame) -> DataFrame:
 
 
 def feature_histograms(clean: DataFrame, bins: int = 50) -> DataFrame:
+    """Per artist and feature, ``bins`` equal-width bins over the artist's own range, empty bins with 0."""
     return histograms(clean, ["artist"], FEATURES, bins)
 
 
