@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedupe import keep_last
 from tessera.operators.ranking import average_rank, top_k, with_position
-from tessera.sources.readers import read_table
+from tessera.sources.readers import read_partition, read_table
 from tessera.sources.schemas import SNAPSHOTS
 from tessera.sources.sinks import overwrite_partitions
 
@@ -177,12 +177,15 @@ def snapshot_upsert(spark: SparkSession, artists: DataFrame, store: str, day: dt
 
 
 def snapshot_ensure(spark: SparkSession, artists: DataFrame, store: str, day: dt.date, genre: str = GENRE) -> DataFrame:
-    """One day's rows; when the store has none for that day, build and store it first."""
-    existing = read_store(spark, store).where(F.col("snapshot_date") == _day(day))
+    """One day's rows; when the store has none for that day, build and store it first.
+
+    Only that day's folder is opened, so the check does not grow with the number of stored days.
+    """
+    existing = read_partition(spark, store, SNAPSHOTS, "snapshot_date", day)
     if not existing.isEmpty():
         return existing
     upsert_day(build_day(artists, day, genre), store)
-    return read_store(spark, store).where(F.col("snapshot_date") == _day(day))
+    return read_partition(spark, store, SNAPSHOTS, "snapshot_date", day)
 
 
 # --- queries over a folder of landed tables ---------------------------------------------------------------

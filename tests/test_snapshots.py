@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import unquote, urlparse
 
 import pytest
 from support import assert_same, duck, scale_dir
@@ -75,6 +77,10 @@ def test_ensure_builds_only_absent_days(spark, tmp_path):
     assert [(r.artist, r.followers) for r in first.collect()] == [("A", 7)]
     again = snap.snapshot_ensure(spark, hits.limit(0), store, d)
     assert [(r.artist, r.followers) for r in again.collect()] == [("A", 7)]
+    other = snap.snapshot_ensure(spark, hits, store, d + dt.timedelta(days=1))
+    assert [(r.snapshot_date, r.followers) for r in other.collect()] == [(d + dt.timedelta(days=1), 7)]
+    folders = {os.path.basename(os.path.dirname(unquote(urlparse(f).path))) for f in again.inputFiles()}
+    assert folders == {f"snapshot_date={d.isoformat()}"}
 
 
 def test_pivot_rejects_duplicate_cells(spark):
