@@ -93,7 +93,10 @@ def read_artist_features(spark: SparkSession, store: str, artist: str) -> DataFr
 
 
 def build_track_features(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:
-    """Clean the landed rows, store them by artist, and return the stored rows of this run's artists."""
+    """Clean the landed rows, store them by artist, and return the whole store as it now reads.
+
+    Artists of this run replace their own partitions; other artists' partitions are returned unchanged.
+    """
     clean = clean_track_features(features)
     store_track_features(clean, store)
     return read_feature_store(spark, store)
