@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedupe import keep_last
 from tessera.operators.ranking import average_rank, top_k, with_position
-from tessera.sources.readers import read_partition, read_table
+from tessera.sources.readers import empty_table, read_partition, read_table
 from tessera.sources.schemas import SNAPSHOTS
 from tessera.sources.sinks import overwrite_partitions
 
@@ -156,7 +156,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], SNAPSHOTS)
+        return empty_table(spark, SNAPSHOTS)
 
 
 def upsert_day(day_rows_df: DataFrame, store: str) -> None:

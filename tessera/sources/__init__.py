@@ -3,6 +3,7 @@
 from tessera.sources.readers import (
     NULL_PARTITION,
     PANDAS_NULL_TOKENS,
+    empty_table,
     partition_folder,
     read_partition,
     read_table,
@@ -27,6 +28,7 @@ __all__ = [
     "FINGERPRINT",
     "NULL_PARTITION",
     "PANDAS_NULL_TOKENS",
+    "empty_table",
     "partition_folder",
     "read_partition",
     "TABLES",

@@ -36,6 +36,17 @@ def partition_folder(column: str, value: object) -> str:
     return f"{_escape_folder_name(column)}={_escape_folder_name(text) if text else NULL_PARTITION}"
 
 
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A table with ``schema`` and no rows, planned in the JVM alone.
+
+    An empty frame built from a Python list would start Python worker processes on its first action, which is
+    seconds of start-up for nothing.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_partition(spark: SparkSession, root: str, schema: T.StructType, column: str, value: object) -> DataFrame:
     """Rows of a ``partitionBy(column)`` Parquet store whose ``column`` equals ``value``, listing one folder.
 
@@ -44,16 +55,15 @@ def read_partition(spark: SparkSession, root: str, schema: T.StructType, column:
     so the partition column keeps its value), and nothing else. A value with no folder has no rows; NULL equals
     nothing.
     """
-    empty = spark.createDataFrame([], schema)
     if value is None:
-        return empty
+        return empty_table(spark, schema)
     path = f"{root.rstrip('/')}/{partition_folder(column, value)}"
     try:
         rows = spark.read.schema(schema).option("basePath", root).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return empty
+        return empty_table(spark, schema)
     return rows.where(F.col(column) == F.lit(value)).select(*schema.fieldNames())
 
 

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.windows import sliding_window_counts
 from tessera.plans.hashtags import KEYWORD, LANGS, SLIDE_SECONDS, TOP, WINDOW_SECONDS, hashtags, keyword_posts, rank_windows
+from tessera.sources.readers import empty_table
 from tessera.sources.schemas import POSTS
 
 DEFAULT_WATERMARK = "30 minutes"
@@ -179,7 +180,7 @@ def read_window_table(spark: SparkSession, table: str, ranked: bool = False) ->
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
 
 
 def _last_watermark(query: StreamingQuery) -> dt.datetime | None:
