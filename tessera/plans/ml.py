@@ -19,7 +19,6 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import PCA, Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.numeric import safe_ratio
 from tessera.operators.ranking import top_k
@@ -105,14 +104,14 @@ def principal_components(z: DataFrame, k: int = COMPONENTS) -> DataFrame:
         vec = vectors[:, c]
         if vec[np.argmax(np.abs(vec))] < 0:
             vec = -vec
-        rows.append((c + 1, float(values[c]), float(values[c] / total) if total else None, [float(x) for x in vec]))
-    schema = T.StructType([
-        T.StructField("component", T.IntegerType()),
-        T.StructField("explained_variance", T.DoubleType()),
-        T.StructField("variance_ratio", T.DoubleType()),
-        T.StructField("loadings", T.ArrayType(T.DoubleType())),
-    ])
-    return z.sparkSession.createDataFrame(rows, schema)
+        rows.append(F.struct(
+            F.lit(c + 1).cast("int").alias("component"),
+            F.lit(float(values[c])).cast("double").alias("explained_variance"),
+            F.lit(float(values[c] / total) if total else None).cast("double").alias("variance_ratio"),
+            F.array(*[F.lit(float(x)) for x in vec]).cast("array<double>").alias("loadings"),
+        ))
+    # k literal rows, planned in the JVM (no Python worker is started for them).
+    return z.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def feature_pca(cohort: DataFrame, k: int = COMPONENTS) -> DataFrame:

@@ -122,7 +122,7 @@ def _read_marker(spark: SparkSession, table: str) -> dict | None:
 
 
 def _write_marker(spark: SparkSession, table: str, folder: str, watermark: str | None) -> None:
-    record = spark.createDataFrame([(folder, watermark)], "folder string, watermark string")
+    record = spark.range(1).select(F.lit(folder).alias("folder"), F.lit(watermark).cast("string").alias("watermark"))
     record.coalesce(1).write.mode("overwrite").json(f"{table}/{_FINAL_MARKER}")
 
 
