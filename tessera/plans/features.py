@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_from_text, parse_full_date, year_from_text
+from tessera.functions.numeric import clip
 from tessera.operators.dedupe import keep_first
 from tessera.operators.ranking import dense_rank_desc
 from tessera.operators.stats import correlation_matrix, histograms, quantiles_long, winsorized_means
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.readers import read_partition, read_table
 from tessera.sources.schemas import FEATURES, FINGERPRINT, TRACK_FEATURES
-from tessera.session import ensure_checkpoint_dir
 from tessera.sources.sinks import append_parquet, overwrite_partitions
 
 AS_OF = dt.date(2026, 11, 29)
@@ -190,7 +191,11 @@ def approximate_winsorized_means(df: DataFrame, keys: Sequence[str], cols: Seque
     are cheap, keep exact bounds.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sized = df.join(sizes, list(keys), "inner").withColumn("_large", F.col("_n") >= APPROX_MIN_ROWS)
+    sizes = sizes.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_n")
+    # Null-safe equi-joins: a NULL key is a group of the aggregation, so it meets its size and bounds too.
+    sized = df.join(sizes, [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys], "inner").withColumn(
+        "_large", F.col("_n") >= APPROX_MIN_ROWS
+    )
     aggs = []
     for c in cols:
         small = F.when(~F.col("_large"), F.col(c))
@@ -202,9 +207,9 @@ def approximate_winsorized_means(df: DataFrame, keys: Sequence[str], cols: Seque
         F.coalesce(F.col(f"_e_{c}")[i], F.col(f"_a_{c}")[i].cast("double")).alias(f"{c}_{side}")
         for c in cols for i, side in ((0, "lo"), (1, "hi"))
     ])
-    joined = df.select(*keys, *cols).join(bounds, list(keys), "inner")
-    from tessera.functions.numeric import clip
-
+    bounds = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in bounds.columns if c not in keys])
+    rows = df.select(*keys, *cols)
+    joined = rows.join(bounds, [rows[k].eqNullSafe(F.col(f"_b_{k}")) for k in keys], "inner")
     return joined.groupBy(*keys).agg(*[
         F.avg(clip(F.col(c), F.col(f"{c}_lo"), F.col(f"{c}_hi"))).alias(c) for c in cols
     ])

@@ -87,6 +87,15 @@ def test_large_group_path_keeps_null_keys_ties_and_empty_groups(spark):
     assert set(means) == {None, "e", "one", "t"} and means["e"] is None
 
 
+def test_approximate_means_keep_null_key_and_match_exact_on_small_groups(spark):
+    # Made-up groups for the test: a NULL key and a named key, both below the approximation threshold.
+    rows = [(None, float(v)) for v in (1, 2, 3, 4, 100)] + [("a", float(v)) for v in (5, 6, 7)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    approx = {r.k: round(r.x, 9) for r in feat.approximate_winsorized_means(df, ["k"], ["x"]).collect()}
+    exact = {r.k: round(r.x, 9) for r in winsorized_means(df, ["k"], ["x"]).collect()}
+    assert approx == exact and approx[None] == 14.4
+
+
 def test_correlation_known_pairs_and_constant_column(spark):
     rows = [(1.0, 1.0, 2.0, 5.0), (2.0, 3.0, 4.0, 5.0), (3.0, 2.0, 6.0, 5.0), (4.0, 4.0, 8.0, 5.0)]
     df = spark.createDataFrame(rows, "x double, y double, z double, k double")
