@@ -18,7 +18,6 @@ import hashlib
 import os
 import re
 from functools import lru_cache
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +50,7 @@ def _is_latin(text: str) -> bool:
 
 
 # Pre-tokens after which a Python worker starts a new cache (the last one stays at hand), and the longest one worth remembering.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 600_000
 CACHE_CHARS = 48
 
 
@@ -60,10 +59,6 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
-# Stands between pre-tokens in the shared list; no token holds it, so no pair crosses it.
-_BORDER = "\u0100"
-
-
 class RankQueue:
     """List positions in one bucket per merge rank, and a bitmap over 256 blocks of buckets to find the lowest."""
 
@@ -90,27 +85,48 @@ class RankQueue:
         return rank, sorted(self.buckets.pop(rank))
 
 
-def merge(pieces: list[str], ranks: dict[str, int]) -> list[list[int]]:
-    """The token identifiers of pre-tokens, whose bytes are given as Latin-1 characters.
+class Merges:
+    """A vocabulary's identifiers by single byte, and by pair of identifiers whose joined bytes are a token."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.bytes = np.array([ranks.get(bytes([c]), -1) for c in range(256)])
+        self.pairs = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.starts = np.full((256, 256), -1)  # the pairs of single bytes again, for looking up many at once
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.starts[token[0], token[1]] = rank
 
-    All pre-tokens share one linked list and one queue. A merged pair only ever makes longer pairs, so none joins
-    the bucket being emptied; if one gets a lower rank, what is left of the bucket goes back and waits.
+
+def merge(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """The packed token identifiers of each pre-token.
+
+    All pre-tokens share one linked list and one queue. A merged pair only ever makes longer pairs, so none joins the
+    bucket being emptied; if one gets a lower rank, what is left of the bucket goes back and waits.
     """
-    text = _BORDER.join(pieces) + _BORDER
-    size = len(text)
-    after = list(range(1, size + 2))  # start of the next part, which is also where a part ends
-    before = list(range(-1, size))
-    get = ranks.get
-    # Rank of a part joined with the next one; -1: not in the vocabulary, or the part is gone.
-    pair = [get(text[i : i + 2], -1) for i in range(size)]
-    found: dict[int, list[int]] = {}
-    for i, rank in enumerate(pair):
-        if rank >= 0:
-            found.setdefault(rank, []).append(i)
+    codes = np.frombuffer(b"".join(pieces), np.uint8)
+    size = len(codes)
+    bounds = np.cumsum([0, *map(len, pieces)])
+    edge = np.zeros(size + 1, bool)  # where a pre-token begins: no pair crosses from one to the next
+    edge[bounds] = True
+    first = np.full(size, -1)
+    first[:-1] = merges.starts[codes[:-1], codes[1:]]
+    first[edge[1:]] = -1
+    token = merges.bytes[codes].tolist()  # identifier of the part that starts here; -1: merged into an earlier one
+    pair = first.tolist()  # rank of this part joined with the next; -1: not in the vocabulary
+    after, before, border = list(range(1, size + 2)), list(range(-1, size)), edge.tolist()
     queue = RankQueue()
-    for rank, positions in found.items():
-        queue.put(rank, positions)
-    buckets = queue.buckets
+    order = np.argsort(first, kind="stable")
+    order = order[np.searchsorted(first[order], 0) :]
+    if order.size:
+        found, begins = np.unique(first[order], return_index=True)
+        for rank, positions in zip(found.tolist(), np.split(order, begins[1:]), strict=True):
+            queue.put(rank, positions.tolist())
+    buckets, get = queue.buckets, merges.pairs.get
     while queue.filled:
         rank, positions = queue.take()
         for k, i in enumerate(positions):
@@ -119,61 +135,50 @@ def merge(pieces: list[str], ranks: dict[str, int]) -> list[list[int]]:
             gone = after[i]
             end = after[i] = after[gone]
             before[end] = i
-            pair[gone] = -1
-            right = pair[i] = get(text[i : after[end]], -1)
-            if right >= 0:
+            token[i] = rank
+            token[gone] = pair[gone] = right = joined = -1
+            if not border[end]:
+                right = get(rank << 32 | token[end], -1)
                 if right in buckets:
                     buckets[right].append(i)
-                else:
+                elif right >= 0:
                     queue.put(right, [i])
-            left = before[i]
-            joined = -1
-            if left >= 0:
-                joined = pair[left] = get(text[left:end], -1)
-                if joined >= 0:
-                    if joined in buckets:
-                        buckets[joined].append(left)
-                    else:
-                        queue.put(joined, [left])
+            pair[i] = right
+            if not border[i]:
+                left = before[i]
+                joined = pair[left] = get(token[left] << 32 | rank, -1)
+                if joined in buckets:
+                    buckets[joined].append(left)
+                elif joined >= 0:
+                    queue.put(joined, [left])
             if 0 <= right < rank or 0 <= joined < rank:
                 if k + 1 < len(positions):
                     queue.put(rank, positions[k + 1 :])
                 break
-    out, i = [], 0
-    for piece in pieces:
-        stop, ids = i + len(piece), []
-        while i < stop:
-            ids.append(ranks[text[i : after[i]]])
-            i = after[i]
-        out.append(ids)
-        i = stop + 1
-    return out
+    ids = np.array(token, np.int64)
+    ends = np.concatenate([[0], np.cumsum(ids >= 0)])[bounds] * 4
+    packed = ids[ids >= 0].astype("<u4").tobytes()
+    return [packed[i:j] for i, j in zip(ends.tolist(), ends[1:].tolist())]
 
 
 class Codec:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, rank_file: bytes) -> None:
-        ranks = read_ranks(rank_file)
-        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
+        self.ranks = read_ranks(rank_file)
+        self.merges = Merges(self.ranks)
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _pack(self, pieces: list[str]) -> dict[str, bytes]:
-        packed, split = {}, []
-        for piece in pieces:
-            key = piece.encode().decode("latin-1")
-            rank = self.ranks.get(key)
-            if rank is None:
-                split.append((piece, key))
-            else:
-                packed[piece] = rank.to_bytes(4, "little")
-        for (piece, _), ids in zip(split, merge([key for _, key in split], self.ranks), strict=True):
-            packed[piece] = Struct(f"<{len(ids)}I").pack(*ids)
-        return packed
+        raw = [piece.encode() for piece in pieces]
+        packed = {p: self.ranks[r].to_bytes(4, "little") for p, r in zip(pieces, raw, strict=True) if r in self.ranks}
+        split = [(p, r) for p, r in zip(pieces, raw, strict=True) if p not in packed]
+        merged = merge([r for _, r in split], self.merges) if split else []
+        return packed | {p: ids for (p, _), ids in zip(split, merged, strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed identifiers of each whole text; pre-tokens not met lately are merged together."""

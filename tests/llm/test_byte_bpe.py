@@ -7,7 +7,16 @@ import numpy as np
 import tiktoken
 from rows import ODD_TEXTS, frame
 
-from tessera.llm.byte_bpe import SPLIT_PATTERN, Codec, Tokenizer, encode_documents, merge, read_ranks, vocabulary
+from tessera.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    Codec,
+    Merges,
+    Tokenizer,
+    encode_documents,
+    merge,
+    read_ranks,
+    vocabulary,
+)
 
 
 def reference() -> tiktoken.Encoding:
@@ -25,8 +34,9 @@ def test_identifiers_equal_the_library_on_random_texts():
 
 
 def test_a_lower_rank_that_appears_later_goes_first():
-    ranks = {"a": 0, "b": 1, "c": 2, "abc": 3, "ab": 4}
-    assert merge(["abcab", "ababc", "c"], ranks) == [[3, 4], [4, 3], [2]]
+    merges = Merges({b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"ab": 4})
+    packed = merge([b"abcab", b"ababc", b"c"], merges)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [[3, 4], [4, 3], [2]]
 
 
 def test_a_very_long_pre_token_and_a_small_cache(monkeypatch):
