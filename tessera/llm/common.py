@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,18 @@ def values(array: pa.Array) -> Iterator:
     """The Python values of an Arrow array, one by one."""
     for some in slices(array):
         yield from some
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` words; position ``i`` is the run that starts there."""
+    count = max(len(hashes) - size + 1, 0)
+    mixed = np.full(count, size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
