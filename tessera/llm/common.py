@@ -60,3 +60,8 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count]
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
+
+
+def small(df: DataFrame, rows: int = 400_000) -> DataFrame:
+    """``df`` marked for broadcast if a count shows at most ``rows`` narrow rows; else Spark picks the join itself."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

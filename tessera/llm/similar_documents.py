@@ -26,14 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, slices, utf8, values, window_hashes, word_hashes
+from tessera.llm.common import documents, small, utf8, values, window_hashes, word_hashes
 from tessera.llm.components import connected_components
 from tessera.session import run_dir
 
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
-RANGES = 64
+RANGE_BITS = 6
+PART = 200
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -62,56 +63,73 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> Column:
-    """Per text: ``set_id``, ``size``, shingle counts by hash ``ranges``, and the ``prefix`` from rare to frequent."""
+    """Per text: ``set_id``, ``size`` and the ``prefix`` shingles from rare to frequent."""
     shared = spark.sparkContext.broadcast(frequencies)
 
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, ids, ranges, prefixes = [], [], [], [np.empty(0, np.int64)]
+        sizes, ids, prefixes = [], [], [np.empty(0, np.int64)]
         for value in values(texts):
             own = shingles(value)
             size, seen = len(own), shared.value[(own % COUNTERS).view(np.int64)]
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
-            order = np.lexsort((own, seen))[:keep]
-            prefixes.append(own[order].view(np.int64))
+            prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
             sizes.append(size)
             ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
-            ranges.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype("<i4").tobytes())
         offsets = np.cumsum([len(p) for p in prefixes])
         prefix = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))
-        parts = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ranges, pa.binary()), prefix]
-        return pa.StructArray.from_arrays(parts, ["set_id", "size", "ranges", "prefix"])
+        return pa.StructArray.from_arrays([pa.array(ids), pa.array(sizes), prefix], ["set_id", "size", "prefix"])
 
-    return F.arrow_udf(sign, "set_id long, size long, ranges binary, prefix array<long>")(text)
+    return F.arrow_udf(sign, "set_id long, size long, prefix array<long>")(text)
 
 
 def _enough(overlap: Column, a: Column, b: Column) -> Column:
     return 100 * overlap >= PERCENT * (a + b - overlap)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough; each is compared once."""
+def _may_match(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the counts by hash range leave room for enough overlap."""
+    count = lambda x: np.bincount((x >> np.uint64(64 - RANGE_BITS)).view(np.int64), minlength=1 << RANGE_BITS)
+    most = np.minimum(count(a), count(b)).sum()
+    return 100 * most >= PERCENT * (len(a) + len(b) - most)
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(left), 64):
-            for a, b in zip(left.slice(start, 64).to_pylist(), right.slice(start, 64).to_pylist()):
-                x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
 
-    @F.arrow_udf("long")
-    def most(left: pa.Array, right: pa.Array) -> pa.Array:
-        table = lambda side: np.frombuffer(b"".join(side.to_pylist()), "<i4").reshape(-1, RANGES)
-        return pa.array(np.minimum(table(left), table(right)).sum(1).astype(np.int64))
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids whose whole shingle sets are similar enough; each is compared once.
 
-    side = lambda name: sets.select(*[F.col(c).alias(f"{name}_{c}") for c in ("set_id", "size", "ranges")])
-    bounded = pairs.join(side("a"), F.col("a") == F.col("a_set_id")).join(side("b"), F.col("b") == F.col("b_set_id"))
-    bounded = bounded.where(_enough(most("a_ranges", "b_ranges"), F.col("a_size"), F.col("b_size"))).select("a", "b")
-    whole = lambda name: sets.select(F.col("set_id").alias(f"{name}_id"), F.col("shingles").alias(f"{name}_shingles"))
-    both = bounded.join(whole("a"), F.col("a") == F.col("a_id")).join(whole("b"), F.col("b") == F.col("b_id"))
-    return both.where(similar("a_shingles", "b_shingles")).select("a", "b")
+    Pairs are dealt out by their set ``a``, in parts of about ``PART`` partners. Sorting puts its shingles at the head of
+    each part, so a task holds one set at a time, however many partners there are.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    partners = pairs.join(parts, "a").select(
+        F.col("b").alias("set_id"), F.col("a").alias("head"), F.pmod("b", "parts").alias("part"), F.lit(1).alias("turn")
+    )
+    heads = parts.select(
+        F.col("a").alias("set_id"), F.col("a").alias("head"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("turn"),
+    )
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(value).tobytes() for value in values(texts)], pa.binary())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = np.empty(0, np.uint64)
+        for batch in batches:
+            found = []
+            for start in range(0, len(batch), 64):
+                for row in batch.slice(start, 64).to_pylist():
+                    own = np.frombuffer(row["shingles"], np.uint64)
+                    if row["turn"] == 0:
+                        current = own
+                    elif _may_match(current, own):
+                        both = len(np.intersect1d(current, own, assume_unique=True))
+                        if 100 * both >= PERCENT * (len(current) + len(own) - both):
+                            found.append((row["head"], row["set_id"]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    asked = texts.join(small(partners.unionByName(heads)), "set_id")
+    dealt = asked.select("set_id", "head", "part", "turn", packed("text").alias("shingles")).repartition("head", "part")
+    return dealt.sortWithinPartitions("head", "part", "turn").mapInArrow(compare, "a long, b long")
 
 
 def _candidates(meetings: DataFrame) -> DataFrame:
@@ -122,13 +140,16 @@ def _candidates(meetings: DataFrame) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     swap = x.set_id > y.set_id
     low, high = F.when(swap, y).otherwise(x), F.when(swap, x).otherwise(y)
-    near = 100 * F.least(x.size, y.size) >= PERCENT * F.greatest(x.size, y.size)
+    size = lambda side: F.shiftright(side, 32)
+    place = lambda side: side.bitwiseAND(F.lit(0xFFFFFFFF))
+    near = 100 * F.least(size(x["at"]), size(y["at"])) >= PERCENT * F.greatest(size(x["at"]), size(y["at"]))
     pairs = meetings.where((x.set_id != y.set_id) & near).select(low.alias("low"), high.alias("high"))
     first = pairs.groupBy(F.col("low.set_id").alias("a"), F.col("high.set_id").alias("b")).agg(
-        F.min(F.struct("low.place", "high.place", "low.size", "high.size").cast("struct<i: long, j: long, a: long, b: long>")).alias("at")
+        F.min("low.at").alias("at_a"), F.min("high.at").alias("at_b")
     )
-    rest = 1 + F.least(F.col("at.a") - F.col("at.i") - 1, F.col("at.b") - F.col("at.j") - 1)
-    return first.where(_enough(rest, F.col("at.a"), F.col("at.b"))).select("a", "b")
+    a, b = F.col("at_a"), F.col("at_b")
+    rest = F.least(size(a) - place(a), size(b) - place(b))
+    return first.where(_enough(rest, size(a), size(b))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -145,34 +166,26 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     signed = stored(signed.select("doc_id", "s.*"), "signatures")
 
     same = Window.partitionBy("gram")
-    member = F.struct("set_id", "size", "place")
-    entries = signed.select("set_id", "size", F.posexplode("prefix").alias("place", "gram"))
-    met = entries.select(
-        "gram", member.alias("y"), F.min(member).over(same).alias("x"), F.max("set_id").over(same).alias("last")
-    )
-    met = stored(met.where(F.col("x.set_id") != F.col("last")).drop("last").distinct(), "meetings")
+    entries = signed.select(
+        "set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size")
+    ).select("gram", F.struct("set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at")).alias("y"))
+    met = entries.select("gram", "y", F.min("y").over(same).alias("x"), F.max("y.set_id").over(same).alias("last"))
+    met = stored(met.where(F.col("x.set_id") != F.col("last")).drop("last"), "meetings")
 
     firsts = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     needed = firsts.join(met.select(F.col("y.set_id").alias("set_id")).distinct(), "set_id", "left_semi")
-    needed = signed.select("doc_id", "set_id", "size", "ranges").join(needed, ["doc_id", "set_id"], "left_semi")
-
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(value).tobytes() for some in slices(texts) for value in some], pa.binary())
-
-    sets = own.join(needed, "doc_id").select("set_id", "size", "ranges", packed("text").alias("shingles"))
-    sets = stored(sets.dropDuplicates(["set_id"]), "sets")
+    texts = own.join(small(stored(needed, "needed")), "doc_id").select("set_id", "text")
 
-    links = stored(_verified(_candidates(met), sets), "links")
+    links = stored(_verified(_candidates(met), texts), "links")
     groups = connected_components(links)
-    placed = met.select("gram", "y").join(groups, F.col("y.set_id") == F.col("node"), "left")
-    placed = stored(placed.select("gram", "y", F.coalesce("component", "y.set_id").alias("group")), "placed")
+    placed = met.select("gram", "y").join(small(groups), F.col("y.set_id") == F.col("node"), "left")
+    placed = placed.select("gram", "y", F.coalesce("component", "y.set_id").alias("group"))
     sizes = placed.groupBy("gram", "group").agg(F.count("*").alias("n"))
     main = sizes.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    others = placed.join(main.where("groups > 1"), "gram").where(F.col("group") != F.col("main"))
-    others = others.select("gram", F.col("y").alias("x"), F.col("group").alias("other"))
-    apart = others.join(placed, "gram").where(F.col("group") != F.col("other"))
-    more = stored(_verified(_candidates(apart).join(links, ["a", "b"], "left_anti"), sets), "more_links")
+    split = stored(placed.join(main.where("groups > 1"), "gram").distinct(), "split")
+    others = split.where(F.col("group") != F.col("main")).select("gram", F.col("y").alias("x"), F.col("group").alias("other"))
+    apart = others.join(split, "gram").where(F.col("group") != F.col("other"))
+    more = stored(_verified(stored(_candidates(apart).join(links, ["a", "b"], "left_anti"), "candidates"), texts), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
