@@ -41,6 +41,21 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return joined.select(*df.columns, (F.col("_offset") + local + F.lit(1)).cast("long").alias(name))
 
 
+def with_running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the running total of ``amount`` in ``order``, which must be a total order.
+
+    Like ``with_position``: totals run within the partitions of one sort, and each partition adds those before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    running = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order))
+    totals = placed.withColumn(name, running).join(F.broadcast(offsets), "_part")
+    return totals.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
+
+
 def dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     """Dense rank of ``value`` descending (largest is 1), as a (value, rank) lookup table.
 

@@ -2,10 +2,8 @@
 
 Each statistic is one or two aggregations over the whole table, never a pandas pass over a collected group:
 
-* exact quantiles use the ``percentile`` aggregate for ordinary groups. Its buffer holds one entry per distinct
-  value and a group's buffers are merged in one task, so groups of ``LARGE_GROUP_ROWS`` rows or more take their
-  exact quantiles from positions in one distributed sort instead, where a group of any size is spread over many
-  tasks. ``percentile_approx`` (bounded buffers) is the approximate alternative;
+* exact quantiles count equal values and take positions from running totals over one distributed sort, the same way
+  for groups of every size;
 * a winsorized mean joins one row of bounds per group back to the rows and averages the clamped values in a
   second aggregation; the bounds side has one row per group, and adaptive execution broadcasts it when its
   measured size is small or splits a skewed group otherwise;
@@ -21,114 +19,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import clip
-from tessera.operators.ranking import with_position
-from tessera.session import ensure_checkpoint_dir
+from tessera.operators.ranking import with_running_total
 
-# From this many rows on, a group's exact quantiles come from the distributed sort rather than one task's buffer.
-LARGE_GROUP_ROWS = 100_000
 
-
-def quantile_bounds(
-    df: DataFrame,
-    keys: Sequence[str],
-    cols: Sequence[str],
-    lo: float = 0.1,
-    hi: float = 0.9,
-    approx_accuracy: int | None = None,
-    large_group_rows: int | None = LARGE_GROUP_ROWS,
-    group_rows: DataFrame | None = None,
-) -> DataFrame:
+def quantile_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo: float = 0.1, hi: float = 0.9) -> DataFrame:
     """One row per group with ``{col}_lo`` and ``{col}_hi``: the ``lo`` and ``hi`` quantiles of non-null values.
 
-    Exact quantiles interpolate linearly at position p(n - 1) of the sorted values. Groups with at least
-    ``large_group_rows`` rows are computed by ``ranked_bounds`` (same values, no single-task group); the others
-    by the ``percentile`` aggregate. ``group_rows`` (``keys`` plus ``_rows``) can pass row counts the caller
-    already has; otherwise one counting aggregation finds the large groups. With ``approx_accuracy`` every
-    bound comes from ``percentile_approx`` instead (relative rank error about 1 / accuracy).
-    """
-    if approx_accuracy is not None or large_group_rows is None:
-        return _aggregate_bounds(df, keys, cols, lo, hi, approx_accuracy)
-    if group_rows is None:
-        group_rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    ensure_checkpoint_dir(df.sparkSession)
-    # At most (rows / large_group_rows) keys, so this set stays small however large the table grows.
-    large = (
-        group_rows.where(F.col("_rows") >= large_group_rows)
-        .select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        .checkpoint(eager=True)
-    )
-    if large.isEmpty():
-        return _aggregate_bounds(df, keys, cols, lo, hi, None)
-    is_large = [df[k].eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    small = _aggregate_bounds(df.join(large, is_large, "left_anti"), keys, cols, lo, hi, None)
-    big = ranked_bounds(df.join(large, is_large, "left_semi"), keys, cols, lo, hi)
-    # Every large group keeps a row, also one whose values are all NULL.
-    big_keys = large.select(*[F.col(f"_k_{k}").alias(k) for k in keys])
-    big = big_keys.join(
-        big.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in big.columns if c not in keys]),
-        [big_keys[k].eqNullSafe(F.col(f"_b_{k}")) for k in keys],
-        "left",
-    ).drop(*[f"_b_{k}" for k in keys])
-    return small.unionByName(big)
-
-
-def _aggregate_bounds(
-    df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo: float, hi: float, approx_accuracy: int | None
-) -> DataFrame:
-    aggs = []
-    for c in cols:
-        if approx_accuracy is None:
-            q = F.percentile(F.col(c), F.array(F.lit(lo), F.lit(hi)))
-        else:
-            q = F.percentile_approx(F.col(c), F.array(F.lit(lo), F.lit(hi)), approx_accuracy)
-        aggs.append(q.alias(f"_q_{c}"))
-    bounds = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
-    for c in cols:
-        out.append(F.col(f"_q_{c}")[0].cast("double").alias(f"{c}_lo"))
-        out.append(F.col(f"_q_{c}")[1].cast("double").alias(f"{c}_hi"))
-    return bounds.select(*out)
-
-
-def ranked_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo: float = 0.1, hi: float = 0.9) -> DataFrame:
-    """Exact ``lo`` / ``hi`` quantiles per group from positions in one sort, for groups too large for one task.
-
-    The values are unpivoted to (group, column, value) rows and numbered in that order by ``with_position``
-    (a sampled range sort, so one group's values are spread over as many tasks as their share asks for). A
-    group's value at rank r is the row at position start + r; the few target positions per group meet the
-    numbered rows in an equi-join on the position, which is unique, so no group is gathered anywhere. The
-    interpolation is the one of the ``percentile`` aggregate. Groups with no non-null value have no row.
+    Quantiles interpolate linearly at position p(n - 1) of the sorted values. Equal values are counted first, so a
+    value that fills most of a group is one row. The counted values are sorted as a whole and given running totals; a
+    value covers the positions up to its total, and each group's few wanted positions pick theirs. No group is gathered in
+    one task, whatever its size.
     """
     group = [*keys, "_column"]
     values = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
     long = values.unpivot(list(keys), list(cols), "_column", "_v").where(F.col("_v").isNotNull())
-    numbered = with_position(long, [*group, "_v"], name="_pos")
-    starts = numbered.groupBy(*group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = starts.select(*group, F.inline(F.array(*[
-        F.struct(
-            F.lit(i).alias("_q"),
-            ((F.col("_n") - 1).cast("double") * F.lit(float(p))).alias("_h"),
-            F.col("_start").alias("_start"),
-        )
-        for i, p in enumerate((lo, hi))
-    ])))
-    picks = targets.select(*group, "_q", "_h", F.explode(F.array(
-        F.struct(F.lit(False).alias("_upper"), (F.col("_start") + F.floor("_h")).cast("long").alias("_pos")),
-        F.struct(F.lit(True).alias("_upper"), (F.col("_start") + F.ceil("_h")).cast("long").alias("_pos")),
-    )).alias("_t")).select(*group, "_q", "_h", "_t._upper", "_t._pos")
-    valued = picks.join(numbered.select("_pos", "_v"), "_pos")
-    per_q = valued.groupBy(*group, "_q", "_h").agg(
-        F.max(F.when(~F.col("_upper"), F.col("_v"))).alias("_low"),
-        F.max(F.when(F.col("_upper"), F.col("_v"))).alias("_high"),
-    )
-    h, low, high = F.col("_h"), F.col("_low"), F.col("_high")
-    lower, upper = F.floor(h), F.ceil(h)
-    q = F.when((lower == upper) | (low == high), low).otherwise((upper - h) * low + (h - lower) * high)
-    per_q = per_q.select(*group, "_q", q.alias("_value"))
-    return per_q.groupBy(*keys).agg(*[
-        F.max(F.when((F.col("_column") == F.lit(c)) & (F.col("_q") == F.lit(i)), F.col("_value"))).alias(f"{c}_{side}")
-        for c in cols for i, side in ((0, "lo"), (1, "hi"))
+    totals = with_running_total(long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_n")), [*group, "_v"], "_n", "_end")
+    spans = totals.groupBy(*group).agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
+    spans = spans.select(*[F.col(k).alias(f"_g{k}") for k in group], "_start", "_size")
+    placed = totals.join(spans, [totals[k].eqNullSafe(F.col(f"_g{k}")) for k in group])
+    last = F.col("_end") - F.col("_start")
+    holds = lambda place: (place >= last - F.col("_n")) & (place < last)
+    picked = []
+    for p in (lo, hi):
+        place = (F.col("_size") - 1).cast("double") * F.lit(float(p))
+        picked.append([F.max(F.when(holds(at), F.col("_v"))) for at in (F.floor(place), F.ceil(place))] + [F.max(place)])
+    names = [f"_{side}{part}" for side in ("lo", "hi") for part in ("_low", "_high", "_place")]
+    found = placed.groupBy(*group).agg(*[x.alias(name) for x, name in zip(sum(picked, []), names)])
+
+    def between(side: str) -> Column:
+        low, high, place = (F.col(f"_{side}_{part}") for part in ("low", "high", "place"))
+        mixed = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        return F.when((F.floor(place) == F.ceil(place)) | (low == high), low).otherwise(mixed)
+
+    found = found.select(*group, between("lo").alias("_lo"), between("hi").alias("_hi"))
+    wide = found.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_column") == c, F.col(f"_{side}"))).alias(f"{c}_{side}") for c in cols for side in ("lo", "hi")
     ])
+    # A group whose values are all NULL keeps its row.
+    every = df.select(*[F.col(k).alias(f"_k{k}") for k in keys]).distinct()
+    kept = every.join(wide, [F.col(f"_k{k}").eqNullSafe(wide[k]) for k in keys], "left")
+    return kept.select(*[F.col(f"_k{k}").alias(k) for k in keys], *[c for c in wide.columns if c not in keys])
 
 
 def quantiles_long(
@@ -151,15 +81,12 @@ def winsorized_means(
     cols: Sequence[str],
     lo: float = 0.1,
     hi: float = 0.9,
-    approx_accuracy: int | None = None,
-    group_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, the mean of each column after clamping its values to the group's [lo, hi] quantiles.
 
-    No row is removed: values outside the bounds are moved onto them. NULL values are ignored. ``group_rows``
-    is passed on to ``quantile_bounds``.
+    No row is removed: values outside the bounds are moved onto them. NULL values are ignored.
     """
-    bounds = quantile_bounds(df.select(*keys, *cols), keys, cols, lo, hi, approx_accuracy, group_rows=group_rows)
+    bounds = quantile_bounds(df.select(*keys, *cols), keys, cols, lo, hi)
     bounds = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in bounds.columns if c not in keys])
     rows = df.select(*keys, *cols)
     # NULL keys form a group in the aggregation, so they must also meet their bounds (a null-safe equi-join).

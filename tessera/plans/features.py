@@ -37,9 +37,6 @@ FIRST_YEAR = 1990
 PROFILE_YEAR = 2017
 TREND_YEAR = 2006
 STRONG_CORRELATION = 0.65
-# Groups at least this large use approximate quantile bounds in the approximate profile.
-APPROX_MIN_ROWS = 500
-APPROX_ACCURACY = 10_000
 
 
 # --- the clean feature table ------------------------------------------------------------------------------
@@ -85,21 +82,27 @@ def store_track_features(clean: DataFrame, store: str) -> None:
 
 
 def read_feature_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(TRACK_FEATURES).parquet(store).select(*TRACK_FEATURES.fieldNames())
+    stored = spark.read.schema(TRACK_FEATURES).parquet(store).select(*TRACK_FEATURES.fieldNames())
+    return stored.where(F.col("analysis_url").isNotNull())
 
 
 def read_artist_features(spark: SparkSession, store: str, artist: str) -> DataFrame:
     """One artist's clean rows, read from that artist's folder alone (no listing of the other artists)."""
-    return read_partition(spark, store, TRACK_FEATURES, "artist", artist)
+    return read_partition(spark, store, TRACK_FEATURES, "artist", artist).where(F.col("analysis_url").isNotNull())
 
 
 def build_track_features(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:
     """Clean the landed rows, store them by artist, and return the whole store as it now reads.
 
-    Artists of this run replace their own partitions; other artists' partitions are returned unchanged.
+    Artists of this run replace their own partitions; other artists' partitions are returned unchanged. An artist
+    none of whose rows is left gets a partition with one row that has no analysis, which takes the place of older rows
+    and which readers skip: clean rows always have an analysis.
     """
-    clean = clean_track_features(features)
-    store_track_features(clean, store)
+    ensure_checkpoint_dir(spark)
+    clean = clean_track_features(features).checkpoint(eager=True)
+    gone = features.select("artist").distinct().join(clean.select("artist"), "artist", "left_anti")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRACK_FEATURES.fields if f.name != "artist"]
+    store_track_features(clean.unionByName(gone.where(F.col("artist").isNotNull()).select("artist", *others)), store)
     return read_feature_store(spark, store)
 
 
@@ -140,8 +143,9 @@ def snapshot_day(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
 
 def tracks_with_artist_popularity(features: DataFrame, snapshots: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Clean, dated rows joined (inner, exact name) to the artist's metrics on ``as_of``."""
-    rows = dated(clean_track_features(features))
     day = snapshot_day(snapshots, as_of)
+    # Cleaning never looks across artists, so those without metrics can go before it.
+    rows = dated(clean_track_features(features.join(day.select("artist"), "artist", "left_semi")))
     joined = rows.join(day, "artist", "inner")
     return joined.select(
         "artist", "id", "album_id", "release_date", "year", "month", "followers",
@@ -157,11 +161,11 @@ BASE_COLUMNS = [
 # --- statistics -------------------------------------------------------------------------------------------
 
 
-def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFrame:
+def artist_feature_profile(base: DataFrame) -> DataFrame:
     """Per artist active from 2017: winsorized mean (10th-90th percentile) of each feature and follower rank.
 
     The rank is the dense rank of followers (descending) over all base rows, taken before the year filter, so
-    ranks can have gaps. With ``approximate``, artists with many rows use approximate quantile bounds.
+    ranks can have gaps. The bounds are exact for artists of any size.
     """
     # One row per artist (its followers on the snapshot day), materialized once: the rank and the artist ->
     # rank lookup both come from it, so the base rows are computed once here and once for the means.
@@ -169,52 +173,14 @@ def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFr
     # pass, the quantile bounds and the clamped means. Only the columns used here are materialized, once.
     ensure_checkpoint_dir(base.sparkSession)
     rows = base.select("artist", "followers", "year", *FEATURES).checkpoint(eager=True)
-    # The same pass counts each artist's recent rows, which tells the quantile step which artists are large.
-    per_artist = rows.groupBy("artist").agg(
-        F.max("followers").alias("followers"), F.count_if(F.col("year") >= PROFILE_YEAR).alias("_rows")
-    ).checkpoint(eager=True)
+    per_artist = rows.groupBy("artist").agg(F.max("followers").alias("followers")).checkpoint(eager=True)
     ranks = dense_rank_desc(per_artist, "followers")
     artist_rank = per_artist.join(ranks, "followers").select("artist", "rank")
     recent = rows.where(F.col("year") >= PROFILE_YEAR)
-    if approximate:
-        means = approximate_winsorized_means(recent, ["artist"], FEATURES)
-    else:
-        means = winsorized_means(recent, ["artist"], FEATURES, group_rows=per_artist.select("artist", "_rows"))
+    means = winsorized_means(recent, ["artist"], FEATURES)
     return means.join(artist_rank, "artist", "inner").select("artist", *FEATURES, "rank")
 
 
-def approximate_winsorized_means(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Winsorized means whose bounds are exact for small groups and approximate for large ones.
-
-    An approximate bound is an observed value whose rank is within 1 + n / accuracy of the target rank; from
-    ``APPROX_MIN_ROWS`` rows on that is well inside 1% of the group, while small groups, whose exact buffers
-    are cheap, keep exact bounds.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_n")
-    # Null-safe equi-joins: a NULL key is a group of the aggregation, so it meets its size and bounds too.
-    sized = df.join(sizes, [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys], "inner").withColumn(
-        "_large", F.col("_n") >= APPROX_MIN_ROWS
-    )
-    aggs = []
-    for c in cols:
-        small = F.when(~F.col("_large"), F.col(c))
-        large = F.when(F.col("_large"), F.col(c))
-        aggs.append(F.percentile(small, F.array(F.lit(0.1), F.lit(0.9))).alias(f"_e_{c}"))
-        aggs.append(F.percentile_approx(large, F.array(F.lit(0.1), F.lit(0.9)), APPROX_ACCURACY).alias(f"_a_{c}"))
-    raw = sized.groupBy(*keys).agg(*aggs)
-    bounds = raw.select(*keys, *[
-        F.coalesce(F.col(f"_e_{c}")[i], F.col(f"_a_{c}")[i].cast("double")).alias(f"{c}_{side}")
-        for c in cols for i, side in ((0, "lo"), (1, "hi"))
-    ])
-    bounds = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in bounds.columns if c not in keys])
-    rows = df.select(*keys, *cols)
-    joined = rows.join(bounds, [rows[k].eqNullSafe(F.col(f"_b_{k}")) for k in keys], "inner")
-    return joined.groupBy(*keys).agg(*[
-        F.avg(clip(F.col(c), F.col(f"{c}_lo"), F.col(f"{c}_hi"))).alias(c) for c in cols
-    ])
-
-
 def artist_feature_quantiles(clean: DataFrame) -> DataFrame:
     """Per artist and feature with a value: 10th and 90th percentiles (linear interpolation)."""
     return quantiles_long(clean, ["artist"], FEATURES)
@@ -291,7 +257,8 @@ def artist_feature_profile_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_feature_profile_approx_query(spark: SparkSession, root: str) -> DataFrame:
-    return artist_feature_profile(_base(spark, root), approximate=True)
+    """The profile for callers that accept approximate bounds; exact ones cost the same, so they get those."""
+    return artist_feature_profile(_base(spark, root))
 
 
 def artist_feature_quantiles_query(spark: SparkSession, root: str) -> DataFrame:

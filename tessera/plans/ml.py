@@ -32,6 +32,8 @@ TEST_SHARE = 0.33
 SEED = 42
 COMPONENTS = 4
 TREES = 100
+# Levels of each tree; shallow trees hardly find the rare label.
+DEPTH = 15
 # Resolution of the hash split: a row is in the test set when its hash bucket falls below share * buckets.
 SPLIT_BUCKETS = 1_000_000
 
@@ -128,7 +130,7 @@ def cohort_split(cohort: DataFrame, test_share: float = TEST_SHARE, seed: int =
     return cohort.withColumn("split", F.when(split_bucket(seed) < test_share, "test").otherwise("train"))
 
 
-def forest_pipeline(trees: int = TREES, k: int = COMPONENTS, seed: int = SEED) -> Pipeline:
+def forest_pipeline(trees: int = TREES, k: int = COMPONENTS, seed: int = SEED, depth: int = DEPTH) -> Pipeline:
     """Impute -> assemble -> standardize -> project on ``k`` components -> entropy random forest.
 
     A missing feature takes the training mean, so every test row gets a prediction. MLlib's scaler divides by
@@ -142,17 +144,17 @@ def forest_pipeline(trees: int = TREES, k: int = COMPONENTS, seed: int = SEED) -
         StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),
         PCA(k=k, inputCol="_z", outputCol="_pc"),
         RandomForestClassifier(
-            featuresCol="_pc", labelCol="label", numTrees=trees, impurity="entropy", seed=seed,
+            featuresCol="_pc", labelCol="label", numTrees=trees, maxDepth=depth, impurity="entropy", seed=seed,
             predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw_prediction",
         ),
     ])
 
 
-def train_and_predict(split: DataFrame, model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+def train_and_predict(split: DataFrame, model_path: str | None = None, depth: int = DEPTH) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training rows (scaler and components included) and predict the test rows."""
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = forest_pipeline().fit(train)
+    model = forest_pipeline(depth=depth).fit(train)
     if model_path is not None:
         model.write().overwrite().save(model_path)
     scored = model.transform(test)

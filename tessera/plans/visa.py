@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import DATA_JOB_KEYWORDS, clean_employer, clean_title, is_data_job
 from tessera.operators.ranking import with_position
 from tessera.session import run_dir
-from tessera.sources.readers import read_table, scan_csv
+from tessera.sources.readers import converted, converts, read_table, scan_csv_text
 from tessera.sources.schemas import VISA_CASES
 from tessera.sources.sinks import write_csv_report, write_parquet
 
@@ -28,9 +29,6 @@ H1B = "H-1B"
 SPONSOR_MINIMUM = 20
 REPORT_STATE = "WA"
 
-REPORT_SCHEMA_EMPLOYER = "employer_name STRING, cases BIGINT, position BIGINT"
-REPORT_SCHEMA_STATE = "employer_state STRING, cases BIGINT, position BIGINT"
-
 
 # --- transforms -------------------------------------------------------------------------------------------
 
@@ -146,21 +144,32 @@ def case_states(cases: DataFrame) -> DataFrame:
 # --- jobs with outputs ------------------------------------------------------------------------------------
 
 
-def publish_report(spark: SparkSession, report: DataFrame, path: str, schema: str) -> DataFrame:
-    """Overwrite ``path`` with the report as one headed CSV in position order and read it back."""
+def publish_report(report: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with the report as one headed CSV in position order, and return the report."""
     write_csv_report(report, path, order=["position"])
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
-
-
-def ingest_cases(spark: SparkSession, csv_path: str, accepted_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
-    """Load a raw case file with the declared schema; cases without a case number go to a rejects table.
-
-    Accepted rows keep repeats, since the reports count them. Returns both tables as written.
+    return report
+
+
+def ingest_cases(
+    spark: SparkSession,
+    csv_path: str,
+    accepted_path: str,
+    rejects_path: str,
+    null_tokens: Sequence[str] = (),
+    multi_line: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Load a raw case file with the declared schema.
+
+    Cases without a case number, and rows with a cell that is not of its declared type, go to a rejects table, which
+    keeps all cells as text. Accepted rows keep repeats, since the reports count them. The file is parsed once. Returns
+    both tables as written.
     """
-    raw = scan_csv(spark, csv_path, VISA_CASES)
-    write_parquet(raw.where(F.col("case_number").isNotNull()), accepted_path)
-    write_parquet(raw.where(F.col("case_number").isNull()), rejects_path)
-    return spark.read.schema(VISA_CASES).parquet(accepted_path), spark.read.schema(VISA_CASES).parquet(rejects_path)
+    text = scan_csv_text(spark, csv_path, VISA_CASES.fieldNames(), null_tokens, multi_line).persist(StorageLevel.DISK_ONLY)
+    usable = F.col("case_number").isNotNull() & converts(VISA_CASES)
+    write_parquet(converted(text.where(usable), VISA_CASES), accepted_path)
+    write_parquet(text.where(~usable), rejects_path)
+    text.unpersist()
+    return spark.read.schema(VISA_CASES).parquet(accepted_path), spark.read.parquet(rejects_path)
 
 
 # --- queries over a folder of landed tables ---------------------------------------------------------------
@@ -181,19 +190,19 @@ def employer_case_counts_query(spark: SparkSession, root: str) -> DataFrame:
 def sponsor_report_query(spark: SparkSession, root: str) -> DataFrame:
     report = sponsor_report(_cases(spark, root), read_table(spark, root, "employer_aliases"))
     out = run_dir(spark, "sponsor-report") + "/report"
-    return publish_report(spark, report, out, REPORT_SCHEMA_EMPLOYER)
+    return publish_report(report, out)
 
 
 def state_case_report_query(spark: SparkSession, root: str) -> DataFrame:
     report = state_case_report(_cases(spark, root))
     out = run_dir(spark, "state-case-report") + "/report"
-    return publish_report(spark, report, out, REPORT_SCHEMA_STATE)
+    return publish_report(report, out)
 
 
 def state_employer_report_query(spark: SparkSession, root: str) -> DataFrame:
     report = state_employer_report(_cases(spark, root))
     out = run_dir(spark, "state-employer-report") + "/report"
-    return publish_report(spark, report, out, REPORT_SCHEMA_EMPLOYER)
+    return publish_report(report, out)
 
 
 def state_employer_locations_query(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ session with no such setting gets a private scratch folder, so that tests and si
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,12 +43,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never-reused folder under the work root for one run of one job."""
+    """A fresh, never-reused path under the work root for one run of one job; writers create it."""
     root = work_root(spark)
-    path = f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

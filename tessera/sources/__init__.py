@@ -2,12 +2,13 @@
 
 from tessera.sources.readers import (
     NULL_PARTITION,
-    PANDAS_NULL_TOKENS,
     empty_table,
     partition_folder,
     read_partition,
     read_table,
-    scan_csv,
+    converted,
+    converts,
+    scan_csv_text,
     scan_json_lines,
     scan_keyed_json,
     scan_parquet,
@@ -27,7 +28,6 @@ __all__ = [
     "FEATURES",
     "FINGERPRINT",
     "NULL_PARTITION",
-    "PANDAS_NULL_TOKENS",
     "empty_table",
     "partition_folder",
     "read_partition",
@@ -35,7 +35,9 @@ __all__ = [
     "append_parquet",
     "overwrite_partitions",
     "read_table",
-    "scan_csv",
+    "converted",
+    "converts",
+    "scan_csv_text",
     "scan_json_lines",
     "scan_keyed_json",
     "scan_parquet",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tessera.sources.schemas import TABLES
-
-# Cell values that pandas' CSV reader treats as missing by default; a case file written by a spreadsheet tool
-# uses several of them, so CSV ingest maps all of them to NULL.
-PANDAS_NULL_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
-    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-]
-
+from tessera.sources.sinks import EXACT_CSV
 
 # Characters Spark writes as %XX (two upper-case hex digits) when it puts a partition value into a folder name:
 # the control characters U+0001 to U+001F and U+007F, and " # % ' * / : = ? \ { [ ] ^
@@ -82,41 +77,35 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def _null_tokens(column: Column, tokens: Iterable[str]) -> Column:
-    return F.when(column.isin(list(tokens)), F.lit(None)).otherwise(column)
+# Spark reads a quoted empty cell as NULL too, unless NULL is written as something that no cell holds.
+_NO_TEXT = "\0"
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    null_tokens: Iterable[str] = PANDAS_NULL_TOKENS,
-    multi_line: bool = True,
+def scan_csv_text(
+    spark: SparkSession, path: str, columns: Sequence[str], null_tokens: Iterable[str] = (), multi_line: bool = False
 ) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
+    """A headed CSV file with every cell as the text it holds.
 
-    Cells are read as text, every null token becomes NULL, and then each column is converted to its declared type.
-    A cell that does not convert becomes NULL instead of failing the job; callers that must see such rows compare
-    the text and typed columns. Quotes are escaped by doubling, so quoted cells may hold commas and newlines.
+    An empty cell is NULL and a quoted empty one the empty text; cells equal to one of ``null_tokens`` become NULL too.
+    Only files whose quoted cells hold line breaks need ``multi_line``, which reads each file in one task.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    raw = spark.read.schema(schema).options(**EXACT_CSV, nullValue=_NO_TEXT, multiLine=multi_line).csv(path)
     tokens = list(null_tokens)
-    columns = []
-    for field in schema.fields:
-        cell = _null_tokens(F.col(field.name), tokens)
-        if not isinstance(field.dataType, T.StringType):
-            cell = cell.try_cast(field.dataType)
-        columns.append(cell.alias(field.name))
-    return raw.select(*columns)
+    if not tokens:
+        return raw
+    return raw.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in columns])
+
+
+def converted(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text cells as their declared types; a cell that does not convert is NULL."""
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def converts(schema: T.StructType) -> Column:
+    """Whether every cell of a text row has a value of its declared type."""
+    good = [F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull() for f in schema.fields]
+    return reduce(and_, good)
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType, corrupt_column: str | None = None) -> DataFrame:

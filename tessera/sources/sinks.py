@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A header, quotes escaped by doubling, and edge spaces kept. NULL is an empty cell, the empty text a quoted one.
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv_report(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
     """Overwrite ``path`` with one headed CSV file, rows in ``order``.
 
@@ -21,15 +30,14 @@ def write_csv_report(df: DataFrame, path: str, order: Sequence[str] | None = Non
     (
         out.coalesce(1)
         .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**EXACT_CSV)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV part files, one per partition."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.windows import sliding_window_counts
 from tessera.plans.hashtags import KEYWORD, LANGS, SLIDE_SECONDS, TOP, WINDOW_SECONDS, hashtags, keyword_posts, rank_windows
@@ -35,6 +36,8 @@ from tessera.sources.schemas import POSTS
 
 DEFAULT_WATERMARK = "30 minutes"
 MICRO_BATCH = "5 seconds"
+# Folder of the windows written when a bounded stream is closed; no stream reaches this batch number.
+_CLOSING_BATCH = 999_999_999
 _FINAL_MARKER = "_closed"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, total bigint"
 RANKED_SCHEMA = WINDOW_SCHEMA + ", rank bigint"
@@ -183,11 +186,22 @@ def read_window_table(spark: SparkSession, table: str, ranked: bool = False) ->
         return empty_table(spark, schema)
 
 
+def _stream_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Starts of the windows that the stream itself has written."""
+    try:
+        written = spark.read.parquet(table)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return empty_table(spark, WINDOW_SCHEMA).select("window_start")
+    return written.where(F.col("batch_id") != _CLOSING_BATCH).select("window_start").distinct()
+
+
 def _last_watermark(query: StreamingQuery) -> dt.datetime | None:
     for progress in reversed(query.recentProgress or []):
         mark = (progress.get("eventTime") or {}).get("watermark")
         if mark:
-            return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+            return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
     return None
 
 
@@ -221,11 +235,12 @@ def finish_window_counts(
     if cutoff is not None:
         counts = counts.where(F.col("window_end") > F.lit(cutoff))
     # A window the stream wrote is complete, so windows are compared whole, not per hashtag.
-    written = read_window_table(spark, table, ranked=top is not None).select("window_start").distinct()
+    # An interrupted close may have left its own folder; that one is written anew.
+    written = _stream_windows(spark, table)
     missing = counts.join(written, "window_start", "left_anti")
     if top is not None:
         missing = rank_windows(missing, top)
-    folder = "batch_id=999999999"
+    folder = f"batch_id={_CLOSING_BATCH}"
     missing.write.mode("overwrite").parquet(f"{table}/{folder}")
     _write_marker(spark, table, folder, None if mark is None else mark.isoformat())
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same, duck, scale_dir
 
-from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, ranked_bounds, winsorized_means
+from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, winsorized_means
 from tessera.plans import features as feat
+from tessera.session import run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import TRACKS
 
@@ -63,37 +64,39 @@ def _same_bounds(a, b):
             assert (x is None and y is None) or abs(x - y) <= 1e-12 * max(1.0, abs(x))
 
 
+def _aggregated(df, keys, cols):
+    """The same bounds from Spark's own aggregate, which holds a group in one task."""
+    ask = [F.percentile(c, F.array(F.lit(0.1), F.lit(0.9))).alias(c) for c in cols]
+    return df.groupBy(*keys).agg(*ask).select(*keys, *[F.col(c)[i].alias(f"{c}{i}") for c in cols for i in (0, 1)])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_sorted_quantiles_equal_the_aggregate(spark, folder):
+def test_quantiles_equal_the_aggregate(spark, folder):
     clean = feat.clean_track_features(read_table(spark, scale_dir(folder), "track_features"))
-    exact = quantile_bounds(clean, ["artist"], feat.FEATURES, large_group_rows=None)
-    _same_bounds(_bounds(ranked_bounds(clean, ["artist"], feat.FEATURES), ["artist"]), _bounds(exact, ["artist"]))
-    # Artists of at least 60 rows take the sorted path, the rest the aggregate; together they equal the aggregate.
-    mixed = quantile_bounds(clean, ["artist"], feat.FEATURES, large_group_rows=60)
-    assert mixed.count() == exact.count()
-    _same_bounds(_bounds(mixed, ["artist"]), _bounds(exact, ["artist"]))
+    exact = _aggregated(clean, ["artist"], feat.FEATURES)
+    _same_bounds(_bounds(quantile_bounds(clean, ["artist"], feat.FEATURES), ["artist"]), _bounds(exact, ["artist"]))
 
 
-def test_large_group_path_keeps_null_keys_ties_and_empty_groups(spark):
-    # Made-up groups for the test: a NULL key, ties, an all-NULL group and a one-value group.
+def test_quantiles_keep_null_keys_ties_and_groups_of_mostly_one_value(spark):
+    # Made-up groups for the test: a NULL key, ties, an all-NULL group, a one-value group, and one that is mostly 0.
     rows = [(None, float(v), 1.0) for v in (5, 1, 1, 3, 9, 9, 9)] + [("e", None, None), ("e", None, None)]
     rows += [("one", 2.5, None), ("t", 7.0, 7.0), ("t", 7.0, 8.0)]
+    rows += [("zero", 0.0 if i % 9 else float(i), float(i % 3)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
-    expected = _bounds(quantile_bounds(df, ["k"], ["x", "y"], large_group_rows=None), ["k"])
-    assert expected[("e",)] == (None, None, None, None)
-    for threshold in (1, 2, 3):
-        _same_bounds(_bounds(quantile_bounds(df, ["k"], ["x", "y"], large_group_rows=threshold), ["k"]), expected)
+    _same_bounds(_bounds(quantile_bounds(df, ["k"], ["x", "y"]), ["k"]), _bounds(_aggregated(df, ["k"], ["x", "y"]), ["k"]))
     means = {r.k: r.x for r in winsorized_means(df, ["k"], ["x", "y"]).collect()}
-    assert set(means) == {None, "e", "one", "t"} and means["e"] is None
-
-
-def test_approximate_means_keep_null_key_and_match_exact_on_small_groups(spark):
-    # Made-up groups for the test: a NULL key and a named key, both below the approximation threshold.
-    rows = [(None, float(v)) for v in (1, 2, 3, 4, 100)] + [("a", float(v)) for v in (5, 6, 7)]
-    df = spark.createDataFrame(rows, "k string, x double")
-    approx = {r.k: round(r.x, 9) for r in feat.approximate_winsorized_means(df, ["k"], ["x"]).collect()}
-    exact = {r.k: round(r.x, 9) for r in winsorized_means(df, ["k"], ["x"]).collect()}
-    assert approx == exact and approx[None] == 14.4
+    assert set(means) == {None, "e", "one", "t", "zero"} and means["e"] is None
+
+
+def test_an_artist_without_clean_rows_leaves_the_store(spark):
+    landed = read_table(spark, scale_dir("sf0.001"), "track_features")
+    store = run_dir(spark, "features")
+    before = feat.build_track_features(spark, landed, store).groupBy("artist").count().collect()
+    gone, kept = sorted(r["artist"] for r in before)[:2]
+    run = landed.where(F.col("artist") == gone).withColumn("analysis_url", F.lit(None).cast("string"))
+    after = {r["artist"]: r["count"] for r in feat.build_track_features(spark, run, store).groupBy("artist").count().collect()}
+    assert after == {r["artist"]: r["count"] for r in before if r["artist"] != gone} and kept in after
+    assert feat.read_artist_features(spark, store, gone).count() == 0
 
 
 def test_correlation_known_pairs_and_constant_column(spark):

@@ -88,7 +88,7 @@ def test_pivot_rejects_duplicate_cells(spark):
 
     d = dt.date(2026, 1, 1)
     rows = spark.createDataFrame([(d, "A", 1, 1), (d, "A", 2, 2)], "snapshot_date date, artist string, followers long, popularity long")
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(PySparkException, match="duplicate snapshot cell"):
         snap.pivot_metric(rows, "followers", [d]).collect()
     ok = snap.pivot_metric(rows.limit(1), "followers", [d]).collect()
     assert ok[0]["artist"] == "A"

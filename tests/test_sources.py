@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from support import scale_dir
 
 from tessera.plans import snapshots as snap
+from tessera.session import run_dir
+from tessera.sources import converted, converts, scan_csv_text, write_csv_report
 from tessera.sources.readers import partition_folder, read_partition, read_table, scan_keyed_json
 from tessera.sources.sinks import overwrite_partitions
 
@@ -56,3 +58,17 @@ def test_partition_folder_round_trip_with_awkward_values(spark, tmp_path):
         assert all(os.path.dirname(unquote(urlparse(f).path)) == folder for f in one.inputFiles())
     assert read_partition(spark, store, schema, "artist", "absent").count() == 0
     assert read_partition(spark, store, schema, "artist", None).count() == 0
+
+
+def test_csv_keeps_every_text_and_rejects_cells_of_the_wrong_type(spark):
+    # Made-up cells for the test.
+    texts = [" edge ", "", None, "NA", "null", 'a "quoted", b', "two\nlines", "back\\slash"]
+    path = f"{run_dir(spark, 'csv')}/report"
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, name string")
+    write_csv_report(rows, path, order=["id"])
+    read = scan_csv_text(spark, path, ["id", "name"], multi_line=True)
+    assert {int(r.id): r.name for r in read.collect()} == dict(enumerate(texts))
+    schema = T.StructType.fromDDL("id long, name string")
+    bad = spark.createDataFrame([("1", "a"), ("x", "b"), (None, "c")], "id string, name string")
+    assert [r.name for r in bad.where(converts(schema)).collect()] == ["a", "c"]
+    assert [r.id for r in converted(bad, schema).collect()] == [1, None, None]

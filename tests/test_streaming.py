@@ -79,3 +79,21 @@ def test_keyword_posts_exactly_once_across_restart(spark, tmp_path):
     got = sorted(spark_rows(spark.read.parquet(table).select("post_id", "ts", "text")))
     want = sorted(spark_rows(ht.keyword_posts(read_table(spark, root, "posts")).select("post_id", "ts", "text")))
     assert got == want
+
+
+def test_an_interrupted_close_in_another_time_zone_loses_no_window(spark, tmp_path, monkeypatch):
+    root, table = scale_dir("sf0.001"), str(tmp_path / "table")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        query = sh.start_window_counts(spark, root, table, str(tmp_path / "ckpt"), glob="posts.parquet", available_now=True)
+        with monkeypatch.context() as broken:
+            broken.setattr(sh, "_write_marker", lambda *_: (_ for _ in ()).throw(InterruptedError))
+            with pytest.raises(InterruptedError):
+                sh.finish_window_counts(spark, query, root, table, glob="posts.parquet")
+        sh.finish_window_counts(spark, query, root, table, glob="posts.parquet")
+        got = sh.read_window_table(spark, table).count()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == ht.hashtag_window_counts(ht.hashtags(read_table(spark, root, "posts"))).count()

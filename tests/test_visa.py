@@ -73,7 +73,9 @@ def test_ingest_splits_rejects_and_round_trips(spark, tmp_path):
     ]
     src = tmp_path / "cases.csv"
     src.write_text("\n".join(lines) + "\n", encoding="utf-8")
-    accepted, rejects = visa.ingest_cases(spark, str(src), str(tmp_path / "ok"), str(tmp_path / "bad"))
+    accepted, rejects = visa.ingest_cases(
+        spark, str(src), str(tmp_path / "ok"), str(tmp_path / "bad"), null_tokens=["NA", "N/A"], multi_line=True
+    )
     ok = sorted(accepted.collect(), key=lambda r: r.case_number)
     assert [r.case_number for r in ok] == ["I-1", "I-2"]
     assert ok[0].job_title == "DATA, SCIENTIST" and ok[0].employer_name == "ACME\nINC"
