@@ -6,8 +6,8 @@ a prefix are compared, and only if their sizes, the places of the shared shingle
 still allow enough overlap.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. First, each set is compared with the
-smallest set id under each of its prefix shingles; that joins large groups of near copies with one comparison per member.
-Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
+smallest set id under each of its prefix shingles; that joins most of a large group of near copies with one comparison per member. Sets left out of
+the largest group under a shingle are then compared with a few of its members. Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
 
 Words are lower-cased (A-Z) and split at ASCII white space. A text with fewer words than a shingle is one shingle; a
 text without words, or NULL, is linked with nothing.
@@ -35,6 +35,7 @@ PERCENT = 75
 COUNTERS = 1 << 18
 RANGE_BITS = 6
 PART = 200
+LEADERS = 4
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -152,6 +153,15 @@ def _candidates(meetings: DataFrame) -> DataFrame:
     return first.where(_enough(rest, size(a), size(b))).select("a", "b")
 
 
+def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets ``y`` under each prefix shingle that more than one group holds, with their group and the largest one."""
+    placed = met.select("gram", "y").join(small(groups), F.col("y.set_id") == F.col("node"), "left")
+    placed = placed.select("gram", "y", F.coalesce("component", "y.set_id").alias("group"))
+    sizes = placed.groupBy("gram", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    return placed.join(main.where("groups > 1").drop("groups"), "gram").distinct()
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest identifier that links lead to, for every row."""
     spark = docs.sparkSession
@@ -178,13 +188,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     links = stored(_verified(_candidates(met), texts), "links")
     groups = connected_components(links)
-    placed = met.select("gram", "y").join(small(groups), F.col("y.set_id") == F.col("node"), "left")
-    placed = placed.select("gram", "y", F.coalesce("component", "y.set_id").alias("group"))
-    sizes = placed.groupBy("gram", "group").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    split = stored(placed.join(main.where("groups > 1"), "gram").distinct(), "split")
+    split = stored(_still_apart(met, groups), "split")
+    # Under each shingle, a few members of the main group stand for it before all of them are asked.
+    turn = F.xxhash64("y.set_id", F.col("gram") % LEADERS)
+    leaders = split.where("group = main").groupBy("gram").agg(F.min_by("y", turn).alias("x"))
+    asked = _candidates(split.where("group <> main").join(leaders, "gram")).join(links, ["a", "b"], "left_anti")
+    links = stored(links.unionByName(_verified(stored(asked, "asked"), texts)), "wider_links")
+    groups = connected_components(links)
+    split = stored(_still_apart(met, groups), "still_split")
     others = split.where(F.col("group") != F.col("main")).select("gram", F.col("y").alias("x"), F.col("group").alias("other"))
-    apart = others.join(split, "gram").where(F.col("group") != F.col("other"))
+    apart = others.join(split.select("gram", "y", "group"), "gram").where(F.col("group") != F.col("other"))
     more = stored(_verified(stored(_candidates(apart).join(links, ["a", "b"], "left_anti"), "candidates"), texts), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
