@@ -3,11 +3,12 @@
 A document is the set of its distinct five-word shingles. Shingles are ordered from rare to frequent. Two sets that
 reach the wanted similarity must share one of the first few shingles in that order, so only documents that meet in such
 a prefix are compared, and only if their sizes, the places of the shared shingle and the shingle counts by hash range
-still allow enough overlap.
+still allow enough overlap. The last join asks first whether those counts are odd or even, which fits in four words.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. First, each set is compared with the
-smallest set id under each of its prefix shingles; that joins most of a large group of near copies with one comparison per member. Sets left out of
-the largest group under a shingle are then compared with a few of its members. Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
+smallest set id under each of its prefix shingles; that joins most of a large group of near copies with one comparison
+per member. Sets left out of the largest group under a shingle are then compared with a few of its members. Then pairs
+that meet in a prefix and are still in different groups are compared, which finds every link left.
 
 Words are lower-cased (A-Z) and split at ASCII white space. A text with fewer words than a shingle is one shingle; a
 text without words, or NULL, is linked with nothing.
@@ -36,6 +37,7 @@ COUNTERS = 1 << 18
 RANGE_BITS = 6
 PART = 200
 LEADERS = 4
+PARITY = ["p0", "p1", "p2", "p3"]
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -64,23 +66,32 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> Column:
-    """Per text: ``set_id``, ``size`` and the ``prefix`` shingles from rare to frequent."""
+    """Per text: ``set_id``, ``size``, the ``prefix`` shingles from rare to frequent, and the ``PARITY`` words.
+
+    Those hold one bit for each of 256 hash ranges: whether an odd number of the shingles falls into it.
+    """
     shared = spark.sparkContext.broadcast(frequencies)
 
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, ids, prefixes = [], [], [np.empty(0, np.int64)]
+        sizes, ids, prefixes, odd = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for value in values(texts):
             own = shingles(value)
             size, seen = len(own), shared.value[(own % COUNTERS).view(np.int64)]
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
             prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
+            counts = np.bincount((own >> np.uint64(56)).view(np.int64), minlength=256)
+            odd.append(np.packbits(counts & 1).view(np.int64))
             sizes.append(size)
             ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
         offsets = np.cumsum([len(p) for p in prefixes])
         prefix = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))
-        return pa.StructArray.from_arrays([pa.array(ids), pa.array(sizes), prefix], ["set_id", "size", "prefix"])
+        parity = [pa.array(word) for word in np.concatenate(odd).reshape(-1, len(PARITY)).T]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), prefix, *parity], ["set_id", "size", "prefix", *PARITY]
+        )
 
-    return F.arrow_udf(sign, "set_id long, size long, prefix array<long>")(text)
+    words = ", ".join(f"{name} long" for name in PARITY)
+    return F.arrow_udf(sign, f"set_id long, size long, prefix array<long>, {words}")(text)
 
 
 def _enough(overlap: Column, a: Column, b: Column) -> Column:
@@ -133,24 +144,24 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("head", "part", "turn").mapInArrow(compare, "a long, b long")
 
 
+def _differ_little(x: Column, y: Column) -> Column:
+    """Whether the parities leave room for enough overlap: each hash range with unlike ones holds a shingle of one set only."""
+    unlike = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
+    sizes = [F.shiftright(side["at"], 32) for side in (x, y)]
+    return _enough((sizes[0] + sizes[1] - unlike) / 2, *sizes)
+
+
 def _candidates(meetings: DataFrame) -> DataFrame:
     """Pairs that pass the length and positional filters, from sets ``x`` and ``y`` that meet in a prefix shingle.
 
-    The first shared shingle is the one with the lowest places; nothing before it is shared.
+    Similar sets share nothing before their first common shingle, so what follows it in both must be enough. That is asked
+    of every meeting, within the join that makes it: a later meeting of a pair passes only if the first one does.
     """
     x, y = F.col("x"), F.col("y")
-    swap = x.set_id > y.set_id
-    low, high = F.when(swap, y).otherwise(x), F.when(swap, x).otherwise(y)
-    size = lambda side: F.shiftright(side, 32)
-    place = lambda side: side.bitwiseAND(F.lit(0xFFFFFFFF))
-    near = 100 * F.least(size(x["at"]), size(y["at"])) >= PERCENT * F.greatest(size(x["at"]), size(y["at"]))
-    pairs = meetings.where((x.set_id != y.set_id) & near).select(low.alias("low"), high.alias("high"))
-    first = pairs.groupBy(F.col("low.set_id").alias("a"), F.col("high.set_id").alias("b")).agg(
-        F.min("low.at").alias("at_a"), F.min("high.at").alias("at_b")
-    )
-    a, b = F.col("at_a"), F.col("at_b")
-    rest = F.least(size(a) - place(a), size(b) - place(b))
-    return first.where(_enough(rest, size(a), size(b))).select("a", "b")
+    size = lambda side: F.shiftright(side["at"], 32)
+    rest = lambda side: size(side) - side["at"].bitwiseAND(F.lit(0xFFFFFFFF))
+    pairs = meetings.where((x.set_id != y.set_id) & _enough(F.least(rest(x), rest(y)), size(x), size(y)))
+    return pairs.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct()
 
 
 def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
@@ -182,9 +193,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     met = entries.select("gram", "y", F.min("y").over(same).alias("x"), F.max("y.set_id").over(same).alias("last"))
     met = stored(met.where(F.col("x.set_id") != F.col("last")).drop("last"), "meetings")
 
-    firsts = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    firsts = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.min(name).alias(name) for name in PARITY])
     needed = firsts.join(met.select(F.col("y.set_id").alias("set_id")).distinct(), "set_id", "left_semi")
-    texts = own.join(small(stored(needed, "needed")), "doc_id").select("set_id", "text")
+    needed = stored(needed, "needed")
+    texts = own.join(small(needed.select("doc_id", "set_id")), "doc_id").select("set_id", "text")
 
     links = stored(_verified(_candidates(met), texts), "links")
     groups = connected_components(links)
@@ -195,9 +207,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     asked = _candidates(split.where("group <> main").join(leaders, "gram")).join(links, ["a", "b"], "left_anti")
     links = stored(links.unionByName(_verified(stored(asked, "asked"), texts)), "wider_links")
     groups = connected_components(links)
-    split = stored(_still_apart(met, groups), "still_split")
+    split = stored(_still_apart(met, groups), "still_split").join(small(needed), F.col("y.set_id") == F.col("set_id"))
+    split = split.select("gram", "group", "main", F.struct("y.*", *PARITY).alias("y"))
     others = split.where(F.col("group") != F.col("main")).select("gram", F.col("y").alias("x"), F.col("group").alias("other"))
     apart = others.join(split.select("gram", "y", "group"), "gram").where(F.col("group") != F.col("other"))
+    apart = apart.where(_differ_little(F.col("x"), F.col("y")))
     more = stored(_verified(stored(_candidates(apart).join(links, ["a", "b"], "left_anti"), "candidates"), texts), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
