@@ -12,7 +12,7 @@ Each statistic is one or two aggregations over the whole table, never a pandas p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,12 @@ from tessera.operators.ranking import with_running_total
 
 
 def quantile_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo: float = 0.1, hi: float = 0.9) -> DataFrame:
-    """One row per group with ``{col}_lo`` and ``{col}_hi``: the ``lo`` and ``hi`` quantiles of non-null values.
+    """One row per group with ``{col}_lo`` and ``{col}_hi``: the ``lo`` and ``hi`` quantiles of non-null values."""
+    return quantiles(df, keys, cols, {"lo": lo, "hi": hi})
+
+
+def quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+    """One row per group with ``{col}_{name}`` for each quantile in ``wanted`` (name to share), of non-null values.
 
     Quantiles interpolate linearly at position p(n - 1) of the sorted values. Equal values are counted first, so a
     value that fills most of a group is one row. The counted values are sorted as a whole and given running totals; a
@@ -40,10 +45,10 @@ def quantile_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo:
     last = F.col("_end") - F.col("_start")
     holds = lambda place: (place >= last - F.col("_n")) & (place < last)
     picked = []
-    for p in (lo, hi):
+    for p in wanted.values():
         place = (F.col("_size") - 1).cast("double") * F.lit(float(p))
         picked.append([F.max(F.when(holds(at), F.col("_v"))) for at in (F.floor(place), F.ceil(place))] + [F.max(place)])
-    names = [f"_{side}{part}" for side in ("lo", "hi") for part in ("_low", "_high", "_place")]
+    names = [f"_{side}{part}" for side in wanted for part in ("_low", "_high", "_place")]
     found = placed.groupBy(*group).agg(*[x.alias(name) for x, name in zip(sum(picked, []), names)])
 
     def between(side: str) -> Column:
@@ -51,9 +56,9 @@ def quantile_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo:
         mixed = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
         return F.when((F.floor(place) == F.ceil(place)) | (low == high), low).otherwise(mixed)
 
-    found = found.select(*group, between("lo").alias("_lo"), between("hi").alias("_hi"))
+    found = found.select(*group, *[between(side).alias(f"_{side}") for side in wanted])
     wide = found.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_column") == c, F.col(f"_{side}"))).alias(f"{c}_{side}") for c in cols for side in ("lo", "hi")
+        F.max(F.when(F.col("_column") == c, F.col(f"_{side}"))).alias(f"{c}_{side}") for c in cols for side in wanted
     ])
     # A group whose values are all NULL keeps its row.
     every = df.select(*[F.col(k).alias(f"_k{k}") for k in keys]).distinct()

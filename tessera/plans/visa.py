@@ -13,6 +13,7 @@ merging runs after the threshold, on a table with one row per qualifying employe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import DATA_JOB_KEYWORDS, clean_employer, clean_title, is_data_job
 from tessera.operators.ranking import with_position
+from tessera.operators.stats import quantiles
 from tessera.session import run_dir
 from tessera.sources.readers import converted, converts, read_table, scan_csv_text
 from tessera.sources.schemas import VISA_CASES
@@ -28,6 +30,8 @@ from tessera.sources.sinks import write_csv_report, write_parquet
 H1B = "H-1B"
 SPONSOR_MINIMUM = 20
 REPORT_STATE = "WA"
+# Pay periods in a working year.
+PERIODS = {"Year": 1, "Month": 12, "Bi-Weekly": 26, "Week": 52, "Hour": 2080}
 
 
 # --- transforms -------------------------------------------------------------------------------------------
@@ -141,6 +145,38 @@ def case_states(cases: DataFrame) -> DataFrame:
     )
 
 
+def sponsor_wages(cases: DataFrame, aliases: DataFrame, keywords: Sequence[str] = DATA_JOB_KEYWORDS) -> DataFrame:
+    """Yearly pay offered in data jobs: the number of wages and their quartiles per employer, aliases merged.
+
+    Wages of other pay periods are scaled to a year by ``PERIODS``; those of unknown period, NULL or NaN do not count.
+    """
+    periods = F.create_map(*[F.lit(x) for pair in PERIODS.items() for x in pair])
+    lookup = aliases.select(F.col("alias").alias("employer_name"), "canonical")
+    jobs = data_job_cases(cases, keywords).where(F.col("employer_name").isNotNull()).join(lookup, "employer_name", "left")
+    paid = jobs.select(
+        F.coalesce("canonical", "employer_name").alias("employer_name"),
+        (F.col("wage_rate_from") * periods[F.col("wage_unit")]).alias("wage"),
+    ).where(F.col("wage").isNotNull() & ~F.isnan("wage"))
+    found = quantiles(paid, ["employer_name"], ["wage"], {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    return paid.groupBy("employer_name").agg(F.count("wage").alias("wages")).join(found, "employer_name").select(
+        "employer_name", "wages", *[F.col(f"wage_{name}").alias(name) for name in ("p25", "median", "p75")]
+    )
+
+
+def employer_alias_suggestions(cases: DataFrame, visa_class: str = H1B) -> DataFrame:
+    """Spellings of one employer that differ in spaces, full stops, commas or the case of a-z, as aliases to merge.
+
+    The spelling with the most cases is canonical (ties: the smallest). Only names are compared, after counting, so a large
+    employer is one row.
+    """
+    counts = count_cases(cases.where(F.col("visa_class") == visa_class).transform(clean_case_names), "employer_name")
+    named = counts.withColumn("_spelling", F.translate("employer_name", f"{ascii_lowercase} .,", ascii_uppercase))
+    best = named.groupBy("_spelling").agg(F.min(F.struct(-F.col("cases"), "employer_name")).alias("_best"))
+    return named.join(best, "_spelling").where(F.col("employer_name") != F.col("_best.employer_name")).select(
+        F.col("employer_name").alias("alias"), F.col("_best.employer_name").alias("canonical"), "cases"
+    )
+
+
 # --- jobs with outputs ------------------------------------------------------------------------------------
 
 
@@ -217,10 +253,18 @@ def case_states_query(spark: SparkSession, root: str) -> DataFrame:
     return case_states(_cases(spark, root))
 
 
+def sponsor_wages_query(spark: SparkSession, root: str) -> DataFrame:
+    return sponsor_wages(_cases(spark, root), read_table(spark, root, "employer_aliases"))
+
+
+def employer_alias_suggestions_query(spark: SparkSession, root: str) -> DataFrame:
+    return employer_alias_suggestions(_cases(spark, root))
+
+
 # --- reference SQL (DuckDB) over the landed tables, used by the tests ---------------------------------------
 
 _CLEANED_H1B_SQL = r"""
-    SELECT case_number, employer_state, employer_city,
+    SELECT case_number, employer_state, employer_city, wage_rate_from, wage_unit,
            regexp_replace(job_title, '\.\z', '') AS job_title,
            regexp_replace(regexp_replace(employer_name, '\.\z', ''), '  ', ' ') AS employer_name
     FROM visa_cases WHERE visa_class = 'H-1B'
@@ -294,4 +338,32 @@ CASE_STATES_SQL = """
 SELECT DISTINCT employer_state FROM visa_cases WHERE visa_class = 'H-1B' AND employer_state IS NOT NULL
 """
 
+SPONSOR_WAGES_SQL = f"""
+WITH periods AS (
+  SELECT * FROM (VALUES ('Year', 1), ('Month', 12), ('Bi-Weekly', 26), ('Week', 52), ('Hour', 2080)) t(wage_unit, n)
+),
+paid AS (
+  SELECT coalesce(a.canonical, d.employer_name) AS employer_name, d.wage_rate_from * p.n AS wage
+  FROM ({_DATA_JOBS_SQL}) d JOIN periods p ON d.wage_unit = p.wage_unit
+  LEFT JOIN employer_aliases a ON d.employer_name = a.alias
+  WHERE d.employer_name IS NOT NULL AND d.wage_rate_from IS NOT NULL AND NOT isnan(d.wage_rate_from)
+)
+SELECT employer_name, count(*) AS wages, quantile_cont(wage, 0.25) AS p25, quantile_cont(wage, 0.5) AS median,
+       quantile_cont(wage, 0.75) AS p75
+FROM paid GROUP BY employer_name
+"""
+
+EMPLOYER_ALIAS_SUGGESTIONS_SQL = f"""
+WITH counts AS (
+  SELECT employer_name, count(case_number) AS cases FROM ({_CLEANED_H1B_SQL}) c
+  WHERE employer_name IS NOT NULL GROUP BY employer_name
+),
+best AS (
+  SELECT employer_name, cases, first_value(employer_name) OVER (
+    PARTITION BY translate(employer_name, '{ascii_lowercase} .,', '{ascii_uppercase}') ORDER BY cases DESC, employer_name
+  ) AS canonical FROM counts
+)
+SELECT employer_name AS alias, canonical, cases FROM best WHERE employer_name <> canonical
+"""
+
 VISA_CASES_INGEST_SQL = "SELECT * FROM visa_cases WHERE case_number IS NOT NULL"

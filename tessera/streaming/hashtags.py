@@ -4,6 +4,7 @@ The batch transforms of ``tessera.plans.hashtags`` are reused unchanged on a str
 
 * ``start_keyword_posts`` appends the kept posts to a Parquet table through the file sink, whose commit log
   makes every row land exactly once across failures and restarts.
+* ``start_post_landing`` lands every post once, however often and however late it is delivered.
 * ``start_window_counts`` keeps a running count per (5 s pane, hashtag), then per (300 s window sliding by 5 s,
   hashtag) by chaining two event-time aggregations (the pane's ``window_time`` is the second one's time). The
   panes are the combine step: each event is counted once, and only pane counts are spread over the 60
@@ -91,6 +92,26 @@ def start_keyword_posts(
     return _trigger(writer, available_now, interval).start(table)
 
 
+def start_post_landing(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    glob: str | None = None,
+    available_now: bool = False,
+    interval: str = MICRO_BATCH,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Append each post to the Parquet table ``table`` when its ``post_id`` is first delivered.
+
+    A repeat may come at any time, so the identifiers seen are kept for good, in state split by identifier; use the RocksDB
+    state store once they outgrow executor memory.
+    """
+    posts = read_post_stream(spark, source, glob, max_files).dropDuplicates(["post_id"])
+    writer = posts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(table)
+
+
 # --- windowed counts --------------------------------------------------------------------------------------
 
 
@@ -277,3 +298,12 @@ def keyword_posts_stream_query(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/table").select("post_id", "ts", "text")
+
+
+def posts_landing_stream_query(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.session import run_dir
+
+    base = run_dir(spark, "post-landing")
+    query = start_post_landing(spark, root, f"{base}/table", f"{base}/checkpoint", glob="posts.parquet", available_now=True)
+    query.awaitTermination()
+    return spark.read.schema(POSTS).parquet(f"{base}/table")

@@ -97,3 +97,16 @@ def test_an_interrupted_close_in_another_time_zone_loses_no_window(spark, tmp_pa
         monkeypatch.undo()
         time.tzset()
     assert got == ht.hashtag_window_counts(ht.hashtags(read_table(spark, root, "posts"))).count()
+
+
+def test_each_post_lands_once_across_restarts_and_repeated_deliveries(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    staged = _stage_chunks(root, str(tmp_path / "staged"), 3)
+    source, table, ckpt = tmp_path / "source", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    source.mkdir()
+    for i, path in enumerate([*staged, *staged]):
+        shutil.copy(path, source / f"delivery-{i}.parquet")
+        if i in (1, 2, 5):
+            sh.start_post_landing(spark, str(source), table, ckpt, available_now=True).awaitTermination()
+    want = read_table(spark, root, "posts").distinct()
+    assert spark_rows(spark.read.parquet(table)) == spark_rows(want)

@@ -16,6 +16,8 @@ QUERIES = [
     (visa.state_employer_locations_query, visa.STATE_EMPLOYER_LOCATIONS_SQL),
     (visa.data_job_titles_query, visa.DATA_JOB_TITLES_SQL),
     (visa.case_states_query, visa.CASE_STATES_SQL),
+    (visa.sponsor_wages_query, visa.SPONSOR_WAGES_SQL),
+    (visa.employer_alias_suggestions_query, visa.EMPLOYER_ALIAS_SUGGESTIONS_SQL),
 ]
 
 
@@ -62,6 +64,23 @@ def test_alias_merge_after_threshold(spark):
     assert got == {"X": 45}
 
 
+def test_wages_are_scaled_to_a_year_and_interpolated(spark):
+    schema = "visa_class string, job_title string, employer_name string, wage_rate_from double, wage_unit string, case_number string"
+    pay = [(10.0, "Year"), (20.0, "Year"), (2.5, "Month"), (50.0, "Year"), (None, "Year"), (float("nan"), "Hour"), (9.0, "Day"), (9.0, None)]
+    cases = spark.createDataFrame([("H-1B", "SQL DEV", name, *p, None) for name, p in zip("AABBAAAA", pay)], schema)
+    aliases = spark.createDataFrame([("B", "A"), ("A", "C")], "alias string, canonical string")
+    got = {tuple(r) for r in visa.sponsor_wages(cases, aliases.where("alias = 'B'")).collect()}
+    assert got == {("A", 4, 17.5, 25.0, 35.0)}
+    assert {r.employer_name for r in visa.sponsor_wages(cases, aliases).collect()} == {"A", "C"}
+
+
+def test_spellings_of_one_employer_point_to_the_commonest(spark):
+    names = ["ACME, INC", "ACME INC", "ACME INC", "Acme Inc.", "ACME LLC", "\u00c9COLE", "\u00e9COLE", None]
+    cases = spark.createDataFrame([("c", "H-1B", "T", n) for n in names], "case_number string, visa_class string, job_title string, employer_name string")
+    got = {tuple(r) for r in visa.employer_alias_suggestions(cases).collect()}
+    assert got == {("ACME, INC", "ACME INC", 1), ("Acme Inc", "ACME INC", 1)}
+
+
 def test_ingest_splits_rejects_and_round_trips(spark, tmp_path):
     # Made-up case rows for the test, including a quoted comma, an embedded newline and a null token.
     header = ",".join(f.name for f in visa.VISA_CASES.fields)
