@@ -26,10 +26,11 @@ from tessera.functions.numeric import clip
 from tessera.operators.dedupe import keep_first
 from tessera.operators.ranking import dense_rank_desc
 from tessera.operators.stats import correlation_matrix, histograms, quantiles_long, winsorized_means
-from tessera.session import ensure_checkpoint_dir
+from tessera.plans.catalog import ALBUM_PAGES_FLATTEN_SQL, album_listings
+from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.readers import read_partition, read_table
-from tessera.sources.schemas import FEATURES, FINGERPRINT, TRACK_FEATURES
-from tessera.sources.sinks import append_parquet, overwrite_partitions
+from tessera.sources.schemas import AUDIO_FEATURES, FEATURES, FINGERPRINT, TRACK_FEATURES
+from tessera.sources.sinks import append_parquet, overwrite_partitions, write_parquet
 
 AS_OF = dt.date(2026, 11, 29)
 LISTING_ORDER = ["album_pos", "track_pos", "album_id"]
@@ -42,26 +43,25 @@ STRONG_CORRELATION = 0.65
 # --- the clean feature table ------------------------------------------------------------------------------
 
 
-# Columns of the per-track audio analysis, as the analysis service returns them.
-AUDIO_COLUMNS = ["id", "analysis_url", *FEATURES, "loudness", "key", "mode", "duration_ms"]
-
-
-def enrich_track_features(tracks: DataFrame, audio: DataFrame, listings: DataFrame) -> DataFrame:
+def enrich_track_features(
+    tracks: DataFrame, audio: DataFrame, listings: DataFrame, keep_unlisted: bool = False
+) -> DataFrame:
     """Landed feature rows built from their parts: one row per track of each album listed under an artist.
 
     ``tracks`` (track listings, copies allowed) meet the artist's album ``listings`` (``album_listings``) on
     (artist display name, album id), which adds the album name, release date and listing position; an album
-    listed twice under one name gives its tracks twice, and a track whose album is not listed has no row.
+    listed twice under one name gives its tracks twice. A track whose album is not listed has no row, or one without
+    album values if ``keep_unlisted`` is set.
     ``audio`` (one analysis row per track id) is left-joined by track id, so a track without analysis keeps
     NULL features; the cleaning drops it later. All three joins are equi-joins that Spark shuffles on their
     keys or broadcasts when a side turns out small.
     """
     track_rows = tracks.select(
-        "artist", "album_id", "id", F.col("name").alias("track_name"), "track_pos"
+        "artist", "album_id", "id", F.col("name").alias("track_name"), "track_pos", "duration_ms"
     ).distinct()
     albums = listings.select("artist", "album_id", "album_pos", F.col("name").alias("album"), "release_date")
-    listed = track_rows.join(albums, ["artist", "album_id"], "inner")
-    return listed.join(audio.select(*AUDIO_COLUMNS), "id", "left").select(*TRACK_FEATURES.fieldNames())
+    listed = track_rows.join(albums, ["artist", "album_id"], "left" if keep_unlisted else "inner")
+    return listed.join(audio.select(*AUDIO_FEATURES.fieldNames()), "id", "left").select(*TRACK_FEATURES.fieldNames())
 
 
 def clean_track_features(features: DataFrame) -> DataFrame:
@@ -106,6 +106,24 @@ def build_track_features(spark: SparkSession, features: DataFrame, store: str) -
     return read_feature_store(spark, store)
 
 
+def build_missing_features(
+    tracks: DataFrame, audio: DataFrame, listings: DataFrame, stored: DataFrame, store: str, failed_path: str
+) -> DataFrame:
+    """Build and store the clean features of every track artist that ``stored`` (artist names) does not hold.
+
+    Of an artist's tracks with equal fingerprints the first in listing order stays, unlisted albums last. Stored artists
+    are left as they are. Artists of whom no analysed track is left go to ``failed_path``, by name. Returns the new rows.
+    """
+    ensure_checkpoint_dir(tracks.sparkSession)
+    new = tracks.join(stored.select("artist").distinct(), "artist", "left_anti")
+    rows = enrich_track_features(new, audio, listings, keep_unlisted=True).where(F.col("analysis_url").isNotNull())
+    order = [F.col("album_pos").isNull(), *LISTING_ORDER, "id"]
+    clean = keep_first(rows, ["artist", *FINGERPRINT], order).select(*TRACK_FEATURES.fieldNames()).checkpoint(eager=True)
+    store_track_features(clean, store)
+    write_parquet(new.select("artist").distinct().join(clean.select("artist"), "artist", "left_anti"), failed_path)
+    return clean
+
+
 def publish_missing(source: DataFrame, target_path: str, target: DataFrame, key: str = "artist") -> int:
     """Append to the target the source rows of artists it does not hold yet; existing artists are untouched.
 
@@ -243,11 +261,25 @@ def _base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_track_features_query(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.session import run_dir
-
     return build_track_features(spark, _features(spark, root), run_dir(spark, "track-features") + "/store")
 
 
+def _parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    listings = album_listings(read_table(spark, root, "album_pages"))
+    return read_table(spark, root, "tracks"), read_table(spark, root, "audio_features"), listings
+
+
+def track_features_enrich_query(spark: SparkSession, root: str) -> DataFrame:
+    return enrich_track_features(*_parts(spark, root))
+
+
+def missing_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the artists without metrics on the snapshot day; those with metrics count as stored."""
+    base = run_dir(spark, "missing-features")
+    stored = snapshot_day(read_table(spark, root, "snapshots"), AS_OF)
+    return build_missing_features(*_parts(spark, root), stored, f"{base}/store", f"{base}/failed")
+
+
 def tracks_with_artist_popularity_query(spark: SparkSession, root: str) -> DataFrame:
     return _base(spark, root).select(*BASE_COLUMNS)
 
@@ -307,6 +339,26 @@ QUALIFY row_number() OVER (
 
 BUILD_TRACK_FEATURES_SQL = CLEAN_TRACK_FEATURES_SQL
 
+def _enriched_sql(unlisted: str) -> str:
+    return f"""
+WITH listings AS ({ALBUM_PAGES_FLATTEN_SQL}),
+t AS (SELECT DISTINCT artist, album_id, id, name AS track_name, track_pos, duration_ms FROM tracks)
+SELECT t.id, a.analysis_url, t.track_name, l.name AS album, l.release_date, t.album_id, t.artist,
+       {", ".join(f"a.{c}" for c in FEATURES)}, a.loudness, a."key", a."mode", t.duration_ms, l.album_pos, t.track_pos
+FROM t {unlisted} JOIN listings l ON t.artist = l.artist AND t.album_id = l.album_id
+LEFT JOIN audio_features a ON t.id = a.id
+"""
+
+
+TRACK_FEATURES_ENRICH_SQL = _enriched_sql("INNER")
+
+MISSING_FEATURES_SQL = f"""
+SELECT * FROM ({_enriched_sql("LEFT")}) e
+WHERE analysis_url IS NOT NULL AND artist NOT IN (SELECT artist FROM snapshots WHERE snapshot_date = DATE '2026-11-29')
+QUALIFY row_number() OVER (
+  PARTITION BY artist, {", ".join(FINGERPRINT)} ORDER BY album_pos NULLS LAST, track_pos, album_id, id) = 1
+"""
+
 BASE_SQL = f"""
 WITH clean AS ({CLEAN_TRACK_FEATURES_SQL}),
 dated AS (

@@ -61,6 +61,10 @@ TRACK_FEATURES = _struct(
     ("album_pos", L), ("track_pos", L),
 )
 
+AUDIO_FEATURES = _struct(
+    ("id", S), ("analysis_url", S), *[(f, D) for f in FEATURES], ("loudness", D), ("key", L), ("mode", L),
+)
+
 SNAPSHOTS = _struct(("snapshot_date", DT), ("artist", S), ("followers", L), ("popularity", L))
 
 EMPLOYEES = _struct(("id", L), ("first_name", S), ("second_name", S), ("floor", L))
@@ -74,6 +78,7 @@ TABLES: dict[str, T.StructType] = {
     "tracks": TRACKS,
     "track_lookups": TRACK_LOOKUPS,
     "track_features": TRACK_FEATURES,
+    "audio_features": AUDIO_FEATURES,
     "snapshots": SNAPSHOTS,
     "employees": EMPLOYEES,
 }

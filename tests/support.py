@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "visa_cases", "employer_aliases", "posts", "artists", "album_pages", "tracks", "track_lookups",
-    "track_features", "snapshots", "employees",
+    "track_features", "audio_features", "snapshots", "employees",
 ]
 
 

@@ -9,7 +9,7 @@ from tessera.operators.stats import correlation_matrix, histograms, quantile_bou
 from tessera.plans import features as feat
 from tessera.session import run_dir
 from tessera.sources.readers import read_table
-from tessera.sources.schemas import TRACKS
+from tessera.sources.schemas import AUDIO_FEATURES, TRACKS
 
 QUERIES = [
     (feat.build_track_features_query, feat.BUILD_TRACK_FEATURES_SQL),
@@ -22,6 +22,8 @@ QUERIES = [
     (feat.weighted_feature_trend_query, feat.WEIGHTED_FEATURE_TREND_SQL),
     (feat.tracks_per_artist_query, feat.TRACKS_PER_ARTIST_SQL),
     (feat.feature_histograms_query, feat.FEATURE_HISTOGRAMS_SQL),
+    (feat.track_features_enrich_query, feat.TRACK_FEATURES_ENRICH_SQL),
+    (feat.missing_features_query, feat.MISSING_FEATURES_SQL),
 ]
 
 
@@ -171,8 +173,7 @@ def test_enrichment_from_parts_then_cleaning(spark):
     )
     features = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 120.0]
     audio = spark.createDataFrame(
-        [("t1", "url1", *features, -5.0, 1, 1, 1000), ("t3", "url3", *features, -6.0, 2, 0, 3000)],
-        ", ".join(f"{c} {t}" for c, t in zip(feat.AUDIO_COLUMNS, ["string"] * 2 + ["double"] * 9 + ["bigint"] * 3)),
+        [("t1", "url1", *features, -5.0, 1, 1), ("t3", "url3", *features, -6.0, 2, 0)], AUDIO_FEATURES
     )
     enriched = feat.enrich_track_features(tracks, audio, listings)
     assert enriched.columns == feat.TRACK_FEATURES.fieldNames()
@@ -186,3 +187,21 @@ def test_enrichment_from_parts_then_cleaning(spark):
     ]
     clean = feat.clean_track_features(enriched)
     assert sorted((r.artist, r.id, r.album_pos) for r in clean.collect()) == [("A", "t1", 0), ("a", "t1", 1)]
+
+
+def test_missing_features_skip_stored_artists_and_report_empty_ones(spark, tmp_path):
+    # Made-up rows for the test: B is stored already, C has no analysed track, and t2 sounds like t1.
+    tracks = spark.createDataFrame([
+        (f"t{i}", f"n{i}", "x", artist, i, 1, 1000, False, 5) for i, artist in enumerate("BAAC")
+    ], TRACKS)
+    sound = [0.1, 0.2, 0.3, 0.4, 0.5, None, 0.7]
+    audio = spark.createDataFrame([(f"t{i}", "url", *sound, 100.0 + i, -5.0, 1, 1) for i in range(3)], AUDIO_FEATURES)
+    listings = spark.createDataFrame([], "artist string, album_id string, album_pos bigint, name string, release_date string")
+    store, failed = str(tmp_path / "store"), str(tmp_path / "failed")
+    stored = spark.createDataFrame([("B",)], "artist string")
+    new = feat.build_missing_features(tracks, audio, listings, stored, store, failed)
+    assert [(r.artist, r.id, r.album_pos) for r in new.collect()] == [("A", "t1", None)]
+    assert [r.artist for r in spark.read.parquet(failed).collect()] == ["C"]
+    again = stored.union(feat.read_feature_store(spark, store).select("artist"))
+    assert feat.build_missing_features(tracks, audio, listings, again, store, failed).count() == 0
+    assert feat.read_feature_store(spark, store).count() == 1
