@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.llm.byte_bpe import Tokenizer, encode_documents, vocabulary
 from tessera.llm.common import documents, small
 from tessera.llm.decontamination import find_benchmark
-from tessera.llm.language_id import UNKNOWN, predict_language
+from tessera.llm.language_id import predict_language
 from tessera.llm.language_id import train as train_language
 from tessera.llm.personal_data import redact
 from tessera.llm.personal_data import train as train_tagger
@@ -16,12 +16,21 @@ from tessera.llm.similar_documents import similar_documents
 from tessera.session import run_dir
 from tessera.sources import table_path
 
+SURE = 0.9
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language at all, and fill in a language where none is given."""
-    found = docs.withColumn("_found", predict_language(spark, "text", train_language(docs)))
-    named = found.where(F.col("_found.lang") != UNKNOWN).withColumn("lang", F.coalesce("lang", "_found.lang"))
-    return named.select(*docs.columns)
+    """Drop texts without a letter, and name the language of all others.
+
+    Given languages are sometimes wrong, so a prediction with a score of ``SURE`` or more replaces them. Below that, as for
+    very short or mixed texts, the given one stays. Without a language to learn from, none is filled in.
+    """
+    written, model = docs.where(F.col("text").rlike(r"\p{L}")), train_language(docs)
+    if model is None:
+        return written
+    found = written.withColumn("_found", predict_language(spark, "text", model))
+    given = F.when(F.col("_found.score") < SURE, F.col("lang"))
+    return found.withColumn("lang", F.coalesce(given, "_found.lang")).select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import random
 import sys
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from rows import ODD_TEXTS, frame, sentence
 
 sys.path.insert(0, str(Path(__file__).parents[2]))
@@ -28,3 +30,19 @@ def test_stages_keep_the_columns_on_odd_and_empty_tables(spark, tmp_path):
     for docs in (frame(spark, ODD_TEXTS), frame(spark, [])):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, str(tmp_path)).schema.names == docs.columns
+
+
+def test_texts_stay_when_no_language_is_given(spark):
+    docs = frame(spark, [sentence(1, 30), "Ja.", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    rows = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in rows} == {(0, None), (1, None)}
+
+
+def test_a_sure_prediction_replaces_a_wrong_language(spark):
+    draw = random.Random(5)
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(40))
+    rows = [(i, text("abcdefg" if i % 2 else "tuvwxyz"), "xa" if i % 2 else "xb") for i in range(80)]
+    rows += [(80, text("abcdefg"), "xb"), (81, text("tuvwxyz"), None), (82, "Q.", "xa"), (83, "Q.", "xb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {80: "xa", 81: "xb"}
