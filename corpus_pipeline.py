@@ -34,10 +34,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest identifier of each near-duplicate group."""
-    dropped = similar_documents(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    dropped.write.parquet(path := f"{run_dir(spark, 'pipeline')}/dropped")
-    return docs.join(small(spark.read.parquet(path)), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest identifier of each near-duplicate group, and one row of it.
+
+    Identifiers may be missing or repeat, so a document is known by its identifier and text together here. Missing ones
+    come last.
+    """
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text).alias("content"))
+    keyed, folder = docs.withColumn("_key", key), run_dir(spark, "pipeline")
+    found = similar_documents(keyed, "_key").groupBy(F.col("doc_id").alias("_key"))
+    found = found.agg(F.min("component_id").alias("first"), F.min("n_shingles").alias("n_shingles"), F.count("*").alias("n"))
+    # Texts without words are like nothing, so without an identifier each is a document of its own.
+    again = (F.col("n") > 1) & ((F.col("n_shingles") > 0) | ~F.col("_key.unnamed"))
+    found.select("_key", (F.col("_key") != F.col("first")).alias("drop"), again.alias("again")).where(
+        "drop or again"
+    ).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    once = keyed.join(small(found.select("_key")), "_key", "left_anti")
+    repeated = keyed.join(small(found.where("not drop").select("_key")), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,3 +46,14 @@ def test_a_sure_prediction_replaces_a_wrong_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert found == {i: lang for i, _, lang in rows} | {80: "xa", 81: "xb"}
+
+
+def test_one_row_of_a_group_stays_with_repeated_and_missing_identifiers(spark):
+    copied, repeated, shared = sentence(1, 90), sentence(2, 90), sentence(3, 90)
+    rows = [(None, copied), (None, copied), (None, copied + " more"), (5, repeated), (5, repeated), (6, repeated + " more")]
+    rows += [(7, shared), (None, shared), (8, sentence(4, 90)), (8, sentence(5, 90)), (None, sentence(6, 90)), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_similar(spark, docs, "").collect()]
+    assert sum(text.startswith(copied) for _, text in left) == 1
+    assert sorted(row for row in left if row[0]) == sorted([(5, repeated), (7, shared), *rows[8:10]])
+    assert left.count(rows[10]) == 1 and left.count((None, "")) == 2 and len(left) == 8
