@@ -7,6 +7,7 @@ that the patterns missed: a card number with a stray digit behind it, or a phone
 The tagger reads overlapping windows. Every character takes its tag from the window in which it is farthest from an
 edge, so spans come from one tag sequence over the whole text. All four kinds hold a digit or an ``@``; windows without
 either can't add a span and are not read. A tagged span counts if it passes its kind's checks and overlaps no pattern span.
+Where a card number is tagged, all card numbers in the same run of digits count.
 
 Offsets are code points, the end excluded. NULL texts are empty. Without spans to learn from, only patterns apply.
 """
@@ -14,6 +15,7 @@ Offsets are code points, the end excluded. NULL texts are empty. Without spans t
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import documents, plain, values
 
 KINDS = ("email", "ip", "card", "phone")
+MAX_CARD = 19
 WINDOW, STEP = 64, 32
 SAMPLE_TEXTS = 600
 WINDOWS_PER_TEXT = 2
@@ -38,6 +41,7 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
+_DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -67,7 +71,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Checked pattern matches by start, then kind; matches of different kinds may overlap."""
     spans = list(_emails(text))
     spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
-    spans += [(*m.span(), "card") for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
+    spans += [(*m.span(), "card") for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= MAX_CARD and luhn(d)]
     spans += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
@@ -80,18 +84,43 @@ def _passes(kind: str, found: str) -> bool:
     if kind == "ip":
         return pattern_spans(found)[:1] == [(0, len(found), "ip")]
     if kind == "card":
-        return bool(_CARD.fullmatch(found)) and 14 <= len(digits) <= 19 and luhn(digits)
+        return bool(_CARD.fullmatch(found)) and 14 <= len(digits) <= MAX_CARD and luhn(digits)
     return bool(re.fullmatch(r"[+(]?[0-9][\x20().0-9-]+[0-9]", found)) and 10 <= len(digits) <= 15 and digits != found
 
 
-def _settle(text: str, span: Span) -> Span | None:
-    """A tagged span that passes its checks; a card number may first lose groups of digits at its ends."""
-    start, end, kind = span
-    if _passes(kind, text[start:end]):
-        return span
-    groups = [m.span() for m in re.finditer("[0-9]+", text[start:end])][:20] if kind == "card" else []
-    parts = [(start + a, start + b, kind) for i, (a, _) in enumerate(groups) for _, b in groups[i:]]
-    return next((p for p in sorted(parts, key=lambda p: p[0] - p[1]) if _passes(kind, text[p[0] : p[1]])), None)
+def _cards(text: str, tagged: list[Span]) -> Iterator[Span]:
+    """Every card number in the runs of digits that a tagged span touches, from left to right.
+
+    The tagger may mark several numbers as one, or begin within a number. So each run is walked group by group; of the
+    parts that begin at a group, the longest that passes counts. Tagged spans that are whole numbers stay as they are.
+    """
+    cut = lambda start, end: text[max(start - 1, 0) : start].isdigit() or text[end : end + 1].isdigit()
+    whole = {start: end for start, end, _ in tagged if not cut(start, end) and _passes("card", text[start:end])}
+    starts = [span[0] for span in tagged]
+    for run in _CARD.finditer(text) if tagged else ():
+        near = bisect_left(starts, run.end()) - 1
+        if near < 0 or tagged[near][1] <= run.start():
+            continue
+        groups, i = [m.span() for m in _DIGITS.finditer(text, *run.span())], 0
+        while i < len(groups):
+            start, ends = groups[i][0], []
+            for first, end in groups[i : i + MAX_CARD]:
+                if end - start >= 2 * MAX_CARD or (first > start and first in whole):
+                    break
+                ends.append(end)
+            ends = [whole[start]] if start in whole else ends[::-1]
+            found = next((end for end in ends if _passes("card", text[start:end])), None)
+            if found:
+                yield start, found, "card"
+            i += 1
+            while found and i < len(groups) and groups[i][0] < found:
+                i += 1
+
+
+def _settle(text: str, tagged: list[Span]) -> list[Span]:
+    """What passes its kind's checks, from tagged spans in the order of the text."""
+    others = [span for span in tagged if span[2] != "card" and _passes(span[2], text[span[0] : span[1]])]
+    return others + list(_cards(text, [span for span in tagged if span[2] == "card"]))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -266,10 +295,9 @@ def all_spans(text: str, tagger: Tagger | None) -> tuple[list[Span], list[Span]]
     if not _ANCHOR.search(text):
         return [], []
     base, added = pattern_spans(text), []
-    for span in tagged_spans(text, tagger) if tagger else []:
-        settled = _settle(text, span)
-        if settled and all(settled[1] <= start or settled[0] >= end for start, end, _ in base):
-            added.append(settled)
+    for span in _settle(text, tagged_spans(text, tagger)) if tagger else []:
+        if all(span[1] <= start or span[0] >= end for start, end, _ in base):
+            added.append(span)
     return base, added
 
 

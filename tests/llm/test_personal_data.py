@@ -73,8 +73,20 @@ def test_gradients_equal_finite_differences():
 
 def test_a_tagged_card_number_loses_stray_digits():
     card = number(random.Random(1))
-    assert _settle(f"a {card} 7 b", (2, 20, "card")) == (2, 18, "card")
-    assert _settle("a 4111111111111112 7", (2, 20, "card")) is None
+    assert _settle(f"a {card} 7 b", [(2, 20, "card")]) == [(2, 18, "card")]
+    assert _settle("a 4111111111111112 7", [(2, 20, "card")]) == []
+
+
+def test_all_card_numbers_of_a_tagged_run_are_found():
+    draw = random.Random(4)
+    cards = [number(draw) for _ in range(30)]
+    text = f"a {' '.join(cards)} b"
+    want = [(2 + 17 * i, 18 + 17 * i, "card") for i in range(30)]
+    for tagged in ([(2, len(text) - 2)], [(9, 40)], [(19, 35)], [(2, 18), (25, 35)]):
+        assert _settle(text, [(*span, "card") for span in tagged]) == want
+    grouped = " ".join(card[i : i + 4] for card in cards[:9] for i in range(0, 16, 4))
+    assert [text.replace(" ", "") for text in (grouped[a:b] for a, b, _ in _settle(grouped, [(0, len(grouped), "card")]))] == cards[:9]
+    assert _settle(f"{text} {cards[0]}", [(0, 1, "card")]) == []
 
 
 def test_the_tagger_adds_what_patterns_miss_and_leaves_clean_texts_alone(spark):
