@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, plain, values
@@ -316,20 +316,27 @@ def _variants(text: str, spans: list[Span], draw: np.random.Generator) -> Iterat
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
     """A tagger from the pattern spans of at most ``sample_texts`` texts; None if they hold no span.
 
-    The sample takes the texts with a digit or ``@`` that have the lowest identifier hashes, and of each up to
+    Of the texts with a digit or ``@``, the sample takes those with the lowest identifier hashes: two thirds hold a span and
+    the others show what is none. If there are too few of one sort, the other fills up the sample. Each text gives up to
     ``WINDOWS_PER_TEXT`` windows, those with spans first.
     """
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("spans boolean, windows array<string>")
     def windows(texts: pa.Array) -> pa.Array:
         out = []
         for value in values(texts):
-            cut = [value[start : start + WINDOW] for start in _window_starts(value)]
-            out.append(sorted(cut, key=lambda window: not pattern_spans(window))[:WINDOWS_PER_TEXT])
-        return pa.array(out, pa.list_(pa.string()))
-
-    likely = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(doc_id).alias("key"), windows(text).alias("windows"))
-    rows = likely.orderBy("key", "windows").limit(sample_texts).collect()
+            cut = [(not pattern_spans(own), own) for own in (value[start : start + WINDOW] for start in _window_starts(value))]
+            cut.sort(key=lambda window: window[0])
+            out.append({"spans": not cut[0][0], "windows": [own for _, own in cut[:WINDOWS_PER_TEXT]]})
+        return pa.array(out, pa.struct([("spans", pa.bool_()), ("windows", pa.list_(pa.string()))]))
+
+    likely = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(doc_id).alias("key"), windows(text).alias("cut"))
+    order = Window.partitionBy("spans").orderBy("key", "windows")
+    ranked = likely.select("key", "cut.*").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_texts)
+    found = sorted(ranked.collect(), key=lambda row: row["rank"])
+    held, others = ([row for row in found if row.spans is kind] for kind in (True, False))
+    held = held[: sample_texts - min(len(others), sample_texts // 3)]
+    rows = held + others[: sample_texts - len(held)]
     draw = np.random.default_rng(SEED)
     examples = [x for row in rows for own in row.windows for x in _variants(own, pattern_spans(own), draw)]
     if not any(spans for _, spans in examples):

@@ -103,6 +103,12 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_clean_texts_alone(spark):
     assert not any(r.f.base or r.f.added for r in rows if r.doc_id >= len(missed))
 
 
+def test_rare_personal_data_is_learned_from(spark):
+    texts = [f"{words(i, 5)} {i} {words(i + 1, 5)}" for i in range(300)] + ["word a.b@c.de word"]
+    for first in (0, 1000):
+        assert train(frame(spark, texts, first), sample_texts=6) is not None
+
+
 def test_odd_texts_and_redaction(spark):
     texts = [*ODD_TEXTS, "é a.b@c.de, 1.2.3.4", "9" * 200_000, "@" * 50_000 + "a" * 50_000]
     docs = frame(spark, texts)
