@@ -186,15 +186,22 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     signed = own.select("doc_id", _signatures(spark, _frequencies(docs, text), F.col("text")).alias("s"))
     signed = stored(signed.select("doc_id", "s.*"), "signatures")
 
+    sets = signed.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *[F.min(name).alias(name) for name in PARITY]
+    )
+    sets = stored(sets, "sets")
+    # One of several copies stands for all of them.
+    copied = small(sets.where("n > 1").select("set_id", F.col("doc_id").alias("first")))
+    distinct = signed.join(copied, "set_id", "left").where("first is null or doc_id = first")
+
     same = Window.partitionBy("gram")
-    entries = signed.select(
+    entries = distinct.select(
         "set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size")
     ).select("gram", F.struct("set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at")).alias("y"))
     met = entries.select("gram", "y", F.min("y").over(same).alias("x"), F.max("y.set_id").over(same).alias("last"))
     met = stored(met.where(F.col("x.set_id") != F.col("last")).drop("last"), "meetings")
 
-    firsts = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.min(name).alias(name) for name in PARITY])
-    needed = firsts.join(met.select(F.col("y.set_id").alias("set_id")).distinct(), "set_id", "left_semi")
+    needed = sets.drop("n").join(met.select(F.col("y.set_id").alias("set_id")).distinct(), "set_id", "left_semi")
     needed = stored(needed, "needed")
     texts = own.join(small(needed.select("doc_id", "set_id")), "doc_id").select("set_id", "text")
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 from rows import ODD_TEXTS, frame, sentence
 
+from tessera.llm import similar_documents as module
 from tessera.llm.components import connected_components
 from tessera.llm.similar_documents import similar_documents
 
@@ -56,3 +57,12 @@ def test_components_of_long_paths_and_stars(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 300)]}
     assert {r.node: r.component for r in found} == want and len(found) == len(want)
+
+
+def test_one_copy_of_a_text_meets_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    text = sentence(9, 80)
+    rows = similar_documents(frame(spark, [f"{text} more"] + [text] * 50)).collect()
+    assert len(rows) == 51 and {r.component_id for r in rows} == {0}
+    meetings = spark.read.parquet(f"{tmp_path}/similar/meetings")
+    assert meetings.groupBy("gram").count().where("count <> 2").isEmpty() and not meetings.isEmpty()
