@@ -17,6 +17,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,8 +50,10 @@ def _is_latin(text: str) -> bool:
     return True
 
 
-# Pre-tokens after which a Python worker starts a new cache (the last one stays at hand), and the longest one worth remembering.
-CACHE_ENTRIES = 600_000
+# Memory after which a task starts a new cache of pre-tokens (the last one stays at hand), what an entry takes besides its
+# characters, and the longest pre-token worth remembering.
+CACHE_BYTES = 30_000_000
+ENTRY_BYTES = 190
 CACHE_CHARS = 48
 
 
@@ -170,8 +173,13 @@ class Codec:
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the pre-tokens remembered from earlier texts."""
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def _pack(self, pieces: list[str]) -> dict[str, bytes]:
         raw = [piece.encode() for piece in pieces]
@@ -183,8 +191,8 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed identifiers of each whole text; pre-tokens not met lately are merged together."""
         split = [(_LATIN_SPLIT if _is_latin(text) else _ANY_SPLIT).findall(text) for text in texts]
-        if len(self.recent) > CACHE_ENTRIES:
-            self.older, self.recent = self.recent, {}
+        if self.held > CACHE_BYTES:
+            self.older, self.recent, self.held = self.recent, {}, 0
         fresh = set().union(*split).difference(self.recent)
         known = {piece: self.older[piece] for piece in fresh if piece in self.older}
         known |= self._pack([piece for piece in fresh if piece not in known])
@@ -192,6 +200,8 @@ class Codec:
         out = [b"".join(map(self.recent.__getitem__, pieces)) for pieces in split]
         for piece in [piece for piece in known if len(piece) > CACHE_CHARS]:
             del self.recent[piece]
+            del known[piece]
+        self.held += len(known) * ENTRY_BYTES + sum(map(len, known))
         return out
 
     def decode(self, packed: bytes) -> bytes:
@@ -216,9 +226,13 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, rank_file: bytes) -> None:
         shared, digest = spark.sparkContext.broadcast(rank_file), hashlib.sha256(rank_file).hexdigest()
 
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(digest, shared.value)
-            return pa.array([ids for some in slices(texts) for ids in codec.encode(some)], pa.binary())
+            try:
+                for texts in batches:
+                    yield pa.array([ids for some in slices(texts) for ids in codec.encode(some)], pa.binary())
+            finally:
+                codec.forget()  # the Python worker outlives its task
 
         def decode(packed: pa.Array) -> pa.Array:
             codec = _codec(digest, shared.value)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,15 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def slices(array: pa.Array, size: int = 256) -> Iterator[list]:
-    """The Python values of an Arrow array, a few at a time to keep memory flat."""
-    for start in range(0, len(array), size):
-        yield array.slice(start, size).to_pylist()
+def slices(array: pa.Array, size: int = 256, limit: int = 1_000_000) -> Iterator[list]:
+    """The Python values of a text or binary array, up to ``size`` and about ``limit`` bytes at a time to keep memory flat."""
+    ends = np.cumsum(pc.binary_length(array).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(array):
+        full = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right"))
+        stop = min(max(full, start + 1), start + size, len(array))
+        yield array.slice(start, stop - start).to_pylist()
+        start = stop
 
 
 def values(array: pa.Array) -> Iterator:

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from rows import ODD_TEXTS, frame
 
@@ -17,6 +18,7 @@ from tessera.llm.byte_bpe import (
     read_ranks,
     vocabulary,
 )
+from tessera.llm.common import slices
 
 
 def reference() -> tiktoken.Encoding:
@@ -40,7 +42,7 @@ def test_a_lower_rank_that_appears_later_goes_first():
 
 
 def test_a_very_long_pre_token_and_a_small_cache(monkeypatch):
-    monkeypatch.setattr("tessera.llm.byte_bpe.CACHE_ENTRIES", 3)
+    monkeypatch.setattr("tessera.llm.byte_bpe.CACHE_BYTES", 500)
     codec, library = Codec(vocabulary()), reference()
     for text in ["ab" * 40_000 + "a" * 20_000, "one two three four five six", "one two three", "six five seven one"]:
         assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
@@ -55,3 +57,11 @@ def test_documents_round_trip_and_keep_their_columns(spark):
     for row in rows:
         assert hashlib.sha256(row.decoded).digest() == hashlib.sha256((row.text or "").encode()).digest()
     assert encode_documents(docs.limit(0), tokenizer).count() == 0
+
+
+def test_values_come_in_order_and_in_bounded_slices():
+    texts = ["x" * n for n in (5, 0, 30, 4, 4, 4, 1)]
+    parts = list(slices(pa.array([*texts, None]), size=3, limit=10))
+    assert [text for part in parts for text in part] == [*texts, None]
+    assert all(len(part) == 1 or (len(part) <= 3 and sum(len(x or "") for x in part) <= 10) for part in parts)
+    assert list(slices(pa.array([], pa.string()))) == []
