@@ -5,13 +5,13 @@ reach the wanted similarity must share one of the first few shingles in that ord
 a prefix are compared, and only if their sizes, the places of the shared shingle and the shingle counts by hash range
 still allow enough overlap. The last join asks first whether those counts are odd or even, which fits in four words.
 
-Only the groups are wanted, so not all pairs are made. Equal sets are one node. First, each set is compared with the
-smallest set id under each of its prefix shingles; that joins most of a large group of near copies with one comparison
-per member. Sets left out of the largest group under a shingle are then compared with a few of its members. Then pairs
-that meet in a prefix and are still in different groups are compared, which finds every link left.
+Only the groups are wanted, so not all pairs are made. Equal sets are one node. One set under each prefix shingle stands for
+the others there. Each set is first compared with the one of these that it meets most often, which joins most of a large
+group of near copies with one comparison per member, and groups still apart by the pair between them that meets most often.
+Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
 
-Words are lower-cased (A-Z) and split at ASCII white space. A text with fewer words than a shingle is one shingle; a
-text without words, or NULL, is linked with nothing.
+Documents are compared by their own texts even if they share an identifier or have none; a group in which no row has an
+identifier has NULL for it. A text without words, or NULL, is linked with nothing.
 
 The order comes from counts in ``COUNTERS`` hashed counters over all documents, a table of fixed size. A shared counter
 can only make a rare shingle look frequent, which costs time and loses nothing.
@@ -24,27 +24,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import documents, small, utf8, values, window_hashes, word_hashes
-from tessera.llm.components import connected_components
+from tessera.llm.common import documents, small, utf8, values
+from tessera.llm.shingle_sets import Links, row_key, shingles, still_apart
 from tessera.session import run_dir
 
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
-RANGE_BITS = 6
-PART = 200
-LEADERS = 4
 PARITY = ["p0", "p1", "p2", "p3"]
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-
-
-def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
-    """The sorted hashes of a text's distinct shingles."""
-    words = word_hashes(text.translate(_LOWER).split())
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
@@ -54,7 +44,7 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for value in values(batch.column(0)):
-                np.add.at(counts, (shingles(value) % COUNTERS).view(np.int64), 1)
+                np.add.at(counts, (shingles(value, SHINGLE) % COUNTERS).view(np.int64), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
@@ -75,7 +65,7 @@ def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> C
     def sign(texts: pa.Array) -> pa.Array:
         sizes, ids, prefixes, odd = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for value in values(texts):
-            own = shingles(value)
+            own = shingles(value, SHINGLE)
             size, seen = len(own), shared.value[(own % COUNTERS).view(np.int64)]
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
             prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
@@ -98,52 +88,6 @@ def _enough(overlap: Column, a: Column, b: Column) -> Column:
     return 100 * overlap >= PERCENT * (a + b - overlap)
 
 
-def _may_match(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether the counts by hash range leave room for enough overlap."""
-    count = lambda x: np.bincount((x >> np.uint64(64 - RANGE_BITS)).view(np.int64), minlength=1 << RANGE_BITS)
-    most = np.minimum(count(a), count(b)).sum()
-    return 100 * most >= PERCENT * (len(a) + len(b) - most)
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose whole shingle sets are similar enough; each is compared once.
-
-    Pairs are dealt out by their set ``a``, in parts of about ``PART`` partners. Sorting puts its shingles at the head of
-    each part, so a task holds one set at a time, however many partners there are.
-    """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).alias("parts"))
-    partners = pairs.join(parts, "a").select(
-        F.col("b").alias("set_id"), F.col("a").alias("head"), F.pmod("b", "parts").alias("part"), F.lit(1).alias("turn")
-    )
-    heads = parts.select(
-        F.col("a").alias("set_id"), F.col("a").alias("head"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("turn"),
-    )
-
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(value).tobytes() for value in values(texts)], pa.binary())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = np.empty(0, np.uint64)
-        for batch in batches:
-            found = []
-            for start in range(0, len(batch), 64):
-                for row in batch.slice(start, 64).to_pylist():
-                    own = np.frombuffer(row["shingles"], np.uint64)
-                    if row["turn"] == 0:
-                        current = own
-                    elif _may_match(current, own):
-                        both = len(np.intersect1d(current, own, assume_unique=True))
-                        if 100 * both >= PERCENT * (len(current) + len(own) - both):
-                            found.append((row["head"], row["set_id"]))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    asked = texts.join(small(partners.unionByName(heads)), "set_id")
-    dealt = asked.select("set_id", "head", "part", "turn", packed("text").alias("shingles")).repartition("head", "part")
-    return dealt.sortWithinPartitions("head", "part", "turn").mapInArrow(compare, "a long, b long")
-
-
 def _differ_little(x: Column, y: Column) -> Column:
     """Whether the parities leave room for enough overlap: each hash range with unlike ones holds a shingle of one set only."""
     unlike = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
@@ -151,26 +95,15 @@ def _differ_little(x: Column, y: Column) -> Column:
     return _enough((sizes[0] + sizes[1] - unlike) / 2, *sizes)
 
 
-def _candidates(meetings: DataFrame) -> DataFrame:
-    """Pairs that pass the length and positional filters, from sets ``x`` and ``y`` that meet in a prefix shingle.
+def _room(x: Column, y: Column) -> Column:
+    """The length and positional filters, for sets that meet in a prefix shingle.
 
     Similar sets share nothing before their first common shingle, so what follows it in both must be enough. That is asked
     of every meeting, within the join that makes it: a later meeting of a pair passes only if the first one does.
     """
-    x, y = F.col("x"), F.col("y")
     size = lambda side: F.shiftright(side["at"], 32)
     rest = lambda side: size(side) - side["at"].bitwiseAND(F.lit(0xFFFFFFFF))
-    pairs = meetings.where((x.set_id != y.set_id) & _enough(F.least(rest(x), rest(y)), size(x), size(y)))
-    return pairs.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct()
-
-
-def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """The sets ``y`` under each prefix shingle that more than one group holds, with their group and the largest one."""
-    placed = met.select("gram", "y").join(small(groups), F.col("y.set_id") == F.col("node"), "left")
-    placed = placed.select("gram", "y", F.coalesce("component", "y.set_id").alias("group"))
-    sizes = placed.groupBy("gram", "group").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    return placed.join(main.where("groups > 1").drop("groups"), "gram").distinct()
+    return _enough(F.least(rest(x), rest(y)), size(x), size(y))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,48 +116,47 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return spark.read.parquet(f"{folder}/{name}")
 
     own = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("text"))
-    signed = own.select("doc_id", _signatures(spark, _frequencies(docs, text), F.col("text")).alias("s"))
-    signed = stored(signed.select("doc_id", "s.*"), "signatures")
+    own = own.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
+    signed = own.select("doc_id", "row", _signatures(spark, _frequencies(docs, text), F.col("text")).alias("s"))
+    signed = stored(signed.select("doc_id", "row", "s.*"), "signatures")
 
     sets = signed.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), *[F.min(name).alias(name) for name in PARITY]
+        F.min("row").alias("row"), F.count("*").alias("n"), *[F.min(name).alias(name) for name in PARITY]
     )
     sets = stored(sets, "sets")
     # One of several copies stands for all of them.
-    copied = small(sets.where("n > 1").select("set_id", F.col("doc_id").alias("first")))
-    distinct = signed.join(copied, "set_id", "left").where("first is null or doc_id = first")
+    copied = small(sets.where("n > 1").select("set_id", F.col("row").alias("first")))
+    distinct = signed.join(copied, "set_id", "left").where("first is null or row = first")
+
+    # Under each shingle, the set that comes first in an order of the shingle's own stands for the others.
+    turn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
+    entries = distinct.select("set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size"))
+    entries = entries.select("gram", "set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at"))
+    first = F.min(F.struct(turn.alias("turn"), "at")).alias("first")
+    shared = entries.groupBy("gram").agg(first, F.max(turn).alias("last")).where("first.turn <> last")
+    center = F.struct(F.col("first.turn").bitwiseXOR(F.xxhash64("gram")).alias("set_id"), "first.at").alias("x")
+    met = stored(entries.join(shared.select("gram", center), "gram"), "meetings")
+
+    needed = sets.drop("n").join(met.select("set_id").distinct(), "set_id", "left_semi")
+    needed = stored(needed, "needed")
+    texts = own.join(small(needed.select("row", "set_id")), "row").select("set_id", "text")
 
-    same = Window.partitionBy("gram")
-    entries = distinct.select(
-        "set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size")
-    ).select("gram", F.struct("set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at")).alias("y"))
-    met = entries.select("gram", "y", F.min("y").over(same).alias("x"), F.max("y.set_id").over(same).alias("last"))
-    met = stored(met.where(F.col("x.set_id") != F.col("last")).drop("last"), "meetings")
+    # Pairs that meet more often come first.
+    y = F.struct("set_id", "at")
+    pairs = met.where((F.col("x.set_id") != F.col("set_id")) & _room(F.col("x"), y))
+    pairs = pairs.groupBy(F.col("x.set_id").alias("a"), F.col("set_id").alias("b")).agg((-F.count("*")).alias("unlike"))
+    links = Links(texts, folder, SHINGLE, PERCENT)
+    links.compare_closest(stored(pairs, "closest"))
 
-    needed = sets.drop("n").join(met.select(F.col("y.set_id").alias("set_id")).distinct(), "set_id", "left_semi")
-    needed = stored(needed, "needed")
-    texts = own.join(small(needed.select("doc_id", "set_id")), "doc_id").select("set_id", "text")
-
-    links = stored(_verified(_candidates(met), texts), "links")
-    groups = connected_components(links)
-    split = stored(_still_apart(met, groups), "split")
-    # Under each shingle, a few members of the main group stand for it before all of them are asked.
-    turn = F.xxhash64("y.set_id", F.col("gram") % LEADERS)
-    leaders = split.where("group = main").groupBy("gram").agg(F.min_by("y", turn).alias("x"))
-    asked = _candidates(split.where("group <> main").join(leaders, "gram")).join(links, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(_verified(stored(asked, "asked"), texts)), "wider_links")
-    groups = connected_components(links)
-    split = stored(_still_apart(met, groups), "still_split").join(small(needed), F.col("y.set_id") == F.col("set_id"))
-    split = split.select("gram", "group", "main", F.struct("y.*", *PARITY).alias("y"))
-    others = split.where(F.col("group") != F.col("main")).select("gram", F.col("y").alias("x"), F.col("group").alias("other"))
-    apart = others.join(split.select("gram", "y", "group"), "gram").where(F.col("group") != F.col("other"))
-    apart = apart.where(_differ_little(F.col("x"), F.col("y")))
-    more = stored(_verified(stored(_candidates(apart).join(links, ["a", "b"], "left_anti"), "candidates"), texts), "more_links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
-
-    grouped = signed.select("doc_id", "set_id", "size").join(groups, F.col("set_id") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "size", F.coalesce("component", "set_id").alias("group"))
+    split = still_apart(met.drop("x"), links.groups(), "gram").join(small(needed.drop("row")), "set_id")
+    split = stored(split.select("gram", "main", F.struct("set_id", "at", "group", *PARITY).alias("x")), "split")
+    x, y = F.col("x"), F.col("y")
+    apart = split.where(x.group != F.col("main")).join(split.select("gram", x.alias("y")), "gram")
+    apart = apart.where((x.group != y.group) & _room(x, y) & _differ_little(x, y))
+    links.compare(apart.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct())
+
+    grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
+    grouped = grouped.select("doc_id", "size", F.coalesce("group", "set_id").alias("group"))
     least = grouped.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
         "doc_id",

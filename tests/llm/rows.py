@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,29 @@ def sentence(seed: int, words: int, vocabulary: int = 5000) -> str:
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
 
 
+def similar_groups(texts: list[str | None], shingle: int, percent: int) -> list[tuple[int, int]]:
+    """Number of shingles and smallest linked position of every text, from comparing all pairs."""
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        size = min(shingle, len(words))
+        sets.append({tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if size else set())
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def edited(text: str, edits: int, draw: random.Random) -> str:
+    """The text with some words replaced."""
+    words = text.split()
+    for _ in range(edits):
+        words[draw.randrange(len(words))] = f"edit{draw.randrange(10**6)}"
+    return " ".join(words)
+
+
 ODD_TEXTS = [
     None, "", " \t\n ", "one", "a b c a b c", "a a a a a", "Straße\x0bßig  é\n\né é\né é", "퟿日本語 テキスト 🙂🙂",
     "x" * 3000, "same line\nsame line\n \n \nother # $ %", sentence(1, 120), sentence(1, 120), sentence(2, 4000),

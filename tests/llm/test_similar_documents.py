@@ -1,37 +1,14 @@
 from __future__ import annotations
 
 import random
-import re
-from itertools import combinations
 
-from rows import ODD_TEXTS, frame, sentence
+from rows import ODD_TEXTS, SCHEMA, edited, frame, sentence, similar_groups
 
 from tessera.llm import similar_documents as module
 from tessera.llm.components import connected_components
 from tessera.llm.similar_documents import similar_documents
 
 
-def direct(texts: list[str | None]) -> list[tuple[int, int]]:
-    sets = []
-    for text in texts:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        size = min(5, len(words))
-        sets.append({tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if size else set())
-    group = list(range(len(texts)))
-    for i, j in combinations(range(len(texts)), 2):
-        if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
-            old, new = max(group[i], group[j]), min(group[i], group[j])
-            group = [new if g == old else g for g in group]
-    return [(len(s), g) for s, g in zip(sets, group)]
-
-
-def edited(text: str, edits: int, draw: random.Random) -> str:
-    words = text.split()
-    for _ in range(edits):
-        words[draw.randrange(len(words))] = f"edit{draw.randrange(10**6)}"
-    return " ".join(words)
-
-
 def test_groups_equal_a_comparison_of_all_pairs(spark):
     draw, texts = random.Random(8), list(ODD_TEXTS)
     passage = sentence(50, 60)
@@ -43,7 +20,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     texts += [" ".join(chain[i : i + 120]) for i in range(0, 80, 8)]
     draw.shuffle(texts)
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts)).collect()}
-    assert [rows[i] for i in range(len(texts))] == direct(texts)
+    assert [rows[i] for i in range(len(texts))] == similar_groups(texts, 5, 75)
 
 
 def test_no_documents_and_no_words(spark):
@@ -66,3 +43,12 @@ def test_one_copy_of_a_text_meets_others(spark, tmp_path, monkeypatch):
     assert len(rows) == 51 and {r.component_id for r in rows} == {0}
     meetings = spark.read.parquet(f"{tmp_path}/similar/meetings")
     assert meetings.groupBy("gram").count().where("count <> 2").isEmpty() and not meetings.isEmpty()
+
+
+def test_shared_and_missing_identifiers_lose_no_link(spark):
+    a, b = sentence(1, 50), sentence(2, 50)
+    rows = [(1, a), (1, b), (1, b), (2, f"{b} end"), (None, f"{a} end"), (None, "alone"), (None, None)]
+    docs = spark.createDataFrame([(i, text, None, None, None, "own") for i, text in rows], SCHEMA)
+    found = sorted((tuple(r) for r in similar_documents(docs).collect()), key=str)
+    want = [(1, 46, 1), (1, 46, 1), (1, 46, 1), (2, 47, 1), (None, 47, 1), (None, 1, None), (None, 0, None)]
+    assert found == sorted(want, key=str)
