@@ -16,7 +16,7 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     around = around.select(F.col("a").alias("center"), F.least("a", "least").alias("least"))
     met = edges.join(around, edges.a == around.center)
     if large:
-        return met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        return met.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = around.select(F.col("center").alias("a"), F.col("least").alias("b"))
     return met.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionByName(own).distinct()
 

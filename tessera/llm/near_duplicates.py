@@ -8,9 +8,9 @@ similarity shares none once in two million cases. One bit of each value makes a
 estimate the similarity before any text is read. A link counts only when the whole sets confirm it.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. In every band one random member stands for
-the rest, and each set is first compared with the closest of the members that stand for its bands. Groups that are still
-apart are joined by the closest pair between them. Then every pair is compared that shares a band, still lies in different
-groups and looks similar enough by its sketches; that finds the links left.
+the rest, and each set is first compared with the closest few of the members that stand for its bands. Then every pair is
+compared that shares a band, still lies in different groups and looks similar enough by its sketches; that finds the links
+left.
 
 A document without words is linked with nothing and is a group of its own. Repeated rows and rows that share an identifier
 are compared by their own texts. A row without an identifier takes part as well; a group in which no row has one has NULL

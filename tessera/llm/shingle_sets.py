@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import slices, small, window_hashes, word_hashes
@@ -18,6 +18,7 @@ from tessera.llm.components import connected_components
 
 RANGE_BITS = 6
 PART = 200
+CLOSEST = 3
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -83,40 +84,36 @@ class Links:
 
     def __init__(self, texts: DataFrame, folder: str, size: int, percent: int) -> None:
         self.texts, self.folder, self.size, self.percent = texts, folder, size, percent
-        self.steps: list[str] = []
+        self.steps: list[int] = []
+        self._groups: DataFrame | None = None
 
     def _read(self, kind: str) -> DataFrame:
         return self.texts.sparkSession.read.parquet(*[f"{self.folder}/{kind}{i}" for i in self.steps])
 
-    def compare(self, pairs: DataFrame) -> bool:
-        """Add the similar ones of the pairs ``a``-``b`` that were not compared before; whether there are any."""
+    def compare(self, pairs: DataFrame) -> None:
+        """Add the similar ones of the pairs ``a``-``b`` that were not compared before."""
         ends = [F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")]
         if self.steps:
             pairs = pairs.select("a", "b", *ends).join(self._read("pairs").select(*ends), ["x", "y"], "left_anti")
-        step = f"{len(self.steps)}"
+        step, read = len(self.steps), self.texts.sparkSession.read
         pairs.select("a", "b").write.parquet(f"{self.folder}/pairs{step}")
-        pairs = self.texts.sparkSession.read.parquet(f"{self.folder}/pairs{step}")
-        confirmed(pairs, self.texts, self.size, self.percent).write.parquet(f"{self.folder}/links{step}")
+        confirmed(read.parquet(f"{self.folder}/pairs{step}"), self.texts, self.size, self.percent).write.parquet(
+            f"{self.folder}/links{step}"
+        )
         self.steps.append(step)
-        return not self.texts.sparkSession.read.parquet(f"{self.folder}/links{step}").isEmpty()
+        if not read.parquet(f"{self.folder}/links{step}").isEmpty():
+            self._groups = None
+
+    def compare_closest(self, pairs: DataFrame) -> None:
+        """Compare each set ``b`` with the ``CLOSEST`` sets ``a`` that look least ``unlike``: few comparisons join most groups."""
+        place = F.row_number().over(Window.partitionBy("b").orderBy("unlike", "a"))
+        self.compare(pairs.withColumn("place", place).where(F.col("place") <= CLOSEST))
 
     def groups(self) -> DataFrame:
         """``set_id`` and ``group`` of every linked set."""
-        return connected_components(self._read("links")).toDF("set_id", "group")
-
-    def compare_closest(self, pairs: DataFrame) -> None:
-        """Join most groups with few comparisons, given pairs and how ``unlike`` they look.
-
-        Each set ``b`` is compared with its closest ``a``, then groups still apart by the closest pair between them.
-        """
-        self.compare(pairs.groupBy("b").agg(F.min_by("a", F.struct("unlike", "a")).alias("a")))
-        groups = self.groups()
-        for side in ("a", "b"):
-            pairs = pairs.join(groups.toDF(side, f"{side}_group"), side, "left")
-            pairs = pairs.withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
-        ends = F.least("a_group", "b_group").alias("x"), F.greatest("a_group", "b_group").alias("y")
-        apart = pairs.where("a_group <> b_group").groupBy(*ends)
-        self.compare(apart.agg(F.min_by(F.struct("a", "b"), F.struct("unlike", "a", "b")).alias("pair")).select("pair.*"))
+        if self._groups is None:
+            self._groups = connected_components(self._read("links")).toDF("set_id", "group")
+        return self._groups
 
 
 def still_apart(met: DataFrame, groups: DataFrame, by: str) -> DataFrame:

@@ -6,9 +6,8 @@ a prefix are compared, and only if their sizes, the places of the shared shingle
 still allow enough overlap. The last join asks first whether those counts are odd or even, which fits in four words.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. One set under each prefix shingle stands for
-the others there. Each set is first compared with the one of these that it meets most often, which joins most of a large
-group of near copies with one comparison per member, and groups still apart by the pair between them that meets most often.
-Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
+the others there. Each set is first compared with the few of these that it meets most often, which joins most of a large
+group of near copies with few comparisons per member. Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
 
 Documents are compared by their own texts even if they share an identifier or have none; a group in which no row has an
 identifier has NULL for it. A text without words, or NULL, is linked with nothing.
