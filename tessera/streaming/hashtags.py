@@ -10,9 +10,10 @@ The batch transforms of ``tessera.plans.hashtags`` are reused unchanged on a str
   panes are the combine step: each event is counted once, and only pane counts are spread over the 60
   windows holding them. With a watermark, append mode delivers each window once, complete, after the watermark
   passes its end; rows up to the watermark delay late still count.
-* Each micro-batch is written by ``foreachBatch`` into its own ``batch_id=N`` folder with overwrite, so a batch
-  retried after a failure replaces its own output and nothing is written twice. ``top`` ranks each finished
-  window's hashtags in that batch and keeps the first ``top``.
+* Each micro-batch is written by ``foreachBatch`` to a ``batch_table``: a batch retried after a failure replaces its own
+  output, so nothing is written twice, and the folders of old batches are merged while the stream runs. ``top`` ranks
+  each finished window's hashtags in that batch and keeps the first ``top``.
+* ``batch_report`` tells from a query's progress records whether its batches keep up with the trigger.
 
 A stream never ends, so append mode keeps the newest windows (those ending after the watermark) open. When a
 bounded input is fully processed, ``finish_window_counts`` closes it: it computes exactly the windows the
@@ -23,22 +24,23 @@ that in a marker so a rerun or a later restart never writes those windows again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.windows import sliding_window_counts
 from tessera.plans.hashtags import KEYWORD, LANGS, SLIDE_SECONDS, TOP, WINDOW_SECONDS, hashtags, keyword_posts, rank_windows
-from tessera.sources.readers import empty_table
 from tessera.sources.schemas import POSTS
+from tessera.streaming.batch_table import MERGE_EVERY, append_batch, read_batches, write_batch
 
 DEFAULT_WATERMARK = "30 minutes"
 MICRO_BATCH = "5 seconds"
-# Folder of the windows written when a bounded stream is closed; no stream reaches this batch number.
-_CLOSING_BATCH = 999_999_999
+# Batch and slot of the windows written when a bounded stream is closed; no stream reaches them.
+_CLOSING_BATCH = 1 << 60
+_CLOSING_SLOT = -1
 _FINAL_MARKER = "_closed"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, total bigint"
 RANKED_SCHEMA = WINDOW_SCHEMA + ", rank bigint"
@@ -157,7 +159,7 @@ def _closed_windows(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/{marker['folder']}").select("window_start").distinct()
 
 
-def _batch_writer(table: str, top: int | None):
+def _batch_writer(table: str, top: int | None, merge_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch
         closed = _closed_windows(batch.sparkSession, table)
@@ -165,7 +167,7 @@ def _batch_writer(table: str, top: int | None):
             out = out.join(closed, "window_start", "left_anti")
         if top is not None:
             out = rank_windows(out, top)
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        append_batch(out, table, batch_id, merge_every)
 
     return write
 
@@ -183,41 +185,55 @@ def start_window_counts(
     available_now: bool = False,
     interval: str = MICRO_BATCH,
     max_files: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
-    """Write every finished window's hashtag counts (or its ``top`` hashtags, ranked) to ``table``."""
+    """Write every finished window's hashtag counts (or its ``top`` hashtags, ranked) to ``table``.
+
+    The folders of ``merge_every`` batches become one while the stream runs.
+    """
     tags = hashtags(read_post_stream(spark, source, glob, max_files), keyword, langs)
     counts = stream_window_counts(tags, watermark)
     writer = (
         counts.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(table, top))
+        .foreachBatch(_batch_writer(table, top, merge_every))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def read_window_table(spark: SparkSession, table: str, ranked: bool = False) -> DataFrame:
-    """All windows written so far, without the batch folder column."""
-    schema = RANKED_SCHEMA if ranked else WINDOW_SCHEMA
-    cols = [c.split()[0] for c in schema.split(", ")]
-    try:
-        return spark.read.parquet(table).select(*cols)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return empty_table(spark, schema)
+    """All windows written so far."""
+    return read_batches(spark, table, RANKED_SCHEMA if ranked else WINDOW_SCHEMA).drop("batch_id")
 
 
 def _stream_windows(spark: SparkSession, table: str) -> DataFrame:
     """Starts of the windows that the stream itself has written."""
-    try:
-        written = spark.read.parquet(table)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return empty_table(spark, WINDOW_SCHEMA).select("window_start")
+    written = read_batches(spark, table, WINDOW_SCHEMA)
     return written.where(F.col("batch_id") != _CLOSING_BATCH).select("window_start").distinct()
 
 
+def batch_report(spark: SparkSession, query: StreamingQuery, interval: float = 5.0) -> DataFrame:
+    """One row per recent micro-batch of a query: its input rows, how long it took, and whether that fits the interval."""
+    records = [
+        (p["batchId"], p["timestamp"], p["numInputRows"], p["durationMs"].get("triggerExecution", 0) / 1000)
+        for p in query.recentProgress
+    ]
+    report = spark.createDataFrame(records, "batch_id long, started string, input_rows long, seconds double")
+    report = report.withColumn("started", F.to_timestamp("started"))
+    return report.groupBy("batch_id").agg(
+        F.min("started").alias("started"), F.max("input_rows").alias("input_rows"), F.max("seconds").alias("seconds"),
+        (F.max("seconds") <= interval).alias("in_time"),
+    )
+
+
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Stop a running query between two batches, once everything that has arrived is processed."""
+    query.processAllAvailable()
+    while query.status["isTriggerActive"]:
+        time.sleep(0.05)
+    query.stop()
+
+
 def _last_watermark(query: StreamingQuery) -> dt.datetime | None:
     for progress in reversed(query.recentProgress or []):
         mark = (progress.get("eventTime") or {}).get("watermark")
@@ -261,9 +277,8 @@ def finish_window_counts(
     missing = counts.join(written, "window_start", "left_anti")
     if top is not None:
         missing = rank_windows(missing, top)
-    folder = f"batch_id={_CLOSING_BATCH}"
-    missing.write.mode("overwrite").parquet(f"{table}/{folder}")
-    _write_marker(spark, table, folder, None if mark is None else mark.isoformat())
+    write_batch(missing, table, _CLOSING_BATCH, _CLOSING_SLOT)
+    _write_marker(spark, table, f"level=0/slot={_CLOSING_SLOT}", None if mark is None else mark.isoformat())
 
 
 # --- jobs over a folder of landed tables ------------------------------------------------------------------
@@ -274,9 +289,8 @@ def _run_windows(spark: SparkSession, root: str, top: int | None) -> DataFrame:
 
     base = run_dir(spark, "hashtag-stream")
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    query = start_window_counts(
-        spark, root, table, checkpoint, top=top, glob="posts.parquet", available_now=True
-    )
+    query = start_window_counts(spark, root, table, checkpoint, top=top, glob="posts.parquet")
+    stop_when_idle(query)
     finish_window_counts(spark, query, root, table, top=top, glob="posts.parquet")
     return read_window_table(spark, table, ranked=top is not None)
 

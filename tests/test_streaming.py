@@ -10,6 +10,7 @@ from support import scale_dir, spark_rows
 
 from tessera.plans import hashtags as ht
 from tessera.sources.readers import read_table
+from tessera.streaming import batch_table
 from tessera.streaming import hashtags as sh
 
 
@@ -40,13 +41,13 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, top):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     for p in staged[:3]:
         shutil.copy(p, source)
-    first = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1)
+    first = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1, merge_every=2)
     first.awaitTermination()
     assert len(first.recentProgress) >= 3
     time.sleep(1)
     for p in staged[3:]:
         shutil.copy(p, source)
-    second = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1)
+    second = sh.start_window_counts(spark, str(source), table, ckpt, top=top, available_now=True, max_files=1, merge_every=2)
     sh.finish_window_counts(spark, second, str(source), table, top=top)
     sh.finish_window_counts(spark, second, str(source), table, top=top)
     got = spark_rows(sh.read_window_table(spark, table, ranked=top is not None))
@@ -110,3 +111,49 @@ def test_each_post_lands_once_across_restarts_and_repeated_deliveries(spark, tmp
             sh.start_post_landing(spark, str(source), table, ckpt, available_now=True).awaitTermination()
     want = read_table(spark, root, "posts").distinct()
     assert spark_rows(spark.read.parquet(table)) == spark_rows(want)
+
+
+def _interrupted(*_):
+    raise InterruptedError
+
+
+def test_batches_merge_while_written_and_survive_interrupted_merges(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    numbers = lambda batch: spark.range(batch * 10, batch * 10 + batch % 4)  # every fourth batch is empty
+    want: list[int] = []
+    for batch in range(30):
+        if batch in (2, 8, 17, 26):  # the process dies after the merged folder is written, and the batch is repeated
+            with monkeypatch.context() as broken:
+                broken.setattr(batch_table, "_record", _interrupted)
+                with pytest.raises(InterruptedError):
+                    batch_table.append_batch(numbers(batch), table, batch, merge_every=3)
+            assert sorted(r.id for r in batch_table.read_batches(spark, table, "id long").collect())[: len(want)] == want
+        batch_table.append_batch(numbers(batch), table, batch, merge_every=3)
+        if batch % 5 == 2:  # done, but the stream did not learn of it
+            batch_table.append_batch(numbers(batch), table, batch, merge_every=3)
+        want += range(batch * 10, batch * 10 + batch % 4)
+        assert sorted(r.id for r in batch_table.read_batches(spark, table, "id long").collect()) == want
+    assert sum(1 for path in (tmp_path / "table").glob("level=*/slot=*")) <= 3 * 3 + 1
+
+
+def test_a_running_stream_takes_posts_as_they_arrive_and_reports_its_batches(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    staged = _stage_chunks(root, str(tmp_path / "staged"), 3)
+    source, table = tmp_path / "source", str(tmp_path / "table")
+    source.mkdir()
+    query = sh.start_window_counts(spark, str(source), table, str(tmp_path / "ckpt"), merge_every=2, interval="5 seconds")
+    try:
+        for path in staged:
+            shutil.copy(path, source)
+            query.processAllAvailable()
+    finally:
+        sh.stop_when_idle(query)
+    report = sh.batch_report(spark, query).orderBy("batch_id").collect()
+    sh.finish_window_counts(spark, query, str(source), table)
+    posts = read_table(spark, root, "posts")
+    assert sum(r.input_rows for r in report) == posts.count() and len([r for r in report if r.input_rows]) == 3
+    # A batch starts with the next interval, or at once if the one before it took longer.
+    for before, after in zip(report, report[1:], strict=False):
+        assert (after.started - before.started).total_seconds() >= min(before.seconds, 4) or not after.input_rows
+    assert all(r.in_time == (r.seconds <= 5) and r.seconds > 0 for r in report)
+    assert spark_rows(sh.read_window_table(spark, table)) == spark_rows(ht.hashtag_window_counts(ht.hashtags(posts)))
