@@ -12,7 +12,7 @@ Each statistic is one or two aggregations over the whole table, never a pandas p
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,29 @@ def quantile_bounds(df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo:
     return quantiles(df, keys, cols, {"lo": lo, "hi": hi})
 
 
+def approximate_quantile_bounds(
+    df: DataFrame, keys: Sequence[str], cols: Sequence[str], lo: float = 0.1, hi: float = 0.9,
+    accuracy: int = 1000, exact_rows: int = 1000,
+) -> DataFrame:
+    """As ``quantile_bounds``, from one aggregation whose partial results merge before the shuffle.
+
+    Groups of more than ``exact_rows`` rows keep a quantile summary, whose bounds are values of the group at most a share of
+    1 / ``accuracy`` of its rows away from the wanted place. In smaller groups a single place can be a larger share than that,
+    so those count their values, which are few, and interpolate exactly.
+    """
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_rows")
+    sized = df.join(sizes, [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys])
+    wanted, small = F.array(F.lit(float(lo)), F.lit(float(hi))), F.col("_rows") <= exact_rows
+    found = sized.groupBy(*keys).agg(*[
+        F.coalesce(
+            F.percentile(F.when(small, F.col(c).cast("double")), wanted),
+            F.percentile_approx(F.when(~small, F.col(c).cast("double")), wanted, F.lit(accuracy)),
+        ).alias(c)
+        for c in cols
+    ])
+    return found.select(*keys, *[F.get(c, F.lit(i)).alias(f"{c}_{side}") for c in cols for i, side in enumerate(("lo", "hi"))])
+
+
 def quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """One row per group with ``{col}_{name}`` for each quantile in ``wanted`` (name to share), of non-null values.
 
@@ -86,12 +109,13 @@ def winsorized_means(
     cols: Sequence[str],
     lo: float = 0.1,
     hi: float = 0.9,
+    bounds: Callable[..., DataFrame] = quantile_bounds,
 ) -> DataFrame:
     """Per group, the mean of each column after clamping its values to the group's [lo, hi] quantiles.
 
-    No row is removed: values outside the bounds are moved onto them. NULL values are ignored.
+    No row is removed: values outside the bounds are moved onto them. NULL values are ignored. ``bounds`` finds the quantiles.
     """
-    bounds = quantile_bounds(df.select(*keys, *cols), keys, cols, lo, hi)
+    bounds = bounds(df.select(*keys, *cols), keys, cols, lo, hi)
     bounds = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in bounds.columns if c not in keys])
     rows = df.select(*keys, *cols)
     # NULL keys form a group in the aggregation, so they must also meet their bounds (a null-safe equi-join).

@@ -5,8 +5,8 @@ track position, album id), drop rows with no analysis, then keep the first row p
 fingerprint (tempo ignored), so a single that repeats an album track under another id counts once. Different
 display names never de-duplicate each other.
 
-The clean table is stored partitioned by artist: a run rewrites only its artists' partitions, and reading one
-artist touches only that partition.
+The clean table is stored in a fixed number of buckets by artist: a run rewrites only the buckets of its artists, in which
+other artists' rows stay as they are, and reading one artist opens only that artist's bucket.
 
 Statistics over "base rows" (clean rows with a full, valid release date from 1990, joined to the artists of
 one snapshot day) give yearly trends, the correlation matrix and per-artist winsorized profiles. Every one is
@@ -16,24 +16,34 @@ a grouped aggregation; the per-artist bounds and ranks are small tables joined b
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.dates import month_from_text, parse_full_date, year_from_text
 from tessera.functions.numeric import clip
 from tessera.operators.dedupe import keep_first
 from tessera.operators.ranking import dense_rank_desc
-from tessera.operators.stats import correlation_matrix, histograms, quantiles_long, winsorized_means
+from tessera.operators.stats import (
+    approximate_quantile_bounds,
+    correlation_matrix,
+    histograms,
+    quantile_bounds,
+    quantiles_long,
+    winsorized_means,
+)
 from tessera.plans.catalog import ALBUM_PAGES_FLATTEN_SQL, album_listings
 from tessera.session import ensure_checkpoint_dir, run_dir
-from tessera.sources.readers import read_partition, read_table
+from tessera.sources.readers import empty_table, read_partition, read_table
 from tessera.sources.schemas import AUDIO_FEATURES, FEATURES, FINGERPRINT, TRACK_FEATURES
 from tessera.sources.sinks import append_parquet, overwrite_partitions, write_parquet
 
 AS_OF = dt.date(2026, 11, 29)
 LISTING_ORDER = ["album_pos", "track_pos", "album_id"]
+STORE_BUCKETS = 64
 FIRST_YEAR = 1990
 PROFILE_YEAR = 2017
 TREND_YEAR = 2006
@@ -43,15 +53,12 @@ STRONG_CORRELATION = 0.65
 # --- the clean feature table ------------------------------------------------------------------------------
 
 
-def enrich_track_features(
-    tracks: DataFrame, audio: DataFrame, listings: DataFrame, keep_unlisted: bool = False
-) -> DataFrame:
+def enrich_track_features(tracks: DataFrame, audio: DataFrame, listings: DataFrame) -> DataFrame:
     """Landed feature rows built from their parts: one row per track of each album listed under an artist.
 
     ``tracks`` (track listings, copies allowed) meet the artist's album ``listings`` (``album_listings``) on
     (artist display name, album id), which adds the album name, release date and listing position; an album
-    listed twice under one name gives its tracks twice. A track whose album is not listed has no row, or one without
-    album values if ``keep_unlisted`` is set.
+    listed twice under one name gives its tracks twice. A track whose album is not listed has one row without album values.
     ``audio`` (one analysis row per track id) is left-joined by track id, so a track without analysis keeps
     NULL features; the cleaning drops it later. All three joins are equi-joins that Spark shuffles on their
     keys or broadcasts when a side turns out small.
@@ -60,7 +67,7 @@ def enrich_track_features(
         "artist", "album_id", "id", F.col("name").alias("track_name"), "track_pos", "duration_ms"
     ).distinct()
     albums = listings.select("artist", "album_id", "album_pos", F.col("name").alias("album"), "release_date")
-    listed = track_rows.join(albums, ["artist", "album_id"], "left" if keep_unlisted else "inner")
+    listed = track_rows.join(albums, ["artist", "album_id"], "left")
     return listed.join(audio.select(*AUDIO_FEATURES.fieldNames()), "id", "left").select(*TRACK_FEATURES.fieldNames())
 
 
@@ -76,33 +83,57 @@ def clean_track_features(features: DataFrame) -> DataFrame:
     return keep_first(analysed, ["artist", *FINGERPRINT], order).select(*TRACK_FEATURES.fieldNames())
 
 
-def store_track_features(clean: DataFrame, store: str) -> None:
-    """Write the clean rows partitioned by artist, replacing only the artists present in ``clean``."""
-    overwrite_partitions(clean, store, ["artist"])
+def _bucket(artist: Column) -> Column:
+    return F.pmod(F.xxhash64(artist), F.lit(STORE_BUCKETS)).cast("int")
+
 
+def store_track_features(clean: DataFrame, store: str, artists: DataFrame | None = None) -> None:
+    """Make the clean rows those of their artists in the store, leaving all other artists' rows as they are.
 
-def read_feature_store(spark: SparkSession, store: str) -> DataFrame:
-    stored = spark.read.schema(TRACK_FEATURES).parquet(store).select(*TRACK_FEATURES.fieldNames())
-    return stored.where(F.col("analysis_url").isNotNull())
+    ``artists`` names artists whose rows are replaced even if ``clean`` has none for them. The store has ``STORE_BUCKETS``
+    folders however many artists there are. Buckets with an artist of this run are written as a whole, sorted by artist so
+    that a lookup skips most of a bucket's files; the others are not touched.
+    """
+    spark = clean.sparkSession
+    ensure_checkpoint_dir(spark)
+    artists = (clean if artists is None else artists).select(F.col("artist").alias("_artist")).distinct()
+    touched = {row[0] for row in artists.select(_bucket(F.col("_artist"))).distinct().collect()}
+    old = read_feature_store(spark, store, touched)
+    # The old rows are read in full before their files are replaced.
+    kept = old.join(artists, F.col("artist").eqNullSafe(F.col("_artist")), "left_anti").checkpoint(eager=True)
+    rows = clean.select(*TRACK_FEATURES.fieldNames()).unionByName(kept).withColumn("bucket", _bucket(F.col("artist")))
+    overwrite_partitions(rows, store, ["bucket"], order=["artist"])
+    for bucket in touched - {row[0] for row in rows.select("bucket").distinct().collect()}:
+        clean.limit(0).select(*TRACK_FEATURES.fieldNames()).write.mode("overwrite").parquet(f"{store}/bucket={bucket}")
+
+
+def read_feature_store(spark: SparkSession, store: str, buckets: Collection[int] | None = None) -> DataFrame:
+    """The stored rows, of some buckets or of all; a store that was never written is empty."""
+    try:
+        stored = spark.read.schema(TRACK_FEATURES).parquet(store)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return empty_table(spark, TRACK_FEATURES)
+    chosen = stored if buckets is None or "bucket" not in stored.columns else stored.where(F.col("bucket").isin(*buckets))
+    return chosen.select(*TRACK_FEATURES.fieldNames())
 
 
 def read_artist_features(spark: SparkSession, store: str, artist: str) -> DataFrame:
-    """One artist's clean rows, read from that artist's folder alone (no listing of the other artists)."""
-    return read_partition(spark, store, TRACK_FEATURES, "artist", artist).where(F.col("analysis_url").isNotNull())
+    """One artist's clean rows, read from that artist's bucket alone (no listing of the others)."""
+    bucket = spark.range(1).select(_bucket(F.lit(artist))).first()[0]
+    schema = T.StructType([*TRACK_FEATURES.fields, T.StructField("bucket", T.IntegerType())])
+    rows = read_partition(spark, store, schema, "bucket", bucket)
+    return rows.where(F.col("artist") == artist).select(*TRACK_FEATURES.fieldNames())
 
 
 def build_track_features(spark: SparkSession, features: DataFrame, store: str) -> DataFrame:
     """Clean the landed rows, store them by artist, and return the whole store as it now reads.
 
-    Artists of this run replace their own partitions; other artists' partitions are returned unchanged. An artist
-    none of whose rows is left gets a partition with one row that has no analysis, which takes the place of older rows
-    and which readers skip: clean rows always have an analysis.
+    Artists of this run replace their own rows, also if none is left; other artists' rows are returned unchanged.
     """
     ensure_checkpoint_dir(spark)
-    clean = clean_track_features(features).checkpoint(eager=True)
-    gone = features.select("artist").distinct().join(clean.select("artist"), "artist", "left_anti")
-    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRACK_FEATURES.fields if f.name != "artist"]
-    store_track_features(clean.unionByName(gone.where(F.col("artist").isNotNull()).select("artist", *others)), store)
+    store_track_features(clean_track_features(features).checkpoint(eager=True), store, features)
     return read_feature_store(spark, store)
 
 
@@ -116,7 +147,7 @@ def build_missing_features(
     """
     ensure_checkpoint_dir(tracks.sparkSession)
     new = tracks.join(stored.select("artist").distinct(), "artist", "left_anti")
-    rows = enrich_track_features(new, audio, listings, keep_unlisted=True).where(F.col("analysis_url").isNotNull())
+    rows = enrich_track_features(new, audio, listings).where(F.col("analysis_url").isNotNull())
     order = [F.col("album_pos").isNull(), *LISTING_ORDER, "id"]
     clean = keep_first(rows, ["artist", *FINGERPRINT], order).select(*TRACK_FEATURES.fieldNames()).checkpoint(eager=True)
     store_track_features(clean, store)
@@ -179,11 +210,12 @@ BASE_COLUMNS = [
 # --- statistics -------------------------------------------------------------------------------------------
 
 
-def artist_feature_profile(base: DataFrame) -> DataFrame:
+def artist_feature_profile(base: DataFrame, approximate: bool = False) -> DataFrame:
     """Per artist active from 2017: winsorized mean (10th-90th percentile) of each feature and follower rank.
 
     The rank is the dense rank of followers (descending) over all base rows, taken before the year filter, so
-    ranks can have gaps. The bounds are exact for artists of any size.
+    ranks can have gaps. The bounds are exact, from a sort of all values, or ``approximate`` for large artists, from
+    quantile summaries that tasks merge.
     """
     # One row per artist (its followers on the snapshot day), materialized once: the rank and the artist ->
     # rank lookup both come from it, so the base rows are computed once here and once for the means.
@@ -195,7 +227,8 @@ def artist_feature_profile(base: DataFrame) -> DataFrame:
     ranks = dense_rank_desc(per_artist, "followers")
     artist_rank = per_artist.join(ranks, "followers").select("artist", "rank")
     recent = rows.where(F.col("year") >= PROFILE_YEAR)
-    means = winsorized_means(recent, ["artist"], FEATURES)
+    bounds = approximate_quantile_bounds if approximate else quantile_bounds
+    means = winsorized_means(recent, ["artist"], FEATURES, bounds=bounds)
     return means.join(artist_rank, "artist", "inner").select("artist", *FEATURES, "rank")
 
 
@@ -289,8 +322,7 @@ def artist_feature_profile_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_feature_profile_approx_query(spark: SparkSession, root: str) -> DataFrame:
-    """The profile for callers that accept approximate bounds; exact ones cost the same, so they get those."""
-    return artist_feature_profile(_base(spark, root))
+    return artist_feature_profile(_base(spark, root), approximate=True)
 
 
 def artist_feature_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
@@ -339,21 +371,17 @@ QUALIFY row_number() OVER (
 
 BUILD_TRACK_FEATURES_SQL = CLEAN_TRACK_FEATURES_SQL
 
-def _enriched_sql(unlisted: str) -> str:
-    return f"""
+TRACK_FEATURES_ENRICH_SQL = f"""
 WITH listings AS ({ALBUM_PAGES_FLATTEN_SQL}),
 t AS (SELECT DISTINCT artist, album_id, id, name AS track_name, track_pos, duration_ms FROM tracks)
 SELECT t.id, a.analysis_url, t.track_name, l.name AS album, l.release_date, t.album_id, t.artist,
        {", ".join(f"a.{c}" for c in FEATURES)}, a.loudness, a."key", a."mode", t.duration_ms, l.album_pos, t.track_pos
-FROM t {unlisted} JOIN listings l ON t.artist = l.artist AND t.album_id = l.album_id
+FROM t LEFT JOIN listings l ON t.artist = l.artist AND t.album_id = l.album_id
 LEFT JOIN audio_features a ON t.id = a.id
 """
 
-
-TRACK_FEATURES_ENRICH_SQL = _enriched_sql("INNER")
-
 MISSING_FEATURES_SQL = f"""
-SELECT * FROM ({_enriched_sql("LEFT")}) e
+SELECT * FROM ({TRACK_FEATURES_ENRICH_SQL}) e
 WHERE analysis_url IS NOT NULL AND artist NOT IN (SELECT artist FROM snapshots WHERE snapshot_date = DATE '2026-11-29')
 QUALIFY row_number() OVER (
   PARTITION BY artist, {", ".join(FINGERPRINT)} ORDER BY album_pos NULLS LAST, track_pos, album_id, id) = 1

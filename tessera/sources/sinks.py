@@ -52,15 +52,19 @@ def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.json(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str] = ()) -> None:
     """Replace exactly the partitions present in ``df`` and leave every other partition of ``path`` alone.
 
+    ``order`` names columns by which the rows of a partition are sorted, within its files and from file to file.
+
     Rows are range-partitioned on the partition columns plus a hash of the whole row before writing. The range
     boundaries come from a sample, so a small partition lands whole in one task (one file), while a partition
     holding a large share of the rows is cut into several tasks instead of one oversized writer.
     """
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    clustered = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+    clustered = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *order)], spread)
+    if order:
+        clustered = clustered.sortWithinPartitions(*partition_by, *order)
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

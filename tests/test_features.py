@@ -1,11 +1,19 @@
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from support import assert_same, duck, scale_dir
 
-from tessera.operators.stats import correlation_matrix, histograms, quantile_bounds, winsorized_means
+from tessera.operators.stats import (
+    approximate_quantile_bounds,
+    correlation_matrix,
+    histograms,
+    quantile_bounds,
+    winsorized_means,
+)
 from tessera.plans import features as feat
 from tessera.session import run_dir
 from tessera.sources.readers import read_table
@@ -48,6 +56,19 @@ def test_approximate_profile_within_tolerance(spark):
         assert row["rank"] == low[artist][-1]
 
 
+def test_approximate_bounds_of_large_and_small_groups(spark):
+    draw = np.random.default_rng(4)
+    groups = {"large": draw.exponential(size=40_000), "few": draw.normal(size=7), "mostly one": np.r_[np.zeros(5000), 1.0]}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("none", None)]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(9)
+    found = {r.k: (r.x_lo, r.x_hi) for r in approximate_quantile_bounds(df, ["k"], ["x"]).collect()}
+    assert found.pop("none") == (None, None)
+    for k, bounds in found.items():
+        for bound, share in zip(bounds, (0.1, 0.9), strict=True):
+            away = 0.01 if len(groups[k]) > 1000 else 0
+            assert np.quantile(groups[k], share - away) - 1e-12 <= bound <= np.quantile(groups[k], share + away) + 1e-12
+
+
 def test_quantiles_and_winsorized_mean_known_values(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)] + [("a", None)], "k string, x double")
     b = quantile_bounds(df, ["k"], ["x"]).first()
@@ -140,11 +161,16 @@ def test_store_rewrites_only_run_artists_and_lookup_prunes(spark, tmp_path):
     one = raw.where(F.col("artist") == raw.first()["artist"])
     feat.build_track_features(spark, one, store)
     assert feat.read_feature_store(spark, store).count() == first
+    assert len(list((tmp_path / "store").glob("*"))) <= feat.STORE_BUCKETS + 1
+    files = {path: path.stat().st_mtime_ns for path in (tmp_path / "store").glob("bucket=*/*.parquet")}
+    feat.store_track_features(feat.clean_track_features(one), store)
+    kept = [path for path, written in files.items() if path.exists() and path.stat().st_mtime_ns == written]
+    assert len({path.parent for path in files} - {path.parent for path in kept}) == 1
     name = raw.first()["artist"]
     lookup = feat.read_artist_features(spark, store, name)
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "artist" in plan
-    assert {r.artist for r in lookup.collect()} == {name}
+    assert {r.artist for r in lookup.collect()} == {name} and len({os.path.dirname(f) for f in lookup.inputFiles()}) == 1
 
 
 def test_publish_missing_is_idempotent(spark, tmp_path):
@@ -177,16 +203,19 @@ def test_enrichment_from_parts_then_cleaning(spark):
     )
     enriched = feat.enrich_track_features(tracks, audio, listings)
     assert enriched.columns == feat.TRACK_FEATURES.fieldNames()
-    got = sorted((r.artist, r.id, r.album_pos, r.track_pos, r.analysis_url, r.album, r.track_name) for r in enriched.collect())
+    columns = ["artist", "id", "album_pos", "track_pos", "analysis_url", "album", "track_name"]
+    got = [tuple(r) for r in enriched.select(*columns).orderBy("artist", "id", "album_pos").collect()]
     assert got == [
         ("A", "t1", 0, 0, "url1", "Album X", "one"),
         ("A", "t1", 3, 0, "url1", "Album X", "one"),
         ("A", "t2", 0, 1, None, "Album X", "two"),
         ("A", "t2", 3, 1, None, "Album X", "two"),
+        ("A", "t3", None, 0, "url3", None, "three"),
         ("a", "t1", 1, 0, "url1", "Album X", "one"),
     ]
     clean = feat.clean_track_features(enriched)
-    assert sorted((r.artist, r.id, r.album_pos) for r in clean.collect()) == [("A", "t1", 0), ("a", "t1", 1)]
+    # t3 sounds like t1; an album without a listing comes first in the landed order.
+    assert sorted((r.artist, r.id, r.album_pos) for r in clean.collect()) == [("A", "t3", None), ("a", "t1", 1)]
 
 
 def test_missing_features_skip_stored_artists_and_report_empty_ones(spark, tmp_path):
