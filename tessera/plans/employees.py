@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import concat_name
 from tessera.session import run_dir
 from tessera.sources.readers import read_table
+from tessera.sources.schemas import EMPLOYEES
 from tessera.sources.sinks import write_csv_report, write_parquet
 
 REPORT_SCHEMA = "id BIGINT, name STRING, steps_to_desk BIGINT"
@@ -74,6 +75,30 @@ def run_employee_etl(
     return written
 
 
+def parse_employee_records(records: DataFrame, record: str = "record") -> DataFrame:
+    """``id|first_name|second_name|floor`` records with their typed fields and whether they are ``good``.
+
+    A good record has exactly four fields, a whole number as id, a first name, and a whole number or nothing as floor; an
+    empty second name or floor is NULL. Names keep their spaces and line breaks.
+    """
+    fields = F.split(record, r"\|", -1)
+    number = lambda text: F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
+    first, floor = F.get(fields, F.lit(1)), F.get(fields, F.lit(3))
+    good = (F.size(fields) == 4) & number(fields[0]).isNotNull() & (first != "") & ((floor == "") | number(floor).isNotNull())
+    return records.select(
+        record, F.coalesce(good, F.lit(False)).alias("good"), number(F.get(fields, F.lit(0))).alias("id"),
+        first.alias("first_name"), F.nullif(F.get(fields, F.lit(2)), F.lit("")).alias("second_name"), number(floor).alias("floor"),
+    )
+
+
+def load_employee_records(records: DataFrame, table: str, rejects: str, record: str = "record") -> DataFrame:
+    """Write the good records as a typed table and the text of all others to ``rejects``; returns the table."""
+    parsed = parse_employee_records(records, record)
+    write_parquet(parsed.where(~F.col("good")).select(record), rejects)
+    write_parquet(parsed.where("good").select("id", "first_name", "second_name", "floor"), table)
+    return records.sparkSession.read.schema(EMPLOYEES).parquet(table)
+
+
 def employee_etl_query(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "employee-etl")
     return run_employee_etl(spark, read_table(spark, root, "employees"), f"{out}/csv", f"{out}/parquet")

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import safe_ratio
 from tessera.operators.ranking import top_k
 from tessera.plans.features import AS_OF, BASE_SQL, tracks_with_artist_popularity
+from tessera.session import run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import FEATURES
+from tessera.sources.sinks import write_parquet
 
 MIN_TRACKS = 60
 MIN_POPULARITY = 60
@@ -66,12 +68,12 @@ def feature_moments(df: DataFrame) -> dict[str, tuple[float | None, float | None
 
 
 def standardize(df: DataFrame, moments: dict[str, tuple[float | None, float | None]], prefix: str = "z_") -> DataFrame:
-    """z = (x - mean) / population sd; a constant feature (sd 0) gives 0 on every row."""
+    """z = (x - mean) / population sd; a constant feature gives 0 on every row, one without values NULL."""
     cols = []
     for f in FEATURES:
         mean, sd = moments[f]
         if sd is None or sd == 0 or mean is None:
-            cols.append(F.when(F.col(f).isNotNull(), F.lit(0.0)).alias(f"{prefix}{f}"))
+            cols.append(F.lit(None if mean is None else 0.0).cast("double").alias(f"{prefix}{f}"))
         else:
             cols.append(((F.col(f) - F.lit(mean)) / F.lit(sd)).alias(f"{prefix}{f}"))
     return df.select(*[c for c in df.columns if c not in FEATURES], *cols)
@@ -150,15 +152,39 @@ def forest_pipeline(trees: int = TREES, k: int = COMPONENTS, seed: int = SEED, d
     ])
 
 
-def train_and_predict(split: DataFrame, model_path: str | None = None, depth: int = DEPTH) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training rows (scaler and components included) and predict the test rows."""
-    train = split.where(F.col("split") == "train")
+def _predicted(scored: DataFrame) -> DataFrame:
+    return scored.select("artist", "id", "label", F.col("_prediction").cast("int").alias("prediction"))
+
+
+def train_and_predict(
+    split: DataFrame, model_path: str | None = None, depth: int = DEPTH
+) -> tuple[PipelineModel | None, DataFrame]:
+    """Fit on the training rows (scaler and components included) and predict the test rows.
+
+    With ``model_path`` the model is kept there, together with the artist it recognizes, for ``score_with_stored_model``.
+    Without training rows there is no model and no prediction.
+    """
+    # The same rows in the same order on every run, so that the trees draw the same samples.
+    train = split.where(F.col("split") == "train").repartition("artist", "id").sortWithinPartitions("artist", "id")
     test = split.where(F.col("split") == "test")
+    if train.isEmpty():
+        return None, test.limit(0).select("artist", "id", "label", F.col("label").alias("prediction"))
     model = forest_pipeline(depth=depth).fit(train)
     if model_path is not None:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(test)
-    return model, scored.select("artist", "id", "label", F.col("_prediction").cast("int").alias("prediction"))
+        model.write().overwrite().save(f"{model_path}/pipeline")
+        write_parquet(split.where("label = 1").select("artist").distinct(), f"{model_path}/recognized")
+    return model, _predicted(model.transform(test))
+
+
+def score_with_stored_model(base: DataFrame, model_path: str) -> DataFrame:
+    """Predictions of a kept model for the cohort of other base rows, such as another day's; nothing is trained.
+
+    ``label`` still marks the artist that the model was trained to recognize.
+    """
+    rows, spark = ml_cohort(base).drop("label"), base.sparkSession
+    recognized = spark.read.schema("artist string").parquet(f"{model_path}/recognized").withColumn("label", F.lit(1))
+    labelled = rows.join(F.broadcast(recognized), "artist", "left").fillna(0, ["label"])
+    return _predicted(PipelineModel.load(f"{model_path}/pipeline").transform(labelled))
 
 
 def prediction_metrics(predictions: DataFrame) -> DataFrame:
@@ -208,13 +234,24 @@ def cohort_split_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_forest_predictions_query(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.session import run_dir
-
     split = cohort_split(_cohort(spark, root)).checkpoint(eager=True)
     _model, predictions = train_and_predict(split, run_dir(spark, "forest") + "/model")
     return predictions
 
 
+def stored_classifier_scoring_query(spark: SparkSession, root: str) -> DataFrame:
+    """The model of the usual day, kept and loaded again, on the cohort of the earliest snapshot day."""
+    path = run_dir(spark, "stored-forest") + "/model"
+    model, predictions = train_and_predict(cohort_split(_cohort(spark, root)).checkpoint(eager=True), path)
+    snapshots = read_table(spark, root, "snapshots")
+    if model is None:
+        return predictions
+    first_day = snapshots.agg(F.min("snapshot_date")).first()[0]
+    return score_with_stored_model(
+        tracks_with_artist_popularity(read_table(spark, root, "track_features"), snapshots, first_day), path
+    )
+
+
 def genre_classifier_query(spark: SparkSession, root: str) -> DataFrame:
     return prediction_metrics(random_forest_predictions_query(spark, root))
 

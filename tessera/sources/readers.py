@@ -132,3 +132,14 @@ def scan_keyed_json(spark: SparkSession, path: str, value_type: T.DataType) -> D
     docs = spark.read.text(path, wholetext=True)
     parsed = docs.select(F.from_json("value", T.MapType(T.StringType(), value_type)).alias("doc"))
     return parsed.select(F.explode("doc").alias("key", "value"))
+
+
+def _decoded(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def read_named_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """Whole files ending in ``suffix`` as rows of ``name`` (as ``write_named_files`` was given it) and ``value``."""
+    files = spark.read.option("pathGlobFilter", f"*{suffix}").text(folder, wholetext=True)
+    listed = _decoded(F.col("_metadata.file_name"))
+    return files.select(_decoded(F.substr(listed, F.lit(1), F.length(listed) - len(suffix))).alias("name"), "value")

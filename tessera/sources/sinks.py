@@ -6,8 +6,12 @@ small, already aggregated reports. Everything else writes in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +82,27 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def file_name(name: str, suffix: str) -> str:
+    """A file name that holds any name: what a path or Spark's file listing can't take is written as %XX."""
+    return re.sub(r"^[._]|[\x00-\x1f\x7f/%:]", lambda found: f"%{ord(found[0]):02X}", name) + suffix
+
+
+def write_named_files(df: DataFrame, folder: str, name: str, text: str, suffix: str) -> int:
+    """Write each row's ``text`` to a file named after its ``name`` and return how many; tasks write in parallel.
+
+    A repeated task writes the same files again. ``sources.read_named_files`` recovers the names.
+    """
+    target = re.sub("^file:/+", "/", folder.rstrip("/"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(target)
+        system.create_dir(path, recursive=True)
+        for batch in batches:
+            for own, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                with system.open_output_stream(f"{path}/{file_name(own, suffix)}") as file:
+                    file.write(value.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)], pa.int64())], ["n"])
+
+    return df.select(name, text).mapInArrow(write, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

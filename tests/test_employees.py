@@ -61,3 +61,20 @@ def test_inputs_from_rows_pandas_and_rdd_agree(spark):
     frames[0].createOrReplaceTempView("staff")
     by_name = emp.employee_steps_sql(spark, spark.table("staff"), 21)
     assert sorted(tuple(r) for r in by_name.collect()) == expected
+
+
+def test_records_are_typed_and_bad_ones_keep_their_text(spark, tmp_path):
+    # Made-up staff records for the test, most of them malformed.
+    good = {
+        "1|Ann|Lee|2": (1, "Ann", "Lee", 2), "-2| Bo ||": (-2, " Bo ", None, None), "3|O'Neil|a\nb|007": (3, "O'Neil", "a\nb", 7),
+        "9223372036854775807|x|y|-1": (9223372036854775807, "x", "y", -1),
+    }
+    bad = [
+        "", "|||", "1|Ann|Lee", "1|Ann|Lee|2|", "x|Ann|Lee|2", "1||Lee|2", "1|Ann|Lee|3F", "9223372036854775808|a|b|1",
+        "1\n|a|b|1", " 1|a|b|1", "1|a|b|1.5", "+1|a|b|1", "1|a|b|99999999999999999999", "١|a|b|1", None,
+    ]
+    records = spark.createDataFrame([(text,) for text in [*good, *bad]], "record string")
+    table = emp.load_employee_records(records, str(tmp_path / "table"), str(tmp_path / "rejects"))
+    assert sorted(tuple(r) for r in table.collect()) == sorted(good.values())
+    rejected = [r.record for r in spark.read.parquet(str(tmp_path / "rejects")).collect()]
+    assert sorted(rejected, key=str) == sorted(bad, key=str)

@@ -64,3 +64,26 @@ def test_forest_beats_majority_on_held_out_rows(spark, tmp_path):
     majority = max(sum(r.label for r in rows), sum(1 - r.label for r in rows)) / len(rows)
     assert acc >= majority - 0.02
     assert (tmp_path / "model" / "stages").exists()
+
+
+def test_a_kept_model_scores_other_rows_like_the_first_time(spark, tmp_path):
+    base = ml.tracks_with_artist_popularity(*[ml.read_table(spark, scale_dir("sf0.01"), t) for t in ("track_features", "snapshots")])
+    split = ml.cohort_split(ml.ml_cohort(base)).checkpoint(eager=True)
+    _, tested = ml.train_and_predict(split, str(tmp_path / "model"), depth=5)
+    scored = {(r.artist, r.id): (r.label, r.prediction) for r in ml.score_with_stored_model(base, str(tmp_path / "model")).collect()}
+    first = {(r.artist, r.id): (r.label, r.prediction) for r in tested.collect()}
+    assert len(scored) == split.count() and first and all(scored[key] == found for key, found in first.items())
+
+
+def test_an_empty_cohort_has_no_model_and_no_predictions(spark):
+    split = ml.cohort_split(ml._cohort(spark, scale_dir("sf0.001")).limit(0))
+    model, predictions = ml.train_and_predict(split)
+    assert model is None and predictions.count() == 0
+    assert predictions.columns == ["artist", "id", "label", "prediction"]
+
+
+def test_a_constant_feature_is_zero_even_where_it_is_missing(spark):
+    rows = [("a", str(i), *[1.0 if i else None, None, *[float(i)] * 6], 0) for i in range(3)]
+    cohort = spark.createDataFrame(rows, "artist string, id string, " + ", ".join(f"{f} double" for f in FEATURES) + ", label int")
+    found = ml.feature_standardize(cohort).select(f"z_{FEATURES[0]}", f"z_{FEATURES[1]}").collect()
+    assert [tuple(r) for r in found] == [(0.0, None)] * 3
