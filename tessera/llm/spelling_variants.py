@@ -6,9 +6,12 @@ into the first group, the second, and so on. An edit adds a letter to at most on
 depth-first search follows equal counts and may once go to a count that is one higher and once to one that is one lower. The
 words at the leaves it reaches are compared letter by letter.
 
-The first levels of the trie divide the vocabulary among tasks. As many levels are used as it takes to keep every part under
-``PART_WORDS`` words, so a task's memory does not grow with the vocabulary. A word is looked up in every part that the two
-allowed steps can lead to; each part returns one row for it with the number of near words and the best one.
+One edit leaves the first or the last three letters of a long word as they are. So the vocabulary is dealt out by both, and
+each word is looked up only among those that begin or end like it. Where more than ``PART_WORDS`` words do, the first levels of
+the trie divide them further, as many as it takes, and a word is looked up in every part that the two allowed steps can lead
+to; a task's memory does not grow with the vocabulary. Words of each length have a trie of their own, since a longer word can
+only have a surplus and a shorter one a deficit. Each part returns one row per word with the number of near words and the
+best one.
 
 Words are runs of ASCII and Latin-1 letters of at least ``MIN_LETTERS`` letters that occur at least ``MIN_COUNT`` times in
 all texts; only A-Z are lower-cased. The most frequent near word (of several, the first in code-point order) is a word's form
@@ -22,6 +25,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from tessera.llm.common import documents, plain, slices
 from tessera.session import run_dir
 
 MIN_LETTERS = 6
+END_LETTERS = MIN_LETTERS // 2
 MIN_COUNT = 5
 DOMINANCE = 5
 GROUPS = 12
@@ -128,20 +133,46 @@ def build_trie(words: list[tuple[bytes, str, int]], level: int) -> list | dict:
     return {count: build_trie(below, level + 1) for count, below in children.items()}
 
 
-def search_trie(
-    node: list | dict, wanted: bytes, level: int, surplus: bool = True, deficit: bool = True
-) -> Iterator[tuple[bytes, str, int]]:
-    """Words with the ``wanted`` counts but for one ``surplus`` and one ``deficit`` letter, where allowed, and some others."""
+def search_trie(node: list | dict, wanted: bytes, level: int, surplus: bool, deficit: bool, found: list) -> None:
+    """Add to ``found`` the words with the ``wanted`` counts but for one letter more or fewer, where allowed, and some others."""
     if isinstance(node, list):
-        yield from node
+        found.extend(node)
         return
     count = wanted[level]
     if count in node:
-        yield from search_trie(node[count], wanted, level + 1, surplus, deficit)
+        search_trie(node[count], wanted, level + 1, surplus, deficit, found)
     if surplus and count + 1 in node:
-        yield from search_trie(node[count + 1], wanted, level + 1, False, deficit)
+        search_trie(node[count + 1], wanted, level + 1, False, deficit, found)
     if deficit and count - 1 in node:
-        yield from search_trie(node[count - 1], wanted, level + 1, surplus, False)
+        search_trie(node[count - 1], wanted, level + 1, surplus, False, found)
+
+
+class Part:
+    """The words that begin or end alike (``half``), arranged in one trie per word length."""
+
+    def __init__(self, words: list[tuple[bytes, str, int]], half: str, depth: int) -> None:
+        self.ends, self.depth = half[0] == ">", depth
+        by_length: dict[int, list] = {}
+        for word in words:
+            by_length.setdefault(len(word[1]), []).append(word)
+        self.tries = {length: build_trie(alike, depth) for length, alike in by_length.items()}
+
+    def near(self, word: str, path: bytes, surplus: bool = True, deficit: bool = True) -> list[tuple[int, str]]:
+        """The near words with their counts, negative; words that both begin and end alike count where they begin alike."""
+        size, found = len(word), []
+        for length, more, fewer in ((size, True, True), (size - 1, False, True), (size + 1, True, False)):
+            if length not in self.tries:
+                continue
+            reached: list[tuple[bytes, str, int]] = []
+            search_trie(self.tries[length], path, self.depth, more and surplus, fewer and deficit, reached)
+            if length == size:
+                found += [(-n, other) for _, other, n in reached if sum(map(ne, word, other)) == 1]
+            elif length < size and reached:
+                shorter = {word[:i] + word[i + 1 :] for i in range(size)}
+                found += [(-n, other) for _, other, n in reached if other in shorter]
+            else:
+                found += [(-n, other) for _, other, n in reached if one_edit_apart(word, other)]
+        return [x for x in found if x[1][:END_LETTERS] != word[:END_LETTERS]] if self.ends else found
 
 
 def reachable(start: bytes) -> list[bytes]:
@@ -162,7 +193,7 @@ def reachable(start: bytes) -> list[bytes]:
 
 
 def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
-    """Per ``word`` with a near one: how many are near (``n_near``) and the most frequent of them (``best``, ``best_n``)."""
+    """Per ``word`` (of ``MIN_LETTERS`` or more) with a near one: how many are near (``n_near``) and the most frequent of them (``best``, ``best_n``)."""
 
     @F.arrow_udf("binary")
     def path(words: pa.Array) -> pa.Array:
@@ -174,27 +205,27 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
 
     placed = words.select("word", "n", path("word").alias("path"))
     placed.write.parquet(folder := f"{run_dir(words.sparkSession, 'spelling')}/paths")
-    placed = words.sparkSession.read.parquet(folder)
-    for depth in range(1, GROUPS + 1):
+    halves = F.array(F.concat(F.lit("<"), F.left("word", F.lit(END_LETTERS))), F.concat(F.lit(">"), F.right("word", F.lit(END_LETTERS))))
+    placed = words.sparkSession.read.parquet(folder).withColumn("half", F.explode(halves))
+    for depth in range(GROUPS + 1):
         start = F.substring("path", 1, depth)
-        if not placed.groupBy(start).count().where(F.col("count") > part_words).head(1):
+        if not placed.groupBy("half", start).count().where(F.col("count") > part_words).head(1):
             break
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, trie = None, [], None
+        here, held, part = None, [], None
         for batch in batches:
             found = []
             for first in range(0, len(batch), 4096):
                 for row in batch.slice(first, 4096).to_pylist():
-                    if row["part"] != part:
-                        part, held, trie = row["part"], [], None
+                    if (row["half"], row["start"]) != here:
+                        here, held, part = (row["half"], row["start"]), [], None
                     if not row["asks"]:
                         held.append((row["path"], row["word"], row["n"]))
                         continue
-                    trie = build_trie(held, depth) if trie is None else trie
-                    taken = [a - b for a, b in zip(part, row["path"])]  # the steps that the way to this part has used up
-                    near = search_trie(trie, row["path"], depth, surplus=1 not in taken, deficit=-1 not in taken)
-                    near = [(-n, word) for _, word, n in near if one_edit_apart(word, row["word"])]
+                    part = Part(held, row["half"], depth) if part is None else part
+                    taken = [a - b for a, b in zip(row["start"], row["path"])]  # steps that the way to this part has used up
+                    near = part.near(row["word"], row["path"], surplus=1 not in taken, deficit=-1 not in taken)
                     if near:
                         found.append((row["word"], len(near), min(near)[1], -min(near)[0]))
             columns = list(zip(*found)) or [()] * 4
@@ -202,9 +233,9 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
             arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["word", "near", "best", "best_n"])
 
-    own = placed.select(start.alias("part"), F.lit(False).alias("asks"), "word", "n", "path")
-    asking = placed.select(F.explode(parts(start)).alias("part"), F.lit(True).alias("asks"), "word", "n", "path")
-    dealt = own.unionByName(asking).repartition("part").sortWithinPartitions("part", "asks")
+    own = placed.select("half", start.alias("start"), F.lit(False).alias("asks"), "word", "n", "path")
+    asking = placed.select("half", F.explode(parts(start)).alias("start"), F.lit(True).alias("asks"), "word", "n", "path")
+    dealt = own.unionByName(asking).repartition("half", "start").sortWithinPartitions("half", "start", "asks")
     found = dealt.mapInArrow(search, "word string, near long, best string, best_n long")
     best = F.min(F.struct((-F.col("best_n")).alias("rank"), "best"))
     found = found.groupBy("word").agg(F.sum("near").alias("n_near"), best.alias("top"))

@@ -55,7 +55,9 @@ def test_the_trie_reaches_every_near_word():
     words = [(levels(w), w, n) for w, n in vocabulary(1, "abcdeñ", 3000).items()]
     trie = build_trie(words, 0)
     for path, word, _ in words[::20]:
-        reached = {w for _, w, _ in search_trie(trie, path, 0) if one_edit_apart(w, word)}
+        reached: list = []
+        search_trie(trie, path, 0, True, True, reached)
+        reached = {w for _, w, _ in reached if one_edit_apart(w, word)}
         assert reached == {w for _, w, _ in words if one_edit_apart(w, word)}
 
 
