@@ -70,7 +70,7 @@ def _emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """Checked pattern matches by start, then kind; matches of different kinds may overlap."""
     spans = list(_emails(text))
-    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m[0].split("."))]
     spans += [(*m.span(), "card") for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= MAX_CARD and luhn(d)]
     spans += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -45,6 +45,12 @@ def test_checks_drop_failing_matches():
     ]
 
 
+def test_address_parts_of_any_length():
+    zeros = "0" * 5000
+    for text, found in [(f"1.2.3.{zeros}255", True), (f"{zeros}.0.0.1", True), (f"1.2.3.{zeros}256", False), ("1.2.3.4000", False)]:
+        assert [s[2] for s in pattern_spans(text) if s[2] == "ip"] == ["ip"] * found
+
+
 def test_gradients_equal_finite_differences():
     draw, tagger = np.random.default_rng(0), Tagger()
     tagger.parameters = {k: v.astype(float) for k, v in tagger.parameters.items()}
