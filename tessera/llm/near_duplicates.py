@@ -9,8 +9,8 @@ estimate the similarity before any text is read. A link counts only when the who
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. In every band one random member stands for
 the rest, and each set is first compared with the closest few of the members that stand for its bands. Then every pair is
-compared that shares a band, still lies in different groups and looks similar enough by its sketches; that finds the links
-left.
+compared that shares a band, still lies in different groups and looks similar enough by its sketches and by how many hash
+ranges hold an odd number of shingles in one set only; that finds the links left.
 
 A document without words is linked with nothing and is a group of its own. Repeated rows and rows that share an identifier
 are compared by their own texts. A row without an identifier takes part as well; a group in which no row has one has NULL
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, small, utf8, values
-from tessera.llm.shingle_sets import Links, row_key, shingles, still_apart
+from tessera.llm.shingle_sets import PARITY, Links, differ_little, parities, row_key, shingles, still_apart
 from tessera.session import run_dir
 
 SHINGLE = 3
@@ -61,19 +61,21 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sign(texts: pa.Array) -> pa.Array:
-    ids, sizes, signatures = [], [], []
+    ids, sizes, signatures, odd = [], [], [], [np.empty(0, np.int64)]
     for value in values(texts):
         own = shingles(value, SHINGLE)
         ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
         sizes.append(len(own))
         signatures.append(signature(own))
+        odd.append(parities(own))
     table = np.array(signatures, np.uint64).reshape(-1, 2 * PERMUTATIONS)
     bits = np.packbits((table >> np.uint64(28)).astype(np.uint8) & 1, axis=1).view(np.int64)
     used = np.array(sizes, np.int64) > 0
     keys = band_keys(table)[used].ravel()
     bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(used * BANDS)]), pa.int32()), pa.array(keys))
     columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bits[:, 0]), pa.array(bits[:, 1]), bands]
-    return pa.StructArray.from_arrays(columns, ["set_id", "size", "low", "high", "bands"])
+    columns += [pa.array(word) for word in np.concatenate(odd).reshape(-1, len(PARITY)).T]
+    return pa.StructArray.from_arrays(columns, ["set_id", "size", "low", "high", "bands", *PARITY])
 
 
 def _unlike(x: str, y: str) -> Column:
@@ -93,7 +95,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``kept`` marks the rows whose identifier stands for their group.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
-    sign = F.arrow_udf(_sign, "set_id long, size long, low long, high long, bands array<long>")
+    words = ", ".join(f"{name} long" for name in PARITY)
+    sign = F.arrow_udf(_sign, f"set_id long, size long, low long, high long, bands array<long>, {words}")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -104,7 +107,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     signed = stored(own.select("doc_id", "row", sign("text").alias("s")).select("doc_id", "row", "s.*"), "signatures")
 
     # One row stands for all with the same set.
-    sets = signed.where("size > 0").groupBy("set_id", "size", "low", "high").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    same = [F.min(name).alias(name) for name in ("size", "low", "high", *PARITY)]
+    sets = signed.where("size > 0").groupBy("set_id").agg(F.min("row").alias("row"), F.count("*").alias("n"), *same)
     sets = stored(sets, "sets")
     copied = small(sets.where("n > 1").select("set_id", F.col("row").alias("first")))
     distinct = signed.join(copied, "set_id", "left").where("first is null or row = first")
@@ -117,7 +121,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     met = stored(entries.join(shared.where("first <> last").select("band", "center"), "band"), "meetings")
 
     needed = sets.join(met.select("set_id").distinct(), "set_id", "left_semi")
-    needed = stored(needed.select("set_id", "row", F.struct("size", "low", "high").alias("sketch")), "needed")
+    needed = stored(needed.select("set_id", "row", F.struct("size", "low", "high").alias("sketch"), *PARITY), "needed")
     texts = own.join(small(needed.select("set_id", "row")), "row").select("set_id", "text")
 
     def sketched(pairs: DataFrame) -> DataFrame:
@@ -132,10 +136,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links.compare_closest(stored(sketched(pairs), "closest"))
 
     placed = still_apart(met.select("band", "set_id"), links.groups(), "band").join(needed.drop("row"), "set_id")
-    placed = stored(placed.select("band", "main", F.struct("set_id", "group", "sketch.*").alias("x")), "split")
+    placed = stored(placed.select("band", "main", F.struct("set_id", "group", "sketch.*", *PARITY).alias("x")), "split")
     apart = placed.where("x.group <> main").join(placed.select("band", F.col("x").alias("y")), "band")
-    apart = apart.where((F.col("x.group") != F.col("y.group")) & _plausible("x", "y"))
-    links.compare(apart.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+    x, y = F.col("x"), F.col("y")
+    apart = apart.where((x.group != y.group) & _plausible("x", "y") & differ_little(x, y, x["size"], y["size"], PERCENT))
+    links.compare(apart.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct())
 
     grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
     grouped = grouped.select("doc_id", "size", F.coalesce("group", "set_id").alias("group"))

@@ -19,6 +19,7 @@ from tessera.llm.components import connected_components
 RANGE_BITS = 6
 PART = 200
 CLOSEST = 3
+PARITY = ["p0", "p1", "p2", "p3"]
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -33,6 +34,23 @@ def row_key(doc_id: str | Column, text: str | Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """The ``PARITY`` words of a set: one bit for each of 256 hash ranges, whether an odd number of shingles falls into it."""
+    counts = np.bincount((own >> np.uint64(56)).view(np.int64), minlength=256)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles that share ``overlap`` have a Jaccard similarity of ``percent``."""
+    return 100 * overlap >= percent * (a + b - overlap)
+
+
+def differ_little(x: Column, y: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether the parities leave room for enough overlap: each hash range with unlike ones holds a shingle of one set only."""
+    unlike = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
+    return enough((a + b - unlike) / 2, a, b, percent)
+
+
 def _may_match(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether the counts by hash range leave room for enough overlap."""
     count = lambda x: np.bincount((x >> np.uint64(64 - RANGE_BITS)).view(np.int64), minlength=1 << RANGE_BITS)

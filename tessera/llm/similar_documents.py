@@ -27,13 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, small, utf8, values
-from tessera.llm.shingle_sets import Links, row_key, shingles, still_apart
+from tessera.llm.shingle_sets import PARITY, Links, differ_little, enough, parities, row_key, shingles, still_apart
 from tessera.session import run_dir
 
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
-PARITY = ["p0", "p1", "p2", "p3"]
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
@@ -55,10 +54,7 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> Column:
-    """Per text: ``set_id``, ``size``, the ``prefix`` shingles from rare to frequent, and the ``PARITY`` words.
-
-    Those hold one bit for each of 256 hash ranges: whether an odd number of the shingles falls into it.
-    """
+    """Per text: ``set_id``, ``size``, the ``prefix`` shingles from rare to frequent, and the ``PARITY`` words."""
     shared = spark.sparkContext.broadcast(frequencies)
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -68,8 +64,7 @@ def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> C
             size, seen = len(own), shared.value[(own % COUNTERS).view(np.int64)]
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
             prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
-            counts = np.bincount((own >> np.uint64(56)).view(np.int64), minlength=256)
-            odd.append(np.packbits(counts & 1).view(np.int64))
+            odd.append(parities(own))
             sizes.append(size)
             ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
         offsets = np.cumsum([len(p) for p in prefixes])
@@ -83,15 +78,8 @@ def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> C
     return F.arrow_udf(sign, f"set_id long, size long, prefix array<long>, {words}")(text)
 
 
-def _enough(overlap: Column, a: Column, b: Column) -> Column:
-    return 100 * overlap >= PERCENT * (a + b - overlap)
-
-
-def _differ_little(x: Column, y: Column) -> Column:
-    """Whether the parities leave room for enough overlap: each hash range with unlike ones holds a shingle of one set only."""
-    unlike = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
-    sizes = [F.shiftright(side["at"], 32) for side in (x, y)]
-    return _enough((sizes[0] + sizes[1] - unlike) / 2, *sizes)
+def _size(side: Column) -> Column:
+    return F.shiftright(side["at"], 32)
 
 
 def _room(x: Column, y: Column) -> Column:
@@ -100,9 +88,8 @@ def _room(x: Column, y: Column) -> Column:
     Similar sets share nothing before their first common shingle, so what follows it in both must be enough. That is asked
     of every meeting, within the join that makes it: a later meeting of a pair passes only if the first one does.
     """
-    size = lambda side: F.shiftright(side["at"], 32)
-    rest = lambda side: size(side) - side["at"].bitwiseAND(F.lit(0xFFFFFFFF))
-    return _enough(F.least(rest(x), rest(y)), size(x), size(y))
+    rest = lambda side: _size(side) - side["at"].bitwiseAND(F.lit(0xFFFFFFFF))
+    return enough(F.least(rest(x), rest(y)), _size(x), _size(y), PERCENT)
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,7 +138,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     split = stored(split.select("gram", "main", F.struct("set_id", "at", "group", *PARITY).alias("x")), "split")
     x, y = F.col("x"), F.col("y")
     apart = split.where(x.group != F.col("main")).join(split.select("gram", x.alias("y")), "gram")
-    apart = apart.where((x.group != y.group) & _room(x, y) & _differ_little(x, y))
+    apart = apart.where((x.group != y.group) & _room(x, y) & differ_little(x, y, _size(x), _size(y), PERCENT))
     links.compare(apart.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct())
 
     grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
