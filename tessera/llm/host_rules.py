@@ -23,6 +23,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_HOST_FAILURE_RATE = 0.6
 SYMBOLS = "#*$%&|<>"
+RESULTS = {
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host_failure_rate", "kept",
+}
 _GAP = r"[ \t\n\x0B\f\r]+"
 
 
@@ -34,40 +37,32 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_positions(words: Column) -> Column:
     """Starts of the three-word windows that occur at least twice.
 
-    Each window becomes one number: its hash in the high bits, its start in as many low bits as the text needs.
-    After sorting, equal windows are neighbours.
+    Windows are sorted by the hash of their words, so equal ones are neighbours.
     """
 
-    def starts(keys: Column, bits: Column) -> Column:
-        def again(key: Column, i: Column) -> Column:
-            own = F.call_function("shiftrightunsigned", key, bits)
-            near = lambda j: F.call_function("shiftrightunsigned", F.get(keys, j), bits)
-            return (own == F.coalesce(near(i - 1), F.lit(-1))) | (own == F.coalesce(near(i + 1), F.lit(-1)))
+    def starts(keys: Column) -> Column:
+        same = lambda key, j: F.coalesce(key["window"] == F.get(keys, j)["window"], F.lit(False))
+        again = F.filter(keys, lambda key, i: same(key, i - 1) | same(key, i + 1))
+        return F.transform(again, lambda key: key["start"])
 
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return F.transform(F.filter(keys, again), lambda key: key.bitwiseAND(mask))
-
-    def keyed(bits: Column) -> Column:
-        windows = F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
-        number = lambda w, i: F.call_function("shiftleft", F.xxhash64(w), bits).bitwiseOR(i.cast("long"))
-        return F.sort_array(F.transform(F.slice(windows, 1, F.size(words) - 2), number))
-
-    bits = F.length(F.bin(F.size(words)))
-    return F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(
-        _with(bits, lambda b: _with(keyed(b), lambda keys: starts(keys, b)))
-    )
+    windows = F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words)))
+    number = lambda w, i: F.struct(F.xxhash64(w).alias("window"), i.alias("start"))
+    keys = F.sort_array(F.transform(F.slice(windows, 1, F.size(words) - 2), number))
+    return F.when(F.size(words) < 3, F.array().cast("array<int>")).otherwise(_with(keys, starts))
 
 
 def document_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without their text, with the counts the rules use and ``base_failed``.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``; ``n_dup_lines``, lines with a word that
-    repeat an earlier line; ``n_repeat_words``, words inside three-word windows that occur more than once.
+    repeat an earlier line; ``n_repeat_words``, words inside three-word windows that occur more than once. Columns of
+    ``docs`` that have the name of a result of this module are replaced.
     """
+    own = [c for c in docs.columns if c != text and c.lower() not in RESULTS]
     body = F.col("_text")
     written = F.filter(F.split(body, "\n"), lambda line: F.trim(F.translate(line, "\t\x0b\f\r", "    ")) != "")
-    measured = docs.select(*[c for c in docs.columns if c != text], plain(text).alias("_text")).select(
-        *[c for c in docs.columns if c != text],
+    measured = docs.select(*own, plain(text).alias("_text")).select(
+        *own,
         F.array_remove(F.split(body, _GAP), "").alias("_words"),
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _with(written, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),

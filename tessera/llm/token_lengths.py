@@ -9,36 +9,22 @@ NULL and empty texts have length 0 and count as documents. An empty table has an
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
-from functools import lru_cache
 
-import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.byte_bpe import SPLIT_PATTERN, read_ranks, vocabulary
-from tessera.llm.common import documents, plain, values
+from tessera.llm.byte_bpe import Tokenizer, vocabulary
+from tessera.llm.common import documents
+from tessera.session import run_dir
 
 # Lengths per block: suffix sums run inside blocks in parallel, and over block totals in one small window.
 BLOCK = 1024
 
 
-@lru_cache(maxsize=2)
-def _encoding(digest: str, rank_file: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding(digest, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
-
-
 def token_length(spark: SparkSession, text: str | Column, rank_file: bytes) -> Column:
     """Tokens of each whole text; special-token strings are ordinary text."""
-    shared, digest = spark.sparkContext.broadcast(rank_file), hashlib.sha256(rank_file).hexdigest()
-
-    def measure(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(digest, shared.value)
-        return pa.array([len(encoding.encode_ordinary(text)) for text in values(texts)], pa.int64())
-
-    return F.arrow_udf(measure, "long")(plain(text))
+    return (F.octet_length(Tokenizer(spark, rank_file).encode(text)) / 4).cast("long")
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
@@ -48,7 +34,10 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     ``tokens_kept`` is the total when every document is cut at it; ``tokens`` is the uncut total.
     """
     counts = lengths.groupBy(F.col(length).cast("long").alias("n_tokens")).agg(F.count("*").alias("documents"))
-    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    # Both sums below start from the counts, which are written so that texts are encoded once.
+    stored = f"{run_dir(lengths.sparkSession, 'lengths')}/counts"
+    counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).write.parquet(stored)
+    counts = lengths.sparkSession.read.parquet(stored)
     blocks = counts.groupBy("block").agg(
         F.sum("documents").alias("block_documents"), F.sum(F.col("documents") * F.col("n_tokens")).alias("block_tokens")
     )

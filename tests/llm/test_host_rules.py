@@ -50,3 +50,16 @@ def test_equal_rates_and_empty_tables(spark):
     assert [r.rate for r in host_rates(judged).collect()] == [1.0, 1.0]
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judge_by_host(empty).count() == 0
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    rows = [(1, sentence(1, 80), "a", "old", "old", "old"), (2, None, "a", "old", "old", "old")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, N_Words string, kept string, host_failure_rate string")
+    assert {r.doc_id: (r.n_words, r.kept) for r in judge_by_host(docs).collect()} == {1: (80, True), 2: (0, False)}
+
+
+def test_repeats_in_a_very_long_text_are_exact(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    text = " ".join([*words, *words[:5]])
+    row = document_measures(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()[0]
+    assert (row.n_words, row.n_repeat_words) == (300_005, 10)

@@ -3,7 +3,7 @@ from __future__ import annotations
 from rows import ODD_TEXTS, frame
 from test_byte_bpe import reference
 
-from tessera.llm.byte_bpe import vocabulary
+from tessera.llm.byte_bpe import read_ranks, vocabulary
 from tessera.llm.token_lengths import length_histogram, length_quantile, token_length, tokens_within
 
 
@@ -30,3 +30,11 @@ def test_an_empty_table_has_an_empty_histogram(spark):
     histogram = length_histogram(spark.createDataFrame([], "n_tokens long"))
     assert histogram.count() == 0
     assert length_quantile(histogram, 0.5).collect()[0].n_tokens is None
+
+
+def test_very_long_runs_of_spaces_are_measured(spark):
+    docs = frame(spark, [" " * 2_000_000, "a" + " " * 2_000_000 + "b"])
+    ranks = read_ranks(vocabulary())
+    longest = max(n for n in range(1, 200) if b" " * n in ranks)
+    lengths = [r[0] for r in docs.orderBy("doc_id").select(token_length(spark, "text", vocabulary())).collect()]
+    assert lengths[0] >= 2_000_000 // longest and 0 <= lengths[1] - lengths[0] <= 3
