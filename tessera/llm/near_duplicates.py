@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, small, utf8, values
@@ -136,10 +136,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links.compare_closest(stored(sketched(pairs), "closest"))
 
     placed = still_apart(met.select("band", "set_id"), links.groups(), "band").join(needed.drop("row"), "set_id")
-    placed = stored(placed.select("band", "main", F.struct("set_id", "group", "sketch.*", *PARITY).alias("x")), "split")
+    placed = placed.withColumn("bands", F.collect_set("band").over(Window.partitionBy("set_id")))
+    placed = stored(placed.select("band", "main", F.struct("set_id", "group", "sketch.*", *PARITY, "bands").alias("x")), "split")
     apart = placed.where("x.group <> main").join(placed.select("band", F.col("x").alias("y")), "band")
     x, y = F.col("x"), F.col("y")
     apart = apart.where((x.group != y.group) & _plausible("x", "y") & differ_little(x, y, x["size"], y["size"], PERCENT))
+    # A pair comes out only in the first of the bands it shares.
+    apart = apart.where(F.col("band") == F.array_min(F.array_intersect(x.bands, y.bands)))
     links.compare(apart.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct())
 
     grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
