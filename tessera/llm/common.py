@@ -37,8 +37,12 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def slices(array: pa.Array, size: int = 256, limit: int = 1_000_000) -> Iterator[list]:
-    """The Python values of a text or binary array, up to ``size`` and about ``limit`` bytes at a time to keep memory flat."""
-    ends = np.cumsum(pc.binary_length(array).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    """The Python values of an array of texts, bytes or lists, up to ``size`` and about ``limit`` bytes or entries at a time.
+
+    That keeps memory flat.
+    """
+    lengths = pc.list_value_length(array) if pa.types.is_nested(array.type) else pc.binary_length(array)
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(array):
         full = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right"))

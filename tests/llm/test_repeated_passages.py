@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from rows import ODD_TEXTS, frame, sentence
 
+from tessera.llm.common import slices, values
 from tessera.llm.repeated_passages import remove_repeated_passages
 
 
@@ -37,3 +39,9 @@ def test_removals_equal_a_direct_search(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_lists_are_read_in_slices_like_texts():
+    lists = [[1, 2], None, [], [3] * 5, [4]]
+    array = pa.array(lists, pa.list_(pa.int64()))
+    assert list(values(array)) == lists and [len(some) for some in slices(array, limit=6)] == [3, 2]
