@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from rows import ODD_TEXTS, frame, sentence
 
 from tessera.llm.common import slices, values
-from tessera.llm.repeated_passages import remove_repeated_passages
+from tessera.llm.repeated_passages import remove_repeated_passages, repeated_passages_query
 
 
 def direct(texts: list[str | None]) -> list[tuple[int, int, str]]:
@@ -45,3 +46,11 @@ def test_lists_are_read_in_slices_like_texts():
     lists = [[1, 2], None, [], [3] * 5, [4]]
     array = pa.array(lists, pa.list_(pa.int64()))
     assert list(values(array)) == lists and [len(some) for some in slices(array, limit=6)] == [3, 2]
+
+
+def test_the_query_digests_what_stays_of_landed_documents(spark, tmp_path):
+    texts = [None, sentence(3, 60), "", f"new {sentence(3, 60)} end"]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(tuple(row) for row in repeated_passages_query(spark, str(tmp_path)).collect())
+    digest = lambda kept: hashlib.sha256(kept.encode()).hexdigest()
+    assert found == [(i, n, gone, digest(kept)) for i, (n, gone, kept) in enumerate(direct(texts))]
