@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.windows import sliding_window_counts
 from tessera.plans.hashtags import KEYWORD, LANGS, SLIDE_SECONDS, TOP, WINDOW_SECONDS, hashtags, keyword_posts, rank_windows
+from tessera.sources.readers import table_path
 from tessera.sources.schemas import POSTS
 from tessera.streaming.batch_table import MERGE_EVERY, append_batch, read_batches, write_batch
 
@@ -284,14 +285,23 @@ def finish_window_counts(
 # --- jobs over a folder of landed tables ------------------------------------------------------------------
 
 
+def _landed_posts(root: str) -> str:
+    """The posts table below ``root`` as a stream source.
+
+    The table may be one file or a folder of files. A stream takes a single file only by a pattern.
+    """
+    return f"{table_path(root, 'posts')[:-1]}[t]"
+
+
 def _run_windows(spark: SparkSession, root: str, top: int | None) -> DataFrame:
     from tessera.session import run_dir
 
     base = run_dir(spark, "hashtag-stream")
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    query = start_window_counts(spark, root, table, checkpoint, top=top, glob="posts.parquet")
+    source = _landed_posts(root)
+    query = start_window_counts(spark, source, table, checkpoint, top=top)
     stop_when_idle(query)
-    finish_window_counts(spark, query, root, table, top=top, glob="posts.parquet")
+    finish_window_counts(spark, query, source, table, top=top)
     return read_window_table(spark, table, ranked=top is not None)
 
 
@@ -307,17 +317,15 @@ def keyword_posts_stream_query(spark: SparkSession, root: str) -> DataFrame:
     from tessera.session import run_dir
 
     base = run_dir(spark, "keyword-posts")
-    query = start_keyword_posts(
-        spark, root, f"{base}/table", f"{base}/checkpoint", glob="posts.parquet", available_now=True
-    )
+    query = start_keyword_posts(spark, _landed_posts(root), f"{base}/table", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select("post_id", "ts", "text")
+    return spark.read.schema("post_id long, ts timestamp, text string").parquet(f"{base}/table")
 
 
 def posts_landing_stream_query(spark: SparkSession, root: str) -> DataFrame:
     from tessera.session import run_dir
 
     base = run_dir(spark, "post-landing")
-    query = start_post_landing(spark, root, f"{base}/table", f"{base}/checkpoint", glob="posts.parquet", available_now=True)
+    query = start_post_landing(spark, _landed_posts(root), f"{base}/table", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.schema(POSTS).parquet(f"{base}/table")

@@ -65,6 +65,22 @@ def test_registered_stream_queries_equal_batch(spark):
     assert spark_rows(sh.trending_hashtags_stream_query(spark, root)) == spark_rows(ht.trending_hashtags(tags))
 
 
+def test_registered_stream_queries_read_a_table_of_several_files(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    _stage_chunks(root, str(tmp_path / "posts.parquet"), 3)
+    posts, split = read_table(spark, root, "posts"), str(tmp_path)
+    kept = ht.keyword_posts(posts).select("post_id", "ts", "text")
+    assert sorted(spark_rows(sh.keyword_posts_stream_query(spark, split))) == sorted(spark_rows(kept))
+    assert spark_rows(sh.posts_landing_stream_query(spark, split)) == spark_rows(posts.distinct())
+    counts = ht.hashtag_window_counts(ht.hashtags(posts))
+    assert spark_rows(sh.hashtag_window_counts_stream_query(spark, split)) == spark_rows(counts)
+
+
+def test_no_kept_posts_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "posts.parquet").mkdir()
+    assert sh.keyword_posts_stream_query(spark, str(tmp_path)).collect() == []
+
+
 def test_keyword_posts_exactly_once_across_restart(spark, tmp_path):
     root = scale_dir("sf0.01")
     staged = _stage_chunks(root, str(tmp_path / "staged"), 4)
