@@ -161,7 +161,8 @@ def train_and_predict(
 ) -> tuple[PipelineModel | None, DataFrame]:
     """Fit on the training rows (scaler and components included) and predict the test rows.
 
-    With ``model_path`` the model is kept there, together with the artist it recognizes, for ``score_with_stored_model``.
+    With ``model_path``, a folder that must not exist yet, the model is kept there for ``score_with_stored_model``, together
+    with the artist it recognizes.
     Without training rows there is no model and no prediction.
     """
     # The same rows in the same order on every run, so that the trees draw the same samples.
@@ -171,7 +172,7 @@ def train_and_predict(
         return None, test.limit(0).select("artist", "id", "label", F.col("label").alias("prediction"))
     model = forest_pipeline(depth=depth).fit(train)
     if model_path is not None:
-        model.write().overwrite().save(f"{model_path}/pipeline")
+        model.save(model_path)
         write_parquet(split.where("label = 1").select("artist").distinct(), f"{model_path}/recognized")
     return model, _predicted(model.transform(test))
 
@@ -184,7 +185,7 @@ def score_with_stored_model(base: DataFrame, model_path: str) -> DataFrame:
     rows, spark = ml_cohort(base).drop("label"), base.sparkSession
     recognized = spark.read.schema("artist string").parquet(f"{model_path}/recognized").withColumn("label", F.lit(1))
     labelled = rows.join(F.broadcast(recognized), "artist", "left").fillna(0, ["label"])
-    return _predicted(PipelineModel.load(f"{model_path}/pipeline").transform(labelled))
+    return _predicted(PipelineModel.load(model_path).transform(labelled))
 
 
 def prediction_metrics(predictions: DataFrame) -> DataFrame:
