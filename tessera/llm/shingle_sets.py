@@ -45,10 +45,14 @@ def enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (a + b - overlap)
 
 
+def unlike_ranges(x: Column, y: Column) -> Column:
+    """How many hash ranges have unlike parities; each of them holds a shingle of one set only."""
+    return sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
+
+
 def differ_little(x: Column, y: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether the parities leave room for enough overlap: each hash range with unlike ones holds a shingle of one set only."""
-    unlike = sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
-    return enough((a + b - unlike) / 2, a, b, percent)
+    """Whether the parities leave room for enough overlap."""
+    return enough((a + b - unlike_ranges(x, y)) / 2, a, b, percent)
 
 
 def _may_match(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -103,24 +107,25 @@ class Links:
     def __init__(self, texts: DataFrame, folder: str, size: int, percent: int) -> None:
         self.texts, self.folder, self.size, self.percent = texts, folder, size, percent
         self.steps: list[int] = []
+        self._new: list[int] = []
         self._groups: DataFrame | None = None
 
-    def _read(self, kind: str) -> DataFrame:
-        return self.texts.sparkSession.read.parquet(*[f"{self.folder}/{kind}{i}" for i in self.steps])
+    def _read(self, kind: str, steps: list[int]) -> DataFrame:
+        return self.texts.sparkSession.read.parquet(*[f"{self.folder}/{kind}{i}" for i in steps])
 
     def compare(self, pairs: DataFrame) -> None:
         """Add the similar ones of the pairs ``a``-``b`` that were not compared before."""
         ends = [F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")]
         if self.steps:
-            pairs = pairs.select("a", "b", *ends).join(self._read("pairs").select(*ends), ["x", "y"], "left_anti")
+            pairs = pairs.select("a", "b", *ends).join(self._read("pairs", self.steps).select(*ends), ["x", "y"], "left_anti")
         step, read = len(self.steps), self.texts.sparkSession.read
         pairs.select("a", "b").write.parquet(f"{self.folder}/pairs{step}")
         confirmed(read.parquet(f"{self.folder}/pairs{step}"), self.texts, self.size, self.percent).write.parquet(
             f"{self.folder}/links{step}"
         )
         self.steps.append(step)
-        if not read.parquet(f"{self.folder}/links{step}").isEmpty():
-            self._groups = None
+        if self._groups is None or not read.parquet(f"{self.folder}/links{step}").isEmpty():
+            self._new.append(step)
 
     def compare_closest(self, pairs: DataFrame) -> None:
         """Compare each set ``b`` with the ``CLOSEST`` sets ``a`` that look least ``unlike``: few comparisons join most groups."""
@@ -128,16 +133,23 @@ class Links:
         self.compare(pairs.withColumn("place", place).where(F.col("place") <= CLOSEST))
 
     def groups(self) -> DataFrame:
-        """``set_id`` and ``group`` of every linked set."""
-        if self._groups is None:
-            self._groups = connected_components(self._read("links")).toDF("set_id", "group")
+        """``set_id`` and ``group`` of every linked set. New links join the groups known before."""
+        if self._new:
+            edges = self._read("links", self._new)
+            if self._groups is not None:
+                edges = edges.unionByName(self._groups.toDF("a", "b"))
+            self._groups, self._new = connected_components(edges).toDF("set_id", "group"), []
         return self._groups
 
 
 def still_apart(met: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-    """``met`` (sets that meet ``by`` some key) where more than one group holds the key, with ``group`` and the largest ``main``."""
+    """``met`` (sets that meet ``by`` some key) where more than one group holds the key.
+
+    Adds each set's ``group``, the largest one there as ``main``, and the number of ``holders`` of the key.
+    """
     placed = met.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     counts = placed.groupBy(by, "group").count()
     main = F.max_by("group", F.struct("count", "group")).alias("main")
-    split = counts.groupBy(by).agg(main, F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    split = counts.groupBy(by).agg(main, F.sum("count").alias("holders"), F.count("*").alias("groups"))
+    split = split.where("groups > 1").drop("groups")
     return placed.join(split, by)

@@ -7,7 +7,10 @@ still allow enough overlap. The last join asks first whether those counts are od
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. One set under each prefix shingle stands for
 the others there. Each set is first compared with the few of these that it meets most often, which joins most of a large
-group of near copies with few comparisons per member. Then pairs that meet in a prefix and are still in different groups are compared, which finds every link left.
+group of near copies with few comparisons per member. Sets left outside are near some members only: about ``FEW`` sets are
+drawn under each shingle, and each set left is compared with the closest of them. Then pairs that meet in a prefix and are
+still in different groups are compared, which finds every link left. A pair that shares one of the last ``EARLIER`` shingles
+before a meeting has met there already, so few pairs come out of that join more than once.
 
 Documents are compared by their own texts even if they share an identifier or have none; a group in which no row has an
 identifier has NULL for it. A text without words, or NULL, is linked with nothing.
@@ -23,16 +26,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, small, utf8, values
-from tessera.llm.shingle_sets import PARITY, Links, differ_little, enough, parities, row_key, shingles, still_apart
+from tessera.llm.shingle_sets import (
+    PARITY,
+    Links,
+    differ_little,
+    enough,
+    parities,
+    row_key,
+    shingles,
+    still_apart,
+    unlike_ranges,
+)
 from tessera.session import run_dir
 
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
+FEW = 16
+EARLIER = 4
+FIRST_MEETING = "not arrays_overlap(x.earlier, y.earlier)"
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
@@ -92,6 +108,14 @@ def _room(x: Column, y: Column) -> Column:
     return enough(F.least(rest(x), rest(y)), _size(x), _size(y), PERCENT)
 
 
+def _apart(left: DataFrame, others: DataFrame, also: str = "true") -> DataFrame:
+    """Sets ``b`` outside the main group of a shingle and ``a`` of other groups that may be similar, and how ``unlike`` they are."""
+    x, y, side = F.col("x"), F.col("y"), F.struct(*[name for name in left.columns if name not in ("gram", "main", "holders")])
+    pairs = left.where("group <> main").select("gram", side.alias("x")).join(others.select("gram", side.alias("y")), "gram")
+    pairs = pairs.where((x.group != y.group) & _room(x, y) & differ_little(x, y, _size(x), _size(y), PERCENT)).where(also)
+    return pairs.select(y.set_id.alias("a"), x.set_id.alias("b"), unlike_ranges(x, y).alias("unlike"))
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest identifier that links lead to, for every row."""
     spark = docs.sparkSession
@@ -134,12 +158,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     links = Links(texts, folder, SHINGLE, PERCENT)
     links.compare_closest(stored(pairs, "closest"))
 
-    split = still_apart(met.drop("x"), links.groups(), "gram").join(small(needed.drop("row")), "set_id")
-    split = stored(split.select("gram", "main", F.struct("set_id", "at", "group", *PARITY).alias("x")), "split")
-    x, y = F.col("x"), F.col("y")
-    apart = split.where(x.group != F.col("main")).join(split.select("gram", x.alias("y")), "gram")
-    apart = apart.where((x.group != y.group) & _room(x, y) & differ_little(x, y, _size(x), _size(y), PERCENT))
-    links.compare(apart.select(F.least(x.set_id, y.set_id).alias("a"), F.greatest(x.set_id, y.set_id).alias("b")).distinct())
+    odd, entry = small(needed.drop("row")), ["gram", "set_id", "at"]
+    left = stored(still_apart(met.select(*entry), links.groups(), "gram").join(odd, "set_id"), "left")
+    drawn = F.pmod(F.xxhash64("set_id", "gram"), F.ceil(F.col("holders") / FEW)) == 0
+    links.compare_closest(_apart(left, left.where(drawn)).distinct())
+
+    split = still_apart(left.select(*entry), links.groups(), "gram").join(odd, "set_id")
+    before = Window.partitionBy("set_id").orderBy("at").rowsBetween(-EARLIER, -1)
+    split = stored(split.withColumn("earlier", F.collect_list("gram").over(before)), "split")
+    pairs = _apart(split, split, FIRST_MEETING)
+    links.compare(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
     grouped = grouped.select("doc_id", "size", F.coalesce("group", "set_id").alias("group"))

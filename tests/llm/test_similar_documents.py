@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
 from rows import ODD_TEXTS, SCHEMA, edited, frame, sentence, similar_groups
 
 from tessera.llm import similar_documents as module
@@ -45,6 +46,20 @@ def test_one_copy_of_a_text_meets_others(spark, tmp_path, monkeypatch):
     assert meetings.groupBy("gram").count().where("count <> 2").isEmpty() and not meetings.isEmpty()
 
 
+def test_members_of_a_large_group_are_compared_with_few_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    draw, base = random.Random(3), sentence(5, 150)
+    texts = [edited(base, draw.randrange(6), draw) for _ in range(400)]
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == similar_groups(texts, 5, 75)
+    compared = spark.read.parquet(*map(str, tmp_path.glob("similar/pairs*"))).count()
+    assert compared < 12 * len(texts)
+    split = spark.read.parquet(f"{tmp_path}/similar/split")
+    met = module._apart(split, split, module.FIRST_MEETING).select("a", "b")
+    pairs = met.select(F.least("a", "b"), F.greatest("a", "b")).distinct()
+    assert met.count() < 4 * pairs.count()
+
+
 def test_shared_and_missing_identifiers_lose_no_link(spark):
     a, b = sentence(1, 50), sentence(2, 50)
     rows = [(1, a), (1, b), (1, b), (2, f"{b} end"), (None, f"{a} end"), (None, "alone"), (None, None)]
