@@ -34,9 +34,9 @@ def row_key(doc_id: str | Column, text: str | Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def parities(own: np.ndarray) -> np.ndarray:
-    """The ``PARITY`` words of a set: one bit for each of 256 hash ranges, whether an odd number of shingles falls into it."""
-    counts = np.bincount((own >> np.uint64(56)).view(np.int64), minlength=256)
+def parities(own: np.ndarray, bits: int = 8) -> np.ndarray:
+    """One bit for each of ``2 ** bits`` hash ranges, whether an odd number of shingles falls into it; ``PARITY`` names 8 bits' words."""
+    counts = np.bincount((own >> np.uint64(64 - bits)).view(np.int64), minlength=1 << bits)
     return np.packbits(counts & 1).view(np.int64)
 
 

@@ -3,14 +3,17 @@
 A document is the set of its distinct five-word shingles. Shingles are ordered from rare to frequent. Two sets that
 reach the wanted similarity must share one of the first few shingles in that order, so only documents that meet in such
 a prefix are compared, and only if their sizes, the places of the shared shingle and the shingle counts by hash range
-still allow enough overlap. The last join asks first whether those counts are odd or even, which fits in four words.
+still allow enough overlap. Whether those counts are odd or even fits in four words, which the joins by shingle ask first,
+and for finer ranges in a sketch of ``2 ** SKETCH_BITS`` bits. Texts are read only for pairs whose sketches leave room for enough
+overlap; no similar pair is ruled out.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. One set under each prefix shingle stands for
 the others there. Each set is first compared with the few of these that it meets most often, which joins most of a large
 group of near copies with few comparisons per member. Sets left outside are near some members only: about ``FEW`` sets are
 drawn under each shingle, and each set left is compared with the closest of them. Then pairs that meet in a prefix and are
 still in different groups are compared, which finds every link left. A pair that shares one of the last ``EARLIER`` shingles
-before a meeting has met there already, so few pairs come out of that join more than once.
+before a meeting has met there already, so few pairs come out of that join more than once. Most shared shingles have two
+holders only: the first join makes their one pair, so the later ones leave them out.
 
 Documents are compared by their own texts even if they share an identifier or have none; a group in which no row has an
 identifier has NULL for it. A text without words, or NULL, is linked with nothing.
@@ -48,6 +51,7 @@ PERCENT = 75
 COUNTERS = 1 << 18
 FEW = 16
 EARLIER = 4
+SKETCH_BITS = 10
 FIRST_MEETING = "not arrays_overlap(x.earlier, y.earlier)"
 
 
@@ -70,28 +74,31 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> Column:
-    """Per text: ``set_id``, ``size``, the ``prefix`` shingles from rare to frequent, and the ``PARITY`` words."""
+    """Per text: ``set_id``, ``size``, the ``prefix`` shingles from rare to frequent, ``sketch`` and the ``PARITY`` words."""
     shared = spark.sparkContext.broadcast(frequencies)
 
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, ids, prefixes, odd = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        sizes, ids, sketches, prefixes, odd = [], [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for value in values(texts):
             own = shingles(value, SHINGLE)
             size, seen = len(own), shared.value[(own % COUNTERS).view(np.int64)]
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
             prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
             odd.append(parities(own))
+            sketches.append(parities(own, SKETCH_BITS))
             sizes.append(size)
             ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
         offsets = np.cumsum([len(p) for p in prefixes])
         prefix = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))
         parity = [pa.array(word) for word in np.concatenate(odd).reshape(-1, len(PARITY)).T]
+        sketch = pa.array(sketches, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), prefix, *parity], ["set_id", "size", "prefix", *PARITY]
+            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), prefix, sketch, *parity],
+            ["set_id", "size", "prefix", "sketch", *PARITY],
         )
 
     words = ", ".join(f"{name} long" for name in PARITY)
-    return F.arrow_udf(sign, f"set_id long, size long, prefix array<long>, {words}")(text)
+    return F.arrow_udf(sign, f"set_id long, size long, prefix array<long>, sketch array<long>, {words}")(text)
 
 
 def _size(side: Column) -> Column:
@@ -116,6 +123,18 @@ def _apart(left: DataFrame, others: DataFrame, also: str = "true") -> DataFrame:
     return pairs.select(y.set_id.alias("a"), x.set_id.alias("b"), unlike_ranges(x, y).alias("unlike"))
 
 
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``-``b`` whose sketches leave room for enough overlap, each once, and how ``unlike`` the sketches are."""
+    pairs = pairs.select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.struct("size", "sketch").alias(f"{side}_set")), side)
+    x, y = F.col("a_set"), F.col("b_set")
+    differing = F.zip_with(x.sketch, y.sketch, lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    pairs = pairs.withColumn("unlike", F.aggregate(differing, F.lit(0), lambda total, n: total + n))
+    sizes = x["size"], y["size"]
+    return pairs.where(enough((sizes[0] + sizes[1] - F.col("unlike")) / 2, *sizes, PERCENT)).select("a", "b", "unlike")
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest identifier that links lead to, for every row."""
     spark = docs.sparkSession
@@ -130,10 +149,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     signed = own.select("doc_id", "row", _signatures(spark, _frequencies(docs, text), F.col("text")).alias("s"))
     signed = stored(signed.select("doc_id", "row", "s.*"), "signatures")
 
-    sets = signed.groupBy("set_id").agg(
-        F.min("row").alias("row"), F.count("*").alias("n"), *[F.min(name).alias(name) for name in PARITY]
-    )
-    sets = stored(sets, "sets")
+    same = [F.min(name).alias(name) for name in ("row", "size", "sketch", *PARITY)]
+    sets = stored(signed.groupBy("set_id").agg(F.count("*").alias("n"), *same), "sets")
     # One of several copies stands for all of them.
     copied = small(sets.where("n > 1").select("set_id", F.col("row").alias("first")))
     distinct = signed.join(copied, "set_id", "left").where("first is null or row = first")
@@ -142,32 +159,39 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     turn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
     entries = distinct.select("set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size"))
     entries = entries.select("gram", "set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at"))
+    # Dealt out by shingle once, for both the aggregation and the join.
+    entries = entries.where("gram is not null").repartition("gram")
     first = F.min(F.struct(turn.alias("turn"), "at")).alias("first")
-    shared = entries.groupBy("gram").agg(first, F.max(turn).alias("last")).where("first.turn <> last")
+    shared = entries.groupBy("gram").agg(first, F.max(turn).alias("last"), F.count("*").alias("n")).where("first.turn <> last")
     center = F.struct(F.col("first.turn").bitwiseXOR(F.xxhash64("gram")).alias("set_id"), "first.at").alias("x")
-    met = stored(entries.join(shared.select("gram", center), "gram"), "meetings")
+    met = stored(entries.join(shared.select("gram", center, (F.col("n") > 2).alias("more")), "gram"), "meetings")
 
-    needed = sets.drop("n").join(met.select("set_id").distinct(), "set_id", "left_semi")
-    needed = stored(needed, "needed")
-    texts = own.join(small(needed.select("row", "set_id")), "row").select("set_id", "text")
-
-    # Pairs that meet more often come first.
     y = F.struct("set_id", "at")
     pairs = met.where((F.col("x.set_id") != F.col("set_id")) & _room(F.col("x"), y))
-    pairs = pairs.groupBy(F.col("x.set_id").alias("a"), F.col("set_id").alias("b")).agg((-F.count("*")).alias("unlike"))
+    pairs = stored(_alike(pairs.select(F.col("x.set_id").alias("a"), F.col("set_id").alias("b")), sets), "closest")
+
+    # The one pair of a shingle with two holders is among these pairs if it may be similar.
+    met, entry = met.where("more"), ["gram", "set_id", "at"]
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(met.select("set_id")).distinct()
+    needed = stored(sets.select("set_id", "row").join(ends, "set_id", "left_semi"), "needed")
+    texts = own.join(small(needed), "row").select("set_id", "text")
     links = Links(texts, folder, SHINGLE, PERCENT)
-    links.compare_closest(stored(pairs, "closest"))
+    links.compare_closest(pairs)
 
-    odd, entry = small(needed.drop("row")), ["gram", "set_id", "at"]
+    odd = small(sets.select("set_id", *PARITY).join(met.select("set_id").distinct(), "set_id", "left_semi"))
     left = stored(still_apart(met.select(*entry), links.groups(), "gram").join(odd, "set_id"), "left")
     drawn = F.pmod(F.xxhash64("set_id", "gram"), F.ceil(F.col("holders") / FEW)) == 0
-    links.compare_closest(_apart(left, left.where(drawn)).distinct())
+    links.compare_closest(_alike(_apart(left, left.where(drawn)), sets))
 
     split = still_apart(left.select(*entry), links.groups(), "gram").join(odd, "set_id")
     before = Window.partitionBy("set_id").orderBy("at").rowsBetween(-EARLIER, -1)
     split = stored(split.withColumn("earlier", F.collect_list("gram").over(before)), "split")
-    pairs = _apart(split, split, FIRST_MEETING)
-    links.compare(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = _alike(_apart(split, split, FIRST_MEETING), sets).unionByName(pairs)
+    for side in ("a", "b"):
+        groups = links.groups().select(F.col("set_id").alias(side), F.col("group").alias(f"{side}_group"))
+        rest = rest.join(groups, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
+    rest = rest.where("a_group <> b_group")
+    links.compare(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     grouped = signed.select("doc_id", "set_id", "size").join(links.groups(), "set_id", "left")
     grouped = grouped.select("doc_id", "size", F.coalesce("group", "set_id").alias("group"))

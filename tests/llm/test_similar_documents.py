@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 from rows import ODD_TEXTS, SCHEMA, edited, frame, sentence, similar_groups
 
+from tessera.llm import shingle_sets
 from tessera.llm import similar_documents as module
 from tessera.llm.components import connected_components
 from tessera.llm.similar_documents import similar_documents
@@ -60,6 +61,29 @@ def test_members_of_a_large_group_are_compared_with_few_others(spark, tmp_path,
     assert met.count() < 4 * pairs.count()
 
 
+def test_texts_that_only_share_a_passage_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    monkeypatch.setattr(module, "COUNTERS", 1)  # as over many documents, where shared shingles do not look frequent
+    passages = [sentence(seed, 40) for seed in [*range(12), *range(12), 50, 50, 50, 50]]
+    texts = [f"{passage} {sentence(300 + i, 60)}" for i, passage in enumerate(passages)]
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == similar_groups(texts, 5, 75)
+    assert not spark.read.parquet(f"{tmp_path}/similar/meetings").isEmpty()
+    assert spark.read.parquet(*map(str, tmp_path.glob("similar/pairs*"))).isEmpty()
+    left = spark.read.parquet(f"{tmp_path}/similar/left").groupBy("gram").count()
+    assert not left.isEmpty() and left.where("count < 3").isEmpty()
+
+
+def test_the_last_comparison_alone_finds_every_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "CLOSEST", 0)
+    draw, texts = random.Random(4), []
+    for seed in range(10):
+        base = sentence(200 + seed, 120)
+        texts += [base] + [edited(base, draw.randrange(6), draw) for _ in range(seed % 5)]
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == similar_groups(texts, 5, 75)
+
+
 def test_shared_and_missing_identifiers_lose_no_link(spark):
     a, b = sentence(1, 50), sentence(2, 50)
     rows = [(1, a), (1, b), (1, b), (2, f"{b} end"), (None, f"{a} end"), (None, "alone"), (None, None)]
