@@ -35,7 +35,10 @@ def row_key(doc_id: str | Column, text: str | Column) -> Column:
 
 
 def parities(own: np.ndarray, bits: int = 8) -> np.ndarray:
-    """One bit for each of ``2 ** bits`` hash ranges, whether an odd number of shingles falls into it; ``PARITY`` names 8 bits' words."""
+    """One bit for each of ``2 ** bits`` hash ranges, whether an odd number of shingles falls into it.
+
+    ``PARITY`` names the words for 8 bits.
+    """
     counts = np.bincount((own >> np.uint64(64 - bits)).view(np.int64), minlength=1 << bits)
     return np.packbits(counts & 1).view(np.int64)
 
