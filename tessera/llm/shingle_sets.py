@@ -35,11 +35,12 @@ def row_key(doc_id: str | Column, text: str | Column) -> Column:
 
 
 def parities(own: np.ndarray, bits: int = 8) -> np.ndarray:
-    """One bit for each of ``2 ** bits`` hash ranges, whether an odd number of shingles falls into it.
+    """One bit for each of ``2 ** bits`` classes of hashes, whether an odd number of shingles falls into it.
 
+    The last bits of a hash are its class, so the halves of a longer result combine to the next shorter one by exclusive or.
     ``PARITY`` names the words for 8 bits.
     """
-    counts = np.bincount((own >> np.uint64(64 - bits)).view(np.int64), minlength=1 << bits)
+    counts = np.bincount((own & np.uint64((1 << bits) - 1)).view(np.int64), minlength=1 << bits)
     return np.packbits(counts & 1).view(np.int64)
 
 
@@ -49,7 +50,7 @@ def enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def unlike_ranges(x: Column, y: Column) -> Column:
-    """How many hash ranges have unlike parities; each of them holds a shingle of one set only."""
+    """How many classes of hashes have unlike parities; each of them holds a shingle of one set only."""
     return sum((F.bit_count(x[name].bitwiseXOR(y[name])) for name in PARITY), F.lit(0))
 
 
@@ -119,8 +120,9 @@ class Links:
     def compare(self, pairs: DataFrame) -> None:
         """Add the similar ones of the pairs ``a``-``b`` that were not compared before."""
         ends = [F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")]
+        pairs = pairs.select("a", "b", *ends).dropDuplicates(["x", "y"])  # two sets may each have chosen the other
         if self.steps:
-            pairs = pairs.select("a", "b", *ends).join(self._read("pairs", self.steps).select(*ends), ["x", "y"], "left_anti")
+            pairs = pairs.join(self._read("pairs", self.steps).select(*ends), ["x", "y"], "left_anti")
         step, read = len(self.steps), self.texts.sparkSession.read
         pairs.select("a", "b").write.parquet(f"{self.folder}/pairs{step}")
         confirmed(read.parquet(f"{self.folder}/pairs{step}"), self.texts, self.size, self.percent).write.parquet(

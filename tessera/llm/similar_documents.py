@@ -4,8 +4,9 @@ A document is the set of its distinct five-word shingles. Shingles are ordered f
 reach the wanted similarity must share one of the first few shingles in that order, so only documents that meet in such
 a prefix are compared, and only if their sizes, the places of the shared shingle and the shingle counts by hash range
 still allow enough overlap. Whether those counts are odd or even fits in four words, which the joins by shingle ask first,
-and for finer ranges in a sketch of ``2 ** SKETCH_BITS`` bits. Texts are read only for pairs whose sketches leave room for enough
-overlap; no similar pair is ruled out.
+and for finer classes in a sketch of ``2 ** SKETCH_BITS`` bits, or of a bit per shingle at least in larger sets, which would
+all look alike in a short one. Texts are read only for pairs whose sketches leave room for enough overlap; no similar pair is
+ruled out.
 
 Only the groups are wanted, so not all pairs are made. Equal sets are one node. One set under each prefix shingle stands for
 the others there. Each set is first compared with the few of these that it meets most often, which joins most of a large
@@ -18,8 +19,9 @@ holders only: the first join makes their one pair, so the later ones leave them
 Documents are compared by their own texts even if they share an identifier or have none; a group in which no row has an
 identifier has NULL for it. A text without words, or NULL, is linked with nothing.
 
-The order comes from counts in ``COUNTERS`` hashed counters over all documents, a table of fixed size. A shared counter
-can only make a rare shingle look frequent, which costs time and loses nothing.
+The order comes from counts in ``COUNTERS`` hashed counters over all documents, a table of fixed size. Most shingles occur
+once and would fill every counter of a large table, so that frequent ones no longer stand out. Each task therefore counts
+only what repeats among ``TOGETHER`` shingles. A wrong count only changes the order, which costs time and loses nothing.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ from tessera.session import run_dir
 SHINGLE = 5
 PERCENT = 75
 COUNTERS = 1 << 18
+TOGETHER = 1 << 21
 FEW = 16
 EARLIER = 4
 SKETCH_BITS = 10
@@ -56,13 +59,23 @@ FIRST_MEETING = "not arrays_overlap(x.earlier, y.earlier)"
 
 
 def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
-    """How many documents hold a shingle, by hashed counter."""
+    """About how many documents hold a repeated shingle, by hashed counter; shingles that occur once count nothing."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts, held, size = np.zeros(COUNTERS, np.int64), [np.empty(0, np.uint64)], 0
+
+        def add() -> None:
+            met, n = np.unique(np.concatenate(held), return_counts=True)
+            np.add.at(counts, (met[n > 1] % COUNTERS).view(np.int64), n[n > 1])
+
         for batch in batches:
             for value in values(batch.column(0)):
-                np.add.at(counts, (shingles(value, SHINGLE) % COUNTERS).view(np.int64), 1)
+                held.append(shingles(value, SHINGLE))
+                size += len(held[-1])
+                if size >= TOGETHER:
+                    add()
+                    held, size = held[:1], 0
+        add()
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
@@ -85,7 +98,7 @@ def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> C
             keep = size - -(-size * PERCENT // 100) + 1 if size else 0
             prefixes.append((own[np.lexsort((own, seen))[:keep]] >> np.uint64(24)).view(np.int64))
             odd.append(parities(own))
-            sketches.append(parities(own, SKETCH_BITS))
+            sketches.append(parities(own, max(SKETCH_BITS, size.bit_length())))
             sizes.append(size)
             ids.append(int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True))
         offsets = np.cumsum([len(p) for p in prefixes])
@@ -123,13 +136,21 @@ def _apart(left: DataFrame, others: DataFrame, also: str = "true") -> DataFrame:
     return pairs.select(y.set_id.alias("a"), x.set_id.alias("b"), unlike_ranges(x, y).alias("unlike"))
 
 
+def _folded(sketch: Column, words: Column) -> Column:
+    """A sketch, or one of twice the length folded to ``words`` words: its halves are classes that the shorter one joins."""
+    halves = F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words)
+    return F.when(F.size(sketch) > words, F.zip_with(*halves, lambda v, w: v.bitwiseXOR(w))).otherwise(sketch)
+
+
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``-``b`` whose sketches leave room for enough overlap, each once, and how ``unlike`` the sketches are."""
     pairs = pairs.select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.struct("size", "sketch").alias(f"{side}_set")), side)
     x, y = F.col("a_set"), F.col("b_set")
-    differing = F.zip_with(x.sketch, y.sketch, lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    # The sizes of sets that may be similar are so close that one sketch has at most twice the length of the other.
+    words = F.least(F.size(x.sketch), F.size(y.sketch))
+    differing = F.zip_with(_folded(x.sketch, words), _folded(y.sketch, words), lambda v, w: F.bit_count(v.bitwiseXOR(w)))
     pairs = pairs.withColumn("unlike", F.aggregate(differing, F.lit(0), lambda total, n: total + n))
     sizes = x["size"], y["size"]
     return pairs.where(enough((sizes[0] + sizes[1] - F.col("unlike")) / 2, *sizes, PERCENT)).select("a", "b", "unlike")

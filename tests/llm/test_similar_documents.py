@@ -74,6 +74,24 @@ def test_texts_that_only_share_a_passage_are_not_read_again(spark, tmp_path, mon
     assert not left.isEmpty() and left.where("count < 3").isEmpty()
 
 
+def test_long_texts_that_only_share_a_passage_are_not_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "run_dir", lambda spark, label: f"{tmp_path}/{label}")
+    passage, base = sentence(1, 1500), sentence(2, 4098)
+    texts = [f"{passage} {sentence(300 + i, 2400 + 40 * i)}" for i in range(12)] + [base, f"{base} and some words more"]
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == similar_groups(texts, 5, 75) and rows[13][1] == 12
+    assert not spark.read.parquet(f"{tmp_path}/similar/meetings").isEmpty()
+    assert spark.read.parquet(*map(str, tmp_path.glob("similar/pairs*"))).count() == 1
+
+
+def test_shingles_that_occur_once_do_not_hide_frequent_ones(spark):
+    passage = sentence(1, 20)
+    texts = [sentence(100 + i, 300) for i in range(40)] + [f"{passage} {sentence(200 + i, 90)}" for i in range(40)]
+    counts = module._frequencies(frame(spark, texts).coalesce(1), "text")
+    shared = shingle_sets.shingles(passage.encode(), 5) % module.COUNTERS
+    assert counts.sum() == 40 * 16 and (counts[shared.astype(int)] >= 40).all()
+
+
 def test_the_last_comparison_alone_finds_every_link(spark, monkeypatch):
     monkeypatch.setattr(shingle_sets, "CLOSEST", 0)
     draw, texts = random.Random(4), []
