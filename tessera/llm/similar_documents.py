@@ -62,20 +62,25 @@ def _frequencies(docs: DataFrame, text: str) -> np.ndarray:
     """About how many documents hold a repeated shingle, by hashed counter; shingles that occur once count nothing."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held, size = np.zeros(COUNTERS, np.int64), [np.empty(0, np.uint64)], 0
+        counts, held, size = np.zeros(COUNTERS, np.int64), np.empty(TOGETHER, np.uint64), 0
 
-        def add() -> None:
-            met, n = np.unique(np.concatenate(held), return_counts=True)
-            np.add.at(counts, (met[n > 1] % COUNTERS).view(np.int64), n[n > 1])
+        def add(met: np.ndarray) -> None:
+            met.sort()
+            same = met[1:] == met[:-1]
+            again = met[np.append(same, False) | np.append(False, same)] if len(met) else met
+            np.add.at(counts, (again % COUNTERS).view(np.int64), 1)
 
         for batch in batches:
             for value in values(batch.column(0)):
-                held.append(shingles(value, SHINGLE))
-                size += len(held[-1])
-                if size >= TOGETHER:
-                    add()
-                    held, size = held[:1], 0
-        add()
+                own = shingles(value, SHINGLE)
+                while len(own):
+                    some, own = own[: TOGETHER - size], own[TOGETHER - size :]
+                    held[size : size + len(some)] = some
+                    size += len(some)
+                    if size == TOGETHER:
+                        add(held)
+                        size = 0
+        add(held[:size])
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 

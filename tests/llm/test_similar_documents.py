@@ -84,12 +84,15 @@ def test_long_texts_that_only_share_a_passage_are_not_read_again(spark, tmp_path
     assert spark.read.parquet(*map(str, tmp_path.glob("similar/pairs*"))).count() == 1
 
 
-def test_shingles_that_occur_once_do_not_hide_frequent_ones(spark):
+def test_shingles_that_occur_once_do_not_hide_frequent_ones(spark, monkeypatch):
     passage = sentence(1, 20)
     texts = [sentence(100 + i, 300) for i in range(40)] + [f"{passage} {sentence(200 + i, 90)}" for i in range(40)]
     counts = module._frequencies(frame(spark, texts).coalesce(1), "text")
     shared = shingle_sets.shingles(passage.encode(), 5) % module.COUNTERS
     assert counts.sum() == 40 * 16 and (counts[shared.astype(int)] >= 40).all()
+    monkeypatch.setattr(module, "TOGETHER", 5000)  # less than all texts have together
+    counts = module._frequencies(frame(spark, texts).coalesce(1), "text")
+    assert 38 * 16 <= counts.sum() <= 40 * 16
 
 
 def test_the_last_comparison_alone_finds_every_link(spark, monkeypatch):
