@@ -230,7 +230,8 @@ class Tokenizer:
             codec = _codec(digest, shared.value)
             try:
                 for texts in batches:
-                    yield pa.array([ids for some in slices(texts) for ids in codec.encode(some)], pa.binary())
+                    for some in slices(texts):  # each goes out at once: a whole batch of identifiers takes much memory
+                        yield pa.array(codec.encode(some), pa.binary())
             finally:
                 codec.forget()  # the Python worker outlives its task
 
