Exact quantiles: read the rows once, and sort them without a second join

Symptom: artist_feature_quantiles moved about 500 MB through shuffles for 30 MB of track features.
Evidence: The clean rows were computed twice, the second time only to keep artists without values; the sorted values went through one more shuffle to meet their group's size; and keep-first carried every row twice, as the row and as what it is ordered by.
Fix: NULL values stay in the count as zero, which keeps such artists. Running totals now start anew per group and give the group's total too, so only the few groups that cross partitions are looked up. Keep-first takes the smallest row itself unless it has nested columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 715 s, shuffle 5.63 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.30 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 411 -> 478 MB; at 6 GB of input CPU 4261 -> 2968 s, shuffle 34.20 -> 20.26 GB, spill 0.49 -> 0.00 GB, read 3.62 -> 1.81 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 773 -> 605 MB; with hot keys, at 1 GB of input CPU 950 -> 787 s, shuffle 5.59 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 478 -> 512 MB.

@@ -1,6 +1,6 @@
 """Order-aware de-duplication.
 
-"Keep the first row per key" is written as an aggregation with ``min_by`` / ``max_by`` over a struct of the
+"Keep the first row per key" is written as an aggregation with ``min`` / ``max`` over a struct of the
 row, not as ``row_number()`` over a window. The aggregation combines on the map side, so a key that holds a
 third of all rows is reduced before the shuffle instead of being sorted whole in one task.
 """
@@ -20,14 +20,20 @@ def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], first: bool) -> DataFrame:
     payload = [c for c in df.columns if c not in keys]
-    # Order by the given columns, then by every other column, so the choice is deterministic even when the
-    # order columns tie.
-    tiebreak = [F.col(c) for c in payload if isinstance(df.schema[c].dataType, T.AtomicType)]
-    rank_key = F.struct(*_as_cols(order), *tiebreak)
-    chooser = F.min_by if first else F.max_by
     if not payload:
         return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(chooser(F.struct(*[F.col(c) for c in payload]), rank_key).alias("_row"))
+    # Order by the given columns, then by every other column, so the choice is deterministic even when the
+    # order columns tie.
+    comparable = [c for c in payload if isinstance(df.schema[c].dataType, T.AtomicType)]
+    names = [c if isinstance(c, str) and c in payload else f"_order_{i}" for i, c in enumerate(order)]
+    given = [c.alias(name) for c, name in zip(_as_cols(order), names)]
+    rank_key = F.struct(*given, *[F.col(c) for c in comparable if c not in names])
+    if comparable == payload:
+        # What the rows are ordered by is the whole row, so it need not travel a second time.
+        row = F.min(rank_key) if first else F.max(rank_key)
+    else:
+        row = (F.min_by if first else F.max_by)(F.struct(*[F.col(c) for c in payload]), rank_key)
+    picked = df.groupBy(*keys).agg(row.alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in payload]).select(
         *df.columns
     )

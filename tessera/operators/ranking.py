@@ -41,19 +41,31 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     return joined.select(*df.columns, (F.col("_offset") + local + F.lit(1)).cast("long").alias(name))
 
 
-def with_running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the running total of ``amount`` in ``order``, which must be a total order.
+def with_running_total(
+    df: DataFrame, order: Sequence[str], amount: str, name: str, within: Sequence[str] = (), whole: str = "_whole"
+) -> DataFrame:
+    """Add the running total of ``amount`` in ``order``, which must be a total order, and as ``whole`` the last of them.
 
-    Like ``with_position``: totals run within the partitions of one sort, and each partition adds those before it.
+    Totals start anew in every group of ``within``, the first columns of ``order``. Like ``with_position``: they run within
+    the partitions of one sort. Only groups that go on in another partition need the sums found there, which are at most two
+    rows per partition and are broadcast.
     """
     ensure_checkpoint_dir(df.sparkSession)
     placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy("_part").agg(F.sum(amount).alias("_sum"))
-    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
-    running = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order))
-    totals = placed.withColumn(name, running).join(F.broadcast(offsets), "_part")
-    return totals.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
+    piece, group = Window.partitionBy("_part", *within).orderBy(*order), Window.partitionBy(*within)
+    sums = placed.groupBy("_part", *within).agg(F.sum(amount).alias("_sum"))
+    before = F.sum("_sum").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    sums = sums.select(
+        F.col("_part").alias("_in"), *[F.col(k).alias(f"_in_{k}") for k in within], before.alias("_before"),
+        F.sum("_sum").over(group).alias("_all"), F.count("*").over(group).alias("_parts"),
+    )
+    same = [F.col("_part") == F.col("_in"), *[F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in within]]
+    every = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = placed.select("*", F.sum(amount).over(piece).alias(name), F.sum(amount).over(every).alias(whole))
+    totals = totals.join(F.broadcast(sums.where("_parts > 1")), same, "left")
+    return totals.select(
+        *df.columns, (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name), F.coalesce("_all", whole).alias(whole)
+    )
 
 
 def dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:

@@ -56,23 +56,19 @@ def quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str], wanted: M
     Quantiles interpolate linearly at position p(n - 1) of the sorted values. Equal values are counted first, so a
     value that fills most of a group is one row. The counted values are sorted as a whole and given running totals; a
     value covers the positions up to its total, and each group's few wanted positions pick theirs. No group is gathered in
-    one task, whatever its size.
+    one task, whatever its size. NULL counts as no value, but keeps the row of a group that has nothing else.
     """
     group = [*keys, "_column"]
-    values = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
-    long = values.unpivot(list(keys), list(cols), "_column", "_v").where(F.col("_v").isNotNull())
-    totals = with_running_total(long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_n")), [*group, "_v"], "_n", "_end")
-    spans = totals.groupBy(*group).agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
-    spans = spans.select(*[F.col(k).alias(f"_g{k}") for k in group], "_start", "_size")
-    placed = totals.join(spans, [totals[k].eqNullSafe(F.col(f"_g{k}")) for k in group])
-    last = F.col("_end") - F.col("_start")
-    holds = lambda place: (place >= last - F.col("_n")) & (place < last)
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    counted = df.select(*keys, F.posexplode(values).alias("_column", "_v")).groupBy(*group, "_v").agg(F.count("_v").alias("_n"))
+    totals = with_running_total(counted, [*group, "_v"], "_n", "_end", group, "_size")
+    holds = lambda place: (place >= F.col("_end") - F.col("_n")) & (place < F.col("_end"))
     picked = []
     for p in wanted.values():
         place = (F.col("_size") - 1).cast("double") * F.lit(float(p))
         picked.append([F.max(F.when(holds(at), F.col("_v"))) for at in (F.floor(place), F.ceil(place))] + [F.max(place)])
     names = [f"_{side}{part}" for side in wanted for part in ("_low", "_high", "_place")]
-    found = placed.groupBy(*group).agg(*[x.alias(name) for x, name in zip(sum(picked, []), names)])
+    found = totals.groupBy(*group).agg(*[x.alias(name) for x, name in zip(sum(picked, []), names)])
 
     def between(side: str) -> Column:
         low, high, place = (F.col(f"_{side}_{part}") for part in ("low", "high", "place"))
@@ -80,13 +76,9 @@ def quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str], wanted: M
         return F.when((F.floor(place) == F.ceil(place)) | (low == high), low).otherwise(mixed)
 
     found = found.select(*group, *[between(side).alias(f"_{side}") for side in wanted])
-    wide = found.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_column") == c, F.col(f"_{side}"))).alias(f"{c}_{side}") for c in cols for side in wanted
+    return found.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_column") == i, F.col(f"_{side}"))).alias(f"{c}_{side}") for i, c in enumerate(cols) for side in wanted
     ])
-    # A group whose values are all NULL keeps its row.
-    every = df.select(*[F.col(k).alias(f"_k{k}") for k in keys]).distinct()
-    kept = every.join(wide, [F.col(f"_k{k}").eqNullSafe(wide[k]) for k in keys], "left")
-    return kept.select(*[F.col(f"_k{k}").alias(k) for k in keys], *[c for c in wide.columns if c not in keys])
 
 
 def quantiles_long(

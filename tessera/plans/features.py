@@ -77,10 +77,9 @@ def clean_track_features(features: DataFrame) -> DataFrame:
     Rows that tie on the listing order are told apart by their remaining columns (track id first), so the
     choice never depends on partitioning.
     """
-    order = [F.col(c) for c in LISTING_ORDER]
-    first_per_track = keep_first(features, ["artist", "id"], order)
+    first_per_track = keep_first(features, ["artist", "id"], LISTING_ORDER)
     analysed = first_per_track.where(F.col("analysis_url").isNotNull())
-    return keep_first(analysed, ["artist", *FINGERPRINT], order).select(*TRACK_FEATURES.fieldNames())
+    return keep_first(analysed, ["artist", *FINGERPRINT], LISTING_ORDER).select(*TRACK_FEATURES.fieldNames())
 
 
 def _bucket(artist: Column) -> Column:

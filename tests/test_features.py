@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same, duck, scale_dir
 
+from tessera.operators.dedupe import keep_first, keep_last
+from tessera.operators.ranking import with_running_total
 from tessera.operators.stats import (
     approximate_quantile_bounds,
     correlation_matrix,
@@ -111,6 +113,41 @@ def test_quantiles_keep_null_keys_ties_and_groups_of_mostly_one_value(spark):
     assert set(means) == {None, "e", "one", "t", "zero"} and means["e"] is None
 
 
+def test_quantiles_read_their_rows_once(spark):
+    landed = read_table(spark, scale_dir("sf0.001"), "track_features")
+    # All rows are sorted and kept by then, so nothing is left to read for groups without values.
+    assert not quantile_bounds(landed, ["artist"], feat.FEATURES).inputFiles()
+
+
+def test_running_totals_of_groups_that_go_on_in_other_partitions(spark):
+    # Made-up groups for the test: a large one, a NULL key and small ones, some of nothing but zeros.
+    rows = [("large", i, i % 5) for i in range(4000)] + [(None, i, 2) for i in range(700)]
+    rows += [(f"small {i}", k, 0 if i % 2 else k) for i in range(50) for k in range(3)]
+    df = spark.createDataFrame(rows, "k string, at long, n long").repartition(7)
+    found = with_running_total(df, ["k", "at"], "n", "total", ["k"], "all").collect()
+    sums, expected = {}, set()
+    for k, at, n in sorted(rows, key=lambda r: (r[0] or "", r[1])):
+        sums[k] = sums.get(k, 0) + n
+        expected.add((k, at, n, sums[k]))
+    assert {(r.k, r["at"], r.n, r.total) for r in found} == expected and len(found) == len(rows)
+    assert all(r["all"] == sums[r.k] for r in found)
+    overall = with_running_total(df.where("k = 'large'").select("at", "n"), ["at"], "n", "total").agg(F.max("total")).first()[0]
+    assert overall == sums["large"]
+
+
+def test_keep_first_carries_each_row_once_and_keeps_nested_columns(spark):
+    # Made-up rows for the test: NULL keys and values, ties in the order, and a row that comes twice.
+    rows = [("a", 2, "x", [1]), ("a", 1, "z", [2]), ("a", 1, "y", [3]), ("a", 1, "y", [3])]
+    rows += [(None, None, None, None), (None, 5, "n", [4])]
+    df = spark.createDataFrame(rows, "k string, pos int, name string, parts array<int>")
+    for order in (["pos"], [F.col("pos")]):
+        assert {r.k: r.parts for r in keep_first(df, ["k"], order).collect()} == {"a": [3], None: None}
+        plain = df.drop("parts")
+        assert {tuple(r) for r in keep_first(plain, ["k"], order).collect()} == {("a", 1, "y"), (None, None, None)}
+        assert {tuple(r) for r in keep_last(plain, ["k"], order).collect()} == {("a", 2, "x"), (None, 5, "n")}
+    assert "min_by" not in keep_first(plain, ["k"], ["pos"])._jdf.queryExecution().toString()
+
+
 def test_an_artist_without_clean_rows_leaves_the_store(spark):
     landed = read_table(spark, scale_dir("sf0.001"), "track_features")
     store = run_dir(spark, "features")
