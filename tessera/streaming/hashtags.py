@@ -8,7 +8,7 @@ The batch transforms of ``tessera.plans.hashtags`` are reused unchanged on a str
 * ``start_window_counts`` keeps a running count per (5 s pane, hashtag), then per (300 s window sliding by 5 s,
   hashtag) by chaining two event-time aggregations (the pane's ``window_time`` is the second one's time). The
   panes are the combine step: each event is counted once, and only pane counts are spread over the 60
-  windows holding them. With a watermark, append mode delivers each window once, complete, after the watermark
+  windows holding them, next to those of neighbouring panes. With a watermark, append mode delivers each window once, complete, after the watermark
   passes its end; rows up to the watermark delay late still count.
 * Each micro-batch is written by ``foreachBatch`` to a ``batch_table``: a batch retried after a failure replaces its own
   output, so nothing is written twice, and the folders of old batches are merged while the stream runs. ``top`` ranks
@@ -127,6 +127,9 @@ def stream_window_counts(
         .groupBy(F.window("ts", f"{slide} seconds").alias("pane"), "hashtag")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # A hashtag's panes of one hour meet in one task. There the windows that they share are summed before the shuffle, and a
+    # hashtag that never stops is still dealt out by the hour.
+    panes = panes.repartition("hashtag", F.date_trunc("hour", "pane.start"))
     windows = panes.groupBy(
         F.window(F.window_time("pane"), f"{length} seconds", f"{slide} seconds").alias("w"), "hashtag"
     ).agg(F.sum("n").alias("total"))
@@ -275,6 +278,8 @@ def finish_window_counts(
     # A window the stream wrote is complete, so windows are compared whole, not per hashtag.
     # An interrupted close may have left its own folder; that one is written anew.
     written = _stream_windows(spark, table)
+    if cutoff is not None:
+        written = written.where(F.col("window_start") > F.lit(cutoff - dt.timedelta(seconds=length)))
     missing = counts.join(written, "window_start", "left_anti")
     if top is not None:
         missing = rank_windows(missing, top)

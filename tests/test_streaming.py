@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from support import scale_dir, spark_rows
 
 from tessera.plans import hashtags as ht
@@ -58,6 +60,17 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, top):
     assert got == want
 
 
+def test_shared_windows_are_summed_before_the_shuffle(spark):
+    # Made-up hashtags for the test: one in every pane of two hours, one now and then, and rows without a hashtag or time.
+    rows = [("#busy", 5 * i) for i in range(1440)] + [("#rare", 700 * i) for i in range(9)] + [(None, 30), ("#lost", None)]
+    tags = spark.createDataFrame(rows, "hashtag string, at long").select("hashtag", F.timestamp_seconds("at").alias("ts"))
+    counts = sh.stream_window_counts(tags.repartition(5))
+    assert spark_rows(counts) == spark_rows(ht.hashtag_window_counts(tags))
+    plan = counts._jdf.queryExecution().executedPlan()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan.toString())
+    assert len(shuffles) >= 2 and any("date_trunc(hour" in keys for keys in shuffles)
+
+
 def test_registered_stream_queries_equal_batch(spark):
     root = scale_dir("sf0.001")
     tags = ht.hashtags(read_table(spark, root, "posts"))
