@@ -119,6 +119,21 @@ def _signatures(spark: SparkSession, frequencies: np.ndarray, text: Column) -> C
     return F.arrow_udf(sign, f"set_id long, size long, prefix array<long>, sketch array<long>, {words}")(text)
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """The entries of shingles that several sets hold, with ``x``, the set that stands for the others there.
+
+    That set comes first in an order of the shingle's own. ``more`` tells shingles with more than two entries. One sort of the
+    entries by shingle finds all of this, so they are shuffled and read once.
+    """
+    turn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
+    under = Window.partitionBy("gram").orderBy(turn).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    center = F.struct(F.first("set_id").over(under).alias("set_id"), F.first("at").over(under).alias("at")).alias("x")
+    placed = entries.repartition("gram").select(
+        "gram", "set_id", "at", center, F.last("set_id").over(under).alias("last"), (F.count("*").over(under) > 2).alias("more")
+    )
+    return placed.where("x.set_id <> last").drop("last")
+
+
 def _size(side: Column) -> Column:
     return F.shiftright(side["at"], 32)
 
@@ -181,16 +196,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     copied = small(sets.where("n > 1").select("set_id", F.col("row").alias("first")))
     distinct = signed.join(copied, "set_id", "left").where("first is null or row = first")
 
-    # Under each shingle, the set that comes first in an order of the shingle's own stands for the others.
-    turn = F.col("set_id").bitwiseXOR(F.xxhash64("gram"))
     entries = distinct.select("set_id", F.posexplode("prefix").alias("place", "gram"), F.shiftleft("size", 32).alias("size"))
     entries = entries.select("gram", "set_id", F.col("size").bitwiseOR(F.col("place").cast("long")).alias("at"))
-    # Dealt out by shingle once, for both the aggregation and the join.
-    entries = entries.where("gram is not null").repartition("gram")
-    first = F.min(F.struct(turn.alias("turn"), "at")).alias("first")
-    shared = entries.groupBy("gram").agg(first, F.max(turn).alias("last"), F.count("*").alias("n")).where("first.turn <> last")
-    center = F.struct(F.col("first.turn").bitwiseXOR(F.xxhash64("gram")).alias("set_id"), "first.at").alias("x")
-    met = stored(entries.join(shared.select("gram", center, (F.col("n") > 2).alias("more")), "gram"), "meetings")
+    met = stored(_meetings(entries.where("gram is not null")), "meetings")
 
     y = F.struct("set_id", "at")
     pairs = met.where((F.col("x.set_id") != F.col("set_id")) & _room(F.col("x"), y))
@@ -209,9 +217,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     drawn = F.pmod(F.xxhash64("set_id", "gram"), F.ceil(F.col("holders") / FEW)) == 0
     links.compare_closest(_alike(_apart(left, left.where(drawn)), sets))
 
-    split = still_apart(left.select(*entry), links.groups(), "gram").join(odd, "set_id")
+    split = still_apart(left.select(*entry), links.groups(), "gram").drop("holders")
     before = Window.partitionBy("set_id").orderBy("at").rowsBetween(-EARLIER, -1)
-    split = stored(split.withColumn("earlier", F.collect_list("gram").over(before)), "split")
+    # The parities come last, so that the shuffle by set goes without them.
+    split = stored(split.withColumn("earlier", F.collect_list("gram").over(before)).join(odd, "set_id"), "split")
     rest = _alike(_apart(split, split, FIRST_MEETING), sets).unionByName(pairs)
     for side in ("a", "b"):
         groups = links.groups().select(F.col("set_id").alias(side), F.col("group").alias(f"{side}_group"))

@@ -112,3 +112,15 @@ def test_shared_and_missing_identifiers_lose_no_link(spark):
     found = sorted((tuple(r) for r in similar_documents(docs).collect()), key=str)
     want = [(1, 46, 1), (1, 46, 1), (1, 46, 1), (2, 47, 1), (None, 47, 1), (None, 1, None), (None, 0, None)]
     assert found == sorted(want, key=str)
+
+
+def test_sets_meet_under_shared_shingles_with_one_sort(spark):
+    # Made-up sets for the test: a shingle of many sets, one of two, one of a single set, and one that a set holds twice.
+    rows = [(1, i, i + 100) for i in range(300)] + [(2, 7, 1), (2, 9, 2), (3, 7, 3), (4, 8, 4), (4, 8, 4)]
+    met = module._meetings(spark.createDataFrame(rows, "gram long, set_id long, at long").repartition(4))
+    found = met.collect()
+    assert sorted((r.gram, r.set_id, r["at"]) for r in found) == sorted(r for r in rows if r[0] < 3)
+    for gram, more in ((1, True), (2, False)):
+        (center,) = {r.x for r in found if r.gram == gram}
+        assert (gram, center.set_id, center["at"]) in rows and {r.more for r in found if r.gram == gram} == {more}
+    assert "Join" not in met._jdf.queryExecution().executedPlan().toString()
