@@ -77,7 +77,8 @@ def quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str], wanted: M
 
     found = found.select(*group, *[between(side).alias(f"_{side}") for side in wanted])
     return found.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_column") == i, F.col(f"_{side}"))).alias(f"{c}_{side}") for i, c in enumerate(cols) for side in wanted
+        F.max(F.when(F.col("_column") == i, F.col(f"_{side}"))).alias(f"{c}_{side}")
+        for i, c in enumerate(cols) for side in wanted
     ])
 
 

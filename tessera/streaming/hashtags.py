@@ -8,8 +8,8 @@ The batch transforms of ``tessera.plans.hashtags`` are reused unchanged on a str
 * ``start_window_counts`` keeps a running count per (5 s pane, hashtag), then per (300 s window sliding by 5 s,
   hashtag) by chaining two event-time aggregations (the pane's ``window_time`` is the second one's time). The
   panes are the combine step: each event is counted once, and only pane counts are spread over the 60
-  windows holding them, next to those of neighbouring panes. With a watermark, append mode delivers each window once, complete, after the watermark
-  passes its end; rows up to the watermark delay late still count.
+  windows holding them, next to those of neighbouring panes. With a watermark, append mode delivers each window
+  once, complete, after the watermark passes its end; rows up to the watermark delay late still count.
 * Each micro-batch is written by ``foreachBatch`` to a ``batch_table``: a batch retried after a failure replaces its own
   output, so nothing is written twice, and the folders of old batches are merged while the stream runs. ``top`` ranks
   each finished window's hashtags in that batch and keeps the first ``top``.
